@@ -1,10 +1,321 @@
-"""Batch jobs that write: ingestion of every landed version, ledger upkeep, archive, exports."""
+"""Batch jobs that write: ingestion of every landed version, ledger upkeep, exports.
+
+Storage layout under a job root (any Hadoop file-system URI)::
+
+    ledger/batch_id=N/           job_info rows registered by batch N (Parquet)
+    ledger_events/batch_id=N/    status events written by batch N (append only)
+    lines/batch_id=N/verdict=accepted|rejected/file_id=../landed_at=../   headered CSV
+    summaries/batch_id=N/file_id=../landed_at=../                         headered CSV
+    transactions/batch_id=N/     typed accepted rows of loadable versions (Parquet)
+    reports/batch_id=N/          one report record per reported version (Parquet)
+    outcomes/batch_id=N/         final status and counts per version (Parquet)
+
+Everything a batch writes lives under its own ``batch_id=N`` folder and is
+written with ``overwrite`` of exactly that folder, so retrying a batch replaces
+its output instead of adding to it. Ledger events are written last: a batch
+whose events exist has committed everything before them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardsieve.constants import (
+    ACCEPTED, FAILED, GENERATING_REPORT, MERCHANT_ID_INVALID, PROCESSED,
+    PROCESSING,
+)
+from cardsieve.operators import ledger, loading, merchants, reports, summary, validation
+from cardsieve.operators.feedback import merchant_reject_feedback as feedback_rows
+from cardsieve.operators.validation import header_checks
+from cardsieve.schemas import JOB_INFO, LEDGER_EXPORT
+from cardsieve.session import new_run_folder, small_side
+from cardsieve.sources import SourceTables, landed_versions, read_submission_files
+from cardsieve.sources.submissions import VERSION
+
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _csv(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write one headered CSV folder per partition value.
+
+    ``rebalance`` clusters rows by the folder columns so each folder gets few
+    files, while adaptive execution splits a very large folder over several
+    tasks (and files) instead of sending it to one.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").options(**CSV_OPTIONS)
+     .partitionBy(*partition_by).csv(path))
+
+
+class IngestStore:
+    """Paths of one deployment's outputs."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def ledger(self) -> str:
+        return f"{self.root}/ledger"
+
+    def events(self, batch_id: int | None = None) -> str:
+        return self._batch("ledger_events", batch_id)
+
+    def lines(self, batch_id: int | None = None) -> str:
+        return self._batch("lines", batch_id)
+
+    def summaries(self, batch_id: int | None = None) -> str:
+        return self._batch("summaries", batch_id)
+
+    def transactions(self, batch_id: int | None = None) -> str:
+        return self._batch("transactions", batch_id)
+
+    def reports(self, batch_id: int | None = None) -> str:
+        return self._batch("reports", batch_id)
+
+    def outcomes(self, batch_id: int | None = None) -> str:
+        return self._batch("outcomes", batch_id)
+
+    def _batch(self, name: str, batch_id: int | None) -> str:
+        return f"{self.root}/{name}" if batch_id is None else f"{self.root}/{name}/batch_id={batch_id}"
+
+
+def _status_events(outcome: DataFrame, jobs: DataFrame, at) -> DataFrame:
+    """Each job's passage through the lifecycle, ending in its final status."""
+    joined = outcome.join(jobs.select("job_id", "file_id", "landed_at"), VERSION)
+    steps = F.when(F.col("status") == MERCHANT_ID_INVALID, F.array(F.lit(MERCHANT_ID_INVALID))) \
+        .when(~F.col("validated"), F.array(F.lit(PROCESSING), F.lit(FAILED))) \
+        .when(~F.col("loaded_ok"), F.array(F.lit(PROCESSING), F.lit(FAILED))) \
+        .otherwise(F.array(F.lit(PROCESSING), F.lit(PROCESSED), F.lit(GENERATING_REPORT),
+                           F.col("status")))
+    return (joined.select("job_id", "file_id", F.posexplode(steps).alias("step", "status"))
+            .withColumn("changed_at", F.lit(at).cast("timestamp_ntz")))
+
+
+def register_jobs(landed_files: DataFrame, job_info: DataFrame, run_date=None) -> DataFrame:
+    """New ledger rows for every unregistered landing, with the landing they belong to."""
+    new = ledger.register_landed_files(landed_files, job_info, run_date)
+    # the k-th new job of a file belongs to its k-th unregistered landing
+    fresh = ledger.new_landings(landed_files, job_info)
+    from pyspark.sql import Window
+    k = Window.partitionBy("file_id")
+    return (new.withColumn("k", F.row_number().over(k.orderBy("job_id")))
+            .join(fresh.withColumn("k", F.row_number().over(k.orderBy("landed_at"))),
+                  ["file_id", "k"]).drop("k"))
+
+
+def run_ingest_batch(spark: SparkSession, tables: SourceTables, root: str, batch_id: int = 1,
+                     run_date=None, job_info: DataFrame | None = None) -> DataFrame:
+    """Register, validate, split, summarise, load and report every landed version."""
+    return ingest_versions(spark, tables.landed_files, tables.submission_rows,
+                           tables.merchant_info, IngestStore(root), batch_id, run_date, job_info)
+
+
+def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: DataFrame,
+                    merchant_info: DataFrame, store: IngestStore, batch_id: int,
+                    run_date=None, job_info: DataFrame | None = None,
+                    after_load=None) -> DataFrame:
+    """Ingest the landed versions listed in ``landed`` (landed_files rows).
+
+    Returns the batch's outcome table as written. Per-version CSV folders are
+    written after a rebalance on the version columns, which adaptive execution
+    splits for very large versions, so no version is funnelled into one task.
+    Every output goes to this batch's own folder with overwrite, so running the
+    same batch again replaces rather than repeats it. ``after_load`` is called
+    once the transactions are written (used to stop a run at that point).
+    """
+    lines = read_submission_files(submission_rows)
+    if job_info is None:
+        job_info = spark.createDataFrame([], JOB_INFO)
+
+    # 1. register (small: one row per landing)
+    jobs = register_jobs(landed, job_info, run_date).checkpoint(eager=True)
+    jobs.select("status", "time_updated", "job_id", "file_id").write.mode("overwrite") \
+        .parquet(f"{store.ledger()}/batch_id={batch_id}")
+
+    # 2. one aggregate over all lines gives every per-version count and the load gate
+    tagged = validation.tag_reject_reason(lines)
+    counters = summary.version_counters(tagged).checkpoint(eager=True)
+    lookup = merchants.merchant_lookup(landed, merchant_info)
+    checks = (header_checks(landed).join(counters, VERSION, "left")
+              .join(lookup.drop("merchant_key"), "file_id", "left"))
+    status = reports.version_status(checks).checkpoint(eager=True)
+
+    # 3. split lines of standard-header versions into accepted / rejected CSV, one folder per version
+    ok = small_side(status.where("header_ok").select(*VERSION))
+    validated = tagged.join(ok, VERSION, "left_semi")
+    verdict = F.when(F.col("reject_reason") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("rejected"))
+    _csv(validated.withColumn("verdict", verdict), store.lines(batch_id),
+         ["verdict", "file_id", "landed_at"])
+
+    # 4. per-version summaries (small)
+    versions = summary.summary_versions(landed).join(ok, VERSION, "left_semi")
+    summaries = summary.summary_from_counters(
+        counters.join(ok, VERSION, "left_semi"), versions)
+    _csv(summaries, store.summaries(batch_id), VERSION)
+
+    # 5. load: whole versions only
+    gated = status.where("gated").select(*VERSION)
+    typed = loading.load_accepted_transactions(validated, gated)
+    typed.write.mode("overwrite").parquet(store.transactions(batch_id))
+    if after_load is not None:
+        after_load(batch_id)
+
+    # 6. reports
+    reports.generate_file_reports(status).write.mode("overwrite").parquet(store.reports(batch_id))
+
+    # 7. outcomes, then ledger events last (the batch's commit marker)
+    outcome = reports.ingest_outcome(status)
+    outcome.write.mode("overwrite").parquet(store.outcomes(batch_id))
+    written = spark.read.parquet(store.outcomes(batch_id))
+    flags = status.select(*VERSION, F.col("header_ok").alias("validated"),
+                          F.col("loaded").alias("loaded_ok"))
+    at = dt.datetime.now().replace(microsecond=0)
+    _status_events(written.join(flags, VERSION), jobs, at) \
+        .write.mode("overwrite").parquet(store.events(batch_id))
+    return written
+
+
+def ingest_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
+    """Run the whole ingestion once over every landed version, each as a new job."""
+    root = new_run_folder(spark, "ingest")
+    outcome = run_ingest_batch(spark, SourceTables(spark, base), root)
+    return outcome.select("file_id", "landed_at", "status", "rows_total", "rows_accepted",
+                          "rows_rejected", "rows_loaded", "reported")
+
+
+def ledger_with_events(spark: SparkSession, root: str) -> DataFrame:
+    """Current ledger of a deployment: stored jobs with their latest status event applied."""
+    store = IngestStore(root)
+    jobs = spark.read.parquet(store.ledger()).drop("batch_id")
+    events = spark.read.parquet(store.events())
+    latest = events.groupBy("job_id").agg(
+        F.max(F.struct("changed_at", "batch_id", "step", "status")).alias("e"))
+    return (jobs.join(latest, "job_id", "left")
+            .select(F.coalesce(F.col("e.status"), F.col("status")).alias("status"),
+                    "time_updated", "job_id", "file_id"))
+
+
+# --- ledger upkeep ------------------------------------------------------------------------
+
+def merge_status_changes(spark: SparkSession, ledger_path: str, history_path: str,
+                         changes: DataFrame, batch_id: int) -> DataFrame:
+    """Apply pending changes to the stored ledger and keep them as history.
+
+    The merged ledger is checkpointed (which cuts its lineage to the old
+    files) before it overwrites them. The applied changes are written under
+    ``applied_batch=N`` so a retried merge replaces, not repeats, its history.
+    Applying the same changes again yields the same ledger.
+    """
+    current = spark.read.schema(JOB_INFO).parquet(ledger_path)
+    history = changes.withColumn("applied_batch", F.lit(batch_id))
+    history.write.mode("overwrite").parquet(f"{history_path}/applied_batch={batch_id}")
+    all_changes = spark.read.parquet(history_path).drop("applied_batch")
+    merged = ledger.apply_status_changes(current, all_changes).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(ledger_path)
+    return spark.read.schema(JOB_INFO).parquet(ledger_path)
+
+
+def apply_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the pending status updates into a copy of the ledger, written in place."""
+    t = SourceTables(spark, base)
+    root = new_run_folder(spark, "ledger")
+    t.job_info.write.parquet(f"{root}/job_info")
+    return merge_status_changes(spark, f"{root}/job_info", f"{root}/applied_changes",
+                                t.status_changes, batch_id=1)
+
+
+def export_ledger(spark: SparkSession, job_info: DataFrame, path: str) -> DataFrame:
+    """Write the ledger as headered CSV (job_id, status, updated_at) and read it back."""
+    ledger.ledger_export(job_info).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(LEDGER_EXPORT).options(**CSV_OPTIONS).csv(path)
+
+
+def ledger_export(spark: SparkSession, base: str) -> DataFrame:
+    return export_ledger(spark, SourceTables(spark, base).job_info,
+                         new_run_folder(spark, "ledger_export"))
+
+
+# --- transactions table kept to the latest version per file --------------------------------
+
+class VersionedTransactions:
+    """Transactions table where each file id shows only its latest loadable version.
+
+    Rows are appended per version (``file_id=../landed_at=..`` folders) and a
+    small pointer table maps each file id to its current version. Replacing a
+    file's rows is one pointer update: readers never see a mix of versions, a
+    version with no rows still replaces older ones, and other files' rows are
+    untouched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.rows_path = f"{root.rstrip('/')}/rows"
+        self.current_path = f"{root.rstrip('/')}/current"
+
+    def upsert(self, validated: DataFrame, standard: DataFrame, batch_id: int) -> None:
+        gated = loading.gated_versions(validated)
+        latest = loading.latest_loadable_versions(standard, gated)
+        rows = loading.upsert_transactions_by_file(validated, standard, gated)
+        rows.write.mode("overwrite").parquet(f"{self.rows_path}/batch_id={batch_id}")
+        pointer = latest.withColumn("batch_id", F.lit(batch_id))
+        try:
+            old = self.spark.read.parquet(self.current_path)
+            keep = old.join(pointer.select("file_id", F.col("landed_at").alias("new_at")),
+                            "file_id", "left")
+            keep = keep.where(F.col("new_at").isNull() | (F.col("landed_at") > F.col("new_at")))
+            pointer = pointer.unionByName(keep.drop("new_at"))
+            pointer = pointer.checkpoint(eager=True)
+        except Exception as exc:  # first batch: no pointer table yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        pointer.write.mode("overwrite").parquet(self.current_path)
+
+    def read(self) -> DataFrame:
+        rows = self.spark.read.parquet(self.rows_path)
+        current = self.spark.read.parquet(self.current_path)
+        return (rows.join(small_side(current), ["file_id", "landed_at", "batch_id"], "left_semi")
+                .drop("batch_id"))
+
+
+def upsert_transactions_by_file(spark: SparkSession, base: str) -> DataFrame:
+    t = SourceTables(spark, base)
+    lines = read_submission_files(t.submission_rows)
+    validated = validation.validate_submissions(lines, t.landed_files)
+    table = VersionedTransactions(spark, new_run_folder(spark, "transactions"))
+    table.upsert(validated, validation.standard_versions(t.landed_files), batch_id=1)
+    return table.read().select(*loading.TRANSACTION_COLUMNS)
+
+
+# --- merchant feedback and archive ---------------------------------------------------------
+
+def write_merchant_feedback(lines: DataFrame, path: str) -> DataFrame:
+    """Write rejected lines as headered CSV, one folder per merchant key."""
+    rows = feedback_rows(lines)
+    _csv(rows, path, ["merchant_key"])
+    return rows
+
+
+def merchant_reject_feedback(spark: SparkSession, base: str) -> DataFrame:
+    rows = feedback_rows(read_submission_files(SourceTables(spark, base).submission_rows))
+    path = new_run_folder(spark, "merchant_feedback")
+    _csv(rows, path, ["merchant_key"])
+    return rows
+
+
+def archive_plan(landed_files: DataFrame, archive_root: str = "archive") -> DataFrame:
+    """Where each landed version is archived: a folder per landing time, so re-sent
+    versions never overwrite earlier ones and nothing stays in the landing zone."""
+    stamp = F.date_format("landed_at", "yyyyMMdd'T'HHmmss.SSSSSS")
+    return landed_versions(landed_files).select(
+        "file_id", "landed_at",
+        F.concat(F.lit(f"{archive_root.rstrip('/')}/"), stamp, F.lit("/"), F.col("file_id"))
+        .alias("archive_path"),
+        "size_bytes")
+
+
+def archive_landing_zone(spark: SparkSession, base: str) -> DataFrame:
+    return archive_plan(SourceTables(spark, base).landed_files)
 
-from cardsieve.plans import tables_jobs
 
-ingest_batch_end_to_end = tables_jobs.ingest_outcome
-apply_status_changes = tables_jobs.apply_status_changes
-ledger_export = tables_jobs.ledger_export
-upsert_transactions_by_file = tables_jobs.upsert_transactions_by_file
-merchant_reject_feedback = tables_jobs.merchant_reject_feedback
-archive_landing_zone = tables_jobs.landed_file_manifest

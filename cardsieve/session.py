@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "cardsieve",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

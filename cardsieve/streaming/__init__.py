@@ -1,11 +1,21 @@
-"""Structured Streaming versions of the ingestion jobs."""
+"""Structured Streaming versions of the ingestion jobs.
 
-from cardsieve.plans import tables_jobs
+Every stream runs with a durable checkpoint, so a restart resumes where it
+stopped. Stateful results are kept by Spark's state store and emitted in
+``update`` mode to :class:`~cardsieve.streaming.changelog.Changelog` sinks,
+which write each micro-batch to its own folder (overwritten on retry), so a
+re-executed micro-batch never counts twice.
+"""
 
-stream_ingest_landing_zone = tables_jobs.ingest_outcome
-resume_ingest_after_stop = tables_jobs.load_accepted_transactions
-stream_quality_summary = tables_jobs.quality_summary
-stream_ledger_current = tables_jobs.apply_status_changes
-stream_reject_rate_alerts = tables_jobs.file_row_counts
-stream_landing_hourly_volume = tables_jobs.file_row_counts
-stream_daily_volume_with_watermark = tables_jobs.file_row_counts
+from cardsieve.streaming.ingest import resume_ingest_after_stop, stream_ingest_landing_zone
+from cardsieve.streaming.ledger import stream_ledger_current
+from cardsieve.streaming.summaries import (
+    stream_daily_volume_with_watermark, stream_landing_hourly_volume, stream_quality_summary,
+    stream_reject_rate_alerts,
+)
+
+__all__ = [
+    "resume_ingest_after_stop", "stream_daily_volume_with_watermark", "stream_ingest_landing_zone",
+    "stream_landing_hourly_volume", "stream_ledger_current", "stream_quality_summary",
+    "stream_reject_rate_alerts",
+]
