@@ -83,6 +83,20 @@ def stream_landing_hourly_volume(spark: SparkSession, base: str) -> DataFrame:
     return landing_hourly_volume_stream(spark, base, new_run_folder(spark, "stream_hourly"))
 
 
+def utc_event_time(date_text):
+    """Transaction time as a zoned timestamp, reading the wall-clock text as UTC.
+
+    Watermarks need a zoned timestamp; reading the text as UTC keeps day
+    windows on calendar days whatever the session time zone is.
+    """
+    def part(start: int, length: int):
+        return F.substr(date_text, F.lit(start), F.lit(length)).cast("int")
+
+    stamp = F.make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                             part(18, 2), F.lit("UTC"))
+    return F.when(date_value(date_text).isNotNull(), stamp)
+
+
 def daily_volume_with_watermark_stream(spark: SparkSession, base: str, root: str,
                                        delay: str = "30 days",
                                        max_files_per_trigger=None) -> DataFrame:
@@ -94,14 +108,15 @@ def daily_volume_with_watermark_stream(spark: SparkSession, base: str, root: str
     """
     tagged = tagged_line_stream(spark, base, max_files_per_trigger)
     events = (tagged.where(F.col("reject_reason") == ACCEPTED)
-              .withColumn("event_time", date_value(F.col("date")))
+              .withColumn("event_time", utc_event_time(F.col("date")))
               .where(F.col("event_time").isNotNull())
               .withWatermark("event_time", delay))
     daily = events.groupBy(merchant_key(F.col("file_id")).alias("merchant_key"),
                            F.window("event_time", "1 day").alias("day")).agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount"))
-    out = daily.select("merchant_key", F.to_date(F.col("day.start")).alias("transaction_day"),
-                       "n_transactions", "total_amount")
+    day = F.date_from_unix_date((F.unix_seconds(F.col("day.start")) / 86400).cast("int"))
+    out = daily.select("merchant_key", day.alias("transaction_day"), "n_transactions",
+                       "total_amount")
     path = f"{root}/days"
     run_until_caught_up(out.writeStream.outputMode("append").format("parquet").option("path", path),
                         f"{root}/checkpoint")
