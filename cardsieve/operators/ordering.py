@@ -1,31 +1,39 @@
-"""Consecutive numbering of a large frame without pulling it into one partition."""
+"""Consecutive numbering of a frame without pulling a large one into one partition."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.session import fits_broadcast, materialize
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
+# Up to this many rows are numbered by one task, which is cheaper than the
+# distributed path for the usual batch of new landings.
+ONE_TASK_MAX_ROWS = 1_000_000
+
 
-def sequential_ids(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
-    """Add ``name`` = 1, 2, 3, ... following ``order_by``, computed in parallel.
+def sequential_ids(df: DataFrame, order_by: list[str], name: str,
+                   one_task_max_rows: int = ONE_TASK_MAX_ROWS) -> DataFrame:
+    """Add ``name`` = 1, 2, 3, ... following ``order_by`` (which must be a total order).
 
-    The frame is range-partitioned and sorted within partitions; each row's
+    A frame with a proven row bound is numbered with one ``row_number``.
+    Otherwise it is range-partitioned and sorted within partitions; each row's
     position inside its partition comes from ``monotonically_increasing_id``
     and each partition's offset from a running sum over the per-partition counts
-    (one row per partition, broadcast back). The numbered frame is checkpointed
-    first so both uses see the same partitioning.
+    (one row per partition, broadcast back). The placed frame is written once
+    to the checkpoint folder so both uses see the same partitioning.
     """
+    if fits_broadcast(df, one_task_max_rows):
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long"))
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     placed = (df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    from cardsieve.session import checkpoint_root
-    checkpoint_root(spark)
-    placed = placed.checkpoint(eager=True)
+    placed = materialize(placed, "sequential_ids")
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

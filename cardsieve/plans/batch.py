@@ -31,7 +31,7 @@ from cardsieve.operators import ledger, loading, merchants, reports, summary, va
 from cardsieve.operators.feedback import merchant_reject_feedback as feedback_rows
 from cardsieve.operators.validation import header_checks
 from cardsieve.schemas import JOB_INFO, LEDGER_EXPORT
-from cardsieve.session import new_run_folder, small_side
+from cardsieve.session import empty_frame, materialize, new_run_folder, small_side
 from cardsieve.sources import SourceTables, landed_versions, read_submission_files
 from cardsieve.sources.submissions import VERSION
 
@@ -39,15 +39,21 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _csv(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _csv(df: DataFrame, path: str, partition_by: list[str], rows_per_key_bounded: bool = False) -> None:
     """Write one headered CSV folder per partition value.
 
-    ``rebalance`` clusters rows by the folder columns so each folder gets few
-    files, while adaptive execution splits a very large folder over several
-    tasks (and files) instead of sending it to one.
+    Row data is rebalanced on the folder columns: rows of a folder are
+    clustered into few files, and adaptive execution splits a very large
+    folder over several tasks instead of sending it to one. Frames with a
+    small fixed number of rows per folder (summaries) are hash-partitioned
+    instead, which cannot skew and keeps every task busy.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").options(**CSV_OPTIONS)
-     .partitionBy(*partition_by).csv(path))
+    if rows_per_key_bounded:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = df.repartition(parts, *partition_by)
+    else:
+        spread = df.hint("rebalance", *partition_by)
+    (spread.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path))
 
 
 class IngestStore:
@@ -127,20 +133,20 @@ def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: Dat
     """
     lines = read_submission_files(submission_rows)
     if job_info is None:
-        job_info = spark.createDataFrame([], JOB_INFO)
+        job_info = empty_frame(spark, JOB_INFO)
 
     # 1. register (small: one row per landing)
-    jobs = register_jobs(landed, job_info, run_date).checkpoint(eager=True)
+    jobs = materialize(register_jobs(landed, job_info, run_date), "ingest_jobs")
     jobs.select("status", "time_updated", "job_id", "file_id").write.mode("overwrite") \
         .parquet(f"{store.ledger()}/batch_id={batch_id}")
 
     # 2. one aggregate over all lines gives every per-version count and the load gate
     tagged = validation.tag_reject_reason(lines)
-    counters = summary.version_counters(tagged).checkpoint(eager=True)
+    counters = materialize(summary.version_counters(tagged), "ingest_counters")
     lookup = merchants.merchant_lookup(landed, merchant_info)
     checks = (header_checks(landed).join(counters, VERSION, "left")
               .join(lookup.drop("merchant_key"), "file_id", "left"))
-    status = reports.version_status(checks).checkpoint(eager=True)
+    status = materialize(reports.version_status(checks), "ingest_status")
 
     # 3. split lines of standard-header versions into accepted / rejected CSV, one folder per version
     ok = small_side(status.where("header_ok").select(*VERSION))
@@ -153,7 +159,7 @@ def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: Dat
     versions = summary.summary_versions(landed).join(ok, VERSION, "left_semi")
     summaries = summary.summary_from_counters(
         counters.join(ok, VERSION, "left_semi"), versions)
-    _csv(summaries, store.summaries(batch_id), VERSION)
+    _csv(summaries, store.summaries(batch_id), VERSION, rows_per_key_bounded=True)
 
     # 5. load: whole versions only
     gated = status.where("gated").select(*VERSION)
@@ -203,8 +209,8 @@ def merge_status_changes(spark: SparkSession, ledger_path: str, history_path: st
                          changes: DataFrame, batch_id: int) -> DataFrame:
     """Apply pending changes to the stored ledger and keep them as history.
 
-    The merged ledger is checkpointed (which cuts its lineage to the old
-    files) before it overwrites them. The applied changes are written under
+    The merged ledger is first written to the shared checkpoint folder (which
+    cuts its lineage to the old files) and then overwrites them. The applied changes are written under
     ``applied_batch=N`` so a retried merge replaces, not repeats, its history.
     Applying the same changes again yields the same ledger.
     """
@@ -212,7 +218,7 @@ def merge_status_changes(spark: SparkSession, ledger_path: str, history_path: st
     history = changes.withColumn("applied_batch", F.lit(batch_id))
     history.write.mode("overwrite").parquet(f"{history_path}/applied_batch={batch_id}")
     all_changes = spark.read.parquet(history_path).drop("applied_batch")
-    merged = ledger.apply_status_changes(current, all_changes).checkpoint(eager=True)
+    merged = materialize(ledger.apply_status_changes(current, all_changes), "ledger_merge")
     merged.write.mode("overwrite").parquet(ledger_path)
     return spark.read.schema(JOB_INFO).parquet(ledger_path)
 
@@ -266,7 +272,7 @@ class VersionedTransactions:
                             "file_id", "left")
             keep = keep.where(F.col("new_at").isNull() | (F.col("landed_at") > F.col("new_at")))
             pointer = pointer.unionByName(keep.drop("new_at"))
-            pointer = pointer.checkpoint(eager=True)
+            pointer = materialize(pointer, "transactions_pointer")
         except Exception as exc:  # first batch: no pointer table yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise

@@ -76,3 +76,20 @@ def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     a shuffle join, where adaptive execution splits skewed partitions.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the frame only
+    once (an eager checkpoint computes it for the count and again for the
+    checkpoint files) and keeps a columnar copy that later scans can prune.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def empty_frame(spark: SparkSession, schema) -> DataFrame:
+    """An empty frame of ``schema`` built in the JVM (no Python worker is started)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators import ledger
 from cardsieve.schemas import JOB_INFO
-from cardsieve.session import new_run_folder
+from cardsieve.session import materialize, new_run_folder
 from cardsieve.sources import SourceTables
 from cardsieve.streaming.changelog import Changelog, run_until_caught_up
 from cardsieve.streaming.sources import stream_table
@@ -31,7 +31,7 @@ def ledger_stream(spark: SparkSession, base: str, root: str,
     and rebuilds the ledger table from the starting ledger and the latest
     change of every target (a job-level and a file-level change must be
     compared with each other, whichever trigger brought them); the merged
-    ledger is checkpointed, then overwrites the stored one.
+    ledger is materialised in the checkpoint folder, then overwrites the stored one.
     """
     t = SourceTables(spark, base)
     start_path = f"{root}/job_info_start"
@@ -48,7 +48,7 @@ def ledger_stream(spark: SparkSession, base: str, root: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, batch_id)
         start = spark.read.schema(JOB_INFO).parquet(start_path)
-        merged = _apply_targets(start, log.latest(spark)).checkpoint(eager=True)
+        merged = materialize(_apply_targets(start, log.latest(spark)), "ledger_stream_merge")
         merged.write.mode("overwrite").parquet(ledger_path)
 
     run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(upsert),
