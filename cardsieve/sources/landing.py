@@ -20,36 +20,73 @@ def landed_versions(landed_files: DataFrame) -> DataFrame:
                     "size_bytes", "header"))
 
 
+def _qualified(spark: SparkSession, root: str) -> str:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toString().rstrip("/")
+
+
+def _relative_landing_path(file_path, root_uri: str):
+    """``landing/<path under root>`` from a scan's (URL-encoded) file path."""
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    rel = F.substr(decoded, F.lit(len(root_uri) + 2))
+    return F.concat(F.lit("landing/"), rel)
+
+
 def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """List the objects under a landing folder without reading their bytes.
 
-    Returns ``path`` (relative to ``root``, prefixed ``landing/``), ``size_bytes``
-    and ``landed_at`` (modification time). The binary-file source lists
-    recursively and only the metadata columns are selected, so no content is read.
+    Returns ``path`` (``landing/`` + path under ``root``), ``size_bytes`` and
+    ``landed_at`` (modification time). Only metadata columns are selected, so the
+    binary-file source reads no content. Zero-byte objects are not listed by it.
     """
-    root = root.rstrip("/")
+    root_uri = _qualified(spark, root)
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(root).select("path", "length", "modificationTime"))
-    rel = F.regexp_replace(F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))),
-                           r"^.*?/landing/", "")
-    return listing.select(F.concat(F.lit("landing/"), rel).alias("path"),
+    return listing.select(_relative_landing_path(F.col("path"), root_uri).alias("path"),
                           F.col("length").alias("size_bytes"),
                           F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
 
 
-def read_landed_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read every CSV object under ``root`` as raw text lines, header rows included.
+def scan_landing_zone(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Read every CSV object under ``root`` into ``(landed_files, submission_rows)``.
 
-    Files are read without header handling and with one overflow column, so a
-    reordered header cannot silently bind fields to the wrong names: the header
-    line is returned like any other line, and callers compare it with the
-    standard one (see :func:`cardsieve.functions.header_is_standard`).
-    Quotes are escaped by doubling, as in the files' writers.
+    One CSV scan reads all files with a fixed text schema (twelve fields and
+    one overflow field), without header handling, so a reordered header cannot
+    bind fields to the wrong names: fields are taken by position. A file's
+    first line is its header; it is found as the first row of the file's first
+    block (``_metadata.file_block_start`` = 0, smallest in-partition position),
+    which needs no per-file task and no second read. Quotes are escaped by
+    doubling. The header text is rebuilt from the parsed names (up to the last
+    non-empty one).
     """
     from pyspark.sql.types import StringType, StructField, StructType
+    root_uri = _qualified(spark, root)
     schema = StructType([StructField(n, StringType()) for n in (*RAW_FIELDS, "_overflow")])
-    return (spark.read.schema(schema)
-            .option("header", "false").option("escape", '"').option("mode", "PERMISSIVE")
-            .option("recursiveFileLookup", "true")
-            .csv(root)
-            .withColumn("source_path", F.col("_metadata.file_path")))
+    raw = (spark.read.schema(schema)
+           .option("header", "false").option("escape", '"').option("mode", "PERMISSIVE")
+           .option("recursiveFileLookup", "true").csv(root)
+           .select(*RAW_FIELDS, "_overflow",
+                   F.col("_metadata.file_path").alias("_file"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.col("_metadata.file_size").alias("_size"),
+                   F.col("_metadata.file_modification_time").alias("_mtime"),
+                   F.monotonically_increasing_id().alias("_pos")))
+    fields = [*RAW_FIELDS, "_overflow"]
+    header_text = F.regexp_replace(
+        F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in fields]), ",+$", "")
+    firsts = (raw.where(F.col("_block") == 0).groupBy("_file")
+              .agg(F.min_by(F.struct(header_text.alias("header"), "_pos", "_size", "_mtime"),
+                            F.col("_pos")).alias("h")))
+    from cardsieve.session import small_side
+    headers = small_side(firsts.select("_file", F.col("h._pos").alias("_header_pos")))
+    lines = (raw.join(headers, "_file", "left")
+             .where((F.col("_block") > 0) | (F.col("_pos") != F.col("_header_pos")))
+             .select(_relative_landing_path(F.col("_file"), root_uri).alias("path"),
+                     F.col("_mtime").cast("timestamp_ntz").alias("landed_at"), *RAW_FIELDS))
+    landed = firsts.select(_relative_landing_path(F.col("_file"), root_uri).alias("path"),
+                           F.col("h._size").alias("size_bytes"),
+                           F.col("h._mtime").cast("timestamp_ntz").alias("landed_at"),
+                           F.col("h.header").alias("header"))
+    return landed, lines
