@@ -49,37 +49,40 @@ def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
                           F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
 
 
-def scan_landing_zone(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Read every CSV object under ``root`` into ``(landed_files, submission_rows)``.
+LINE_SCHEMA_FIELDS = (*RAW_FIELDS, "_overflow")
 
-    One CSV scan reads all files with a fixed text schema (twelve fields and
-    one overflow field), without header handling, so a reordered header cannot
-    bind fields to the wrong names: fields are taken by position. A file's
-    first line is its header; it is found as the first row of the file's first
-    block (``_metadata.file_block_start`` = 0, smallest in-partition position),
-    which needs no per-file task and no second read. Quotes are escaped by
-    doubling. The header text is rebuilt from the parsed names (up to the last
-    non-empty one).
-    """
+
+def csv_line_schema():
     from pyspark.sql.types import StringType, StructField, StructType
-    root_uri = _qualified(spark, root)
-    schema = StructType([StructField(n, StringType()) for n in (*RAW_FIELDS, "_overflow")])
-    raw = (spark.read.schema(schema)
-           .option("header", "false").option("escape", '"').option("mode", "PERMISSIVE")
-           .option("recursiveFileLookup", "true").csv(root)
-           .select(*RAW_FIELDS, "_overflow",
-                   F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.col("_metadata.file_size").alias("_size"),
-                   F.col("_metadata.file_modification_time").alias("_mtime"),
-                   F.monotonically_increasing_id().alias("_pos")))
-    fields = [*RAW_FIELDS, "_overflow"]
+    return StructType([StructField(n, StringType()) for n in LINE_SCHEMA_FIELDS])
+
+
+CSV_READ_OPTIONS = {"header": "false", "escape": '"', "mode": "PERMISSIVE"}
+
+
+def with_file_metadata(raw: DataFrame) -> DataFrame:
+    """Raw CSV rows with the file they come from and where in it they were read."""
+    return raw.select(*LINE_SCHEMA_FIELDS,
+                      F.col("_metadata.file_path").alias("_file"),
+                      F.col("_metadata.file_block_start").alias("_block"),
+                      F.col("_metadata.file_size").alias("_size"),
+                      F.col("_metadata.file_modification_time").alias("_mtime"))
+
+
+def split_headers(raw: DataFrame, root_uri: str) -> tuple[DataFrame, DataFrame]:
+    """``(landed_files, submission_rows)`` from raw rows carrying file metadata.
+
+    A file's first line is its header: the first row of the file's first block
+    (``_file_block_start`` = 0, smallest position in its partition). The header
+    text is rebuilt from the parsed names, up to the last non-empty one.
+    """
+    from cardsieve.session import small_side
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     header_text = F.regexp_replace(
-        F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in fields]), ",+$", "")
+        F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in LINE_SCHEMA_FIELDS]), ",+$", "")
     firsts = (raw.where(F.col("_block") == 0).groupBy("_file")
               .agg(F.min_by(F.struct(header_text.alias("header"), "_pos", "_size", "_mtime"),
                             F.col("_pos")).alias("h")))
-    from cardsieve.session import small_side
     headers = small_side(firsts.select("_file", F.col("h._pos").alias("_header_pos")))
     lines = (raw.join(headers, "_file", "left")
              .where((F.col("_block") > 0) | (F.col("_pos") != F.col("_header_pos")))
@@ -90,3 +93,22 @@ def scan_landing_zone(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
                            F.col("h._mtime").cast("timestamp_ntz").alias("landed_at"),
                            F.col("h.header").alias("header"))
     return landed, lines
+
+
+def scan_landing_zone(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Read every CSV object under ``root`` into ``(landed_files, submission_rows)``.
+
+    One CSV scan reads all files with a fixed text schema (twelve fields and
+    one overflow field), without header handling, so a reordered header cannot
+    bind fields to the wrong names: fields are taken by position. Each file's
+    first line is found from the scan's own file metadata (see
+    :func:`split_headers`), which needs no per-file task and no second read.
+    Quotes are escaped by doubling.
+    """
+    raw = (spark.read.schema(csv_line_schema()).options(**CSV_READ_OPTIONS)
+           .option("recursiveFileLookup", "true").csv(root))
+    return split_headers(with_file_metadata(raw), landing_root_uri(spark, root))
+
+
+def landing_root_uri(spark: SparkSession, root: str) -> str:
+    return _qualified(spark, root)

@@ -69,3 +69,21 @@ def test_scanned_folder_runs_through_the_batch(spark, scratch):
     assert {r.id: r.reject_reason for r in tagged.collect()} == {
         "1": "-", "2": "Rejected due to Invalid Amount", "4": "-"}
     assert empty_frame(spark, MERCHANT_INFO).count() == 0
+
+
+def test_landing_folder_stream_ingests_and_archives(spark, scratch):
+    import glob
+    from cardsieve.streaming.landing_folder import LandingFolderIngest
+    root = _landing(scratch)
+    merchants = spark.createDataFrame([("20519", "Shop", "Fuel", "ND")], MERCHANT_INFO)
+    archive = os.path.join(scratch, "archive")
+    job = LandingFolderIngest(spark, root, merchants, f"{scratch}/out", archive, max_files=1)
+    job.run()
+    got = {r.file_id: r.status for r in job.outcomes().collect()}
+    assert got == {"20519_1.csv": "INGESTION COMPLETE", "20519_2.csv": "INGESTION COMPLETE",
+                   "sub/777_1.csv": "FAILED DUE TO ERROR", "crlf file_1.csv": "FAILED DUE TO ERROR"}
+    assert job.transactions().count() == 2  # lines 1 and 4 (4's merchant is unknown but it loads)
+    job.run()  # restart: nothing new
+    assert job.transactions().count() == 2
+    archived = [p for p in glob.glob(os.path.join(archive, "**", "*.csv"), recursive=True)]
+    assert archived  # processed objects were moved out of the landing folder
