@@ -11,8 +11,9 @@ from cardsieve.sources.submissions import VERSION
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++).
 SKETCH_RSD = 0.01
-# Accuracy of the percentile sketch: relative rank error about 1 / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Accuracy of the percentile sketch: rank error at most n / accuracy, here 0.1% of
+# a merchant's lines, well inside the 1% a monitoring view needs.
+PERCENTILE_ACCURACY = 1_000
 
 
 def _by_merchant(counters: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", app_name: str = "cardsieve",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
+    if master.startswith("local"):
+        # local disk needs no checksum side files; other file systems are unaffected
+        builder = builder.config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -93,3 +96,4 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
 def empty_frame(spark: SparkSession, schema) -> DataFrame:
     """An empty frame of ``schema`` built in the JVM (no Python worker is started)."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
