@@ -243,6 +243,51 @@ def ledger_export(spark: SparkSession, base: str) -> DataFrame:
                          new_run_folder(spark, "ledger_export"))
 
 
+def lifecycle_changes(decisions: DataFrame, at, first_change_id: int = 1) -> DataFrame:
+    """Status changes taking each decided job through its lifecycle to its final status.
+
+    Completed jobs pass PROCESSING, PROCESSED and GENERATING REPORT; failed
+    ones pass PROCESSING; over-long names go straight to MERCHANT_ID INVALID.
+    Change ids follow job id and step, so they are unique and repeatable.
+    """
+    steps = (F.when(F.col("status") == MERCHANT_ID_INVALID, F.array(F.lit(MERCHANT_ID_INVALID)))
+             .when(F.col("status") == FAILED, F.array(F.lit(PROCESSING), F.lit(FAILED)))
+             .otherwise(F.array(F.lit(PROCESSING), F.lit(PROCESSED), F.lit(GENERATING_REPORT),
+                                F.col("status"))))
+    exploded = decisions.select("job_id", F.posexplode(steps).alias("step", "status"))
+    return exploded.select(
+        (F.lit(first_change_id) + F.col("job_id") * 4 + F.col("step")).alias("change_id"),
+        "job_id", F.lit(None).cast("string").alias("file_id"), "status",
+        (F.lit(at).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("step").cast("decimal(8,6)")))
+        .alias("changed_at"))
+
+
+def close_out_received_jobs(spark: SparkSession, tables: SourceTables, ledger_path: str,
+                            history_path: str, batch_id: int, at=None) -> DataFrame:
+    """Decide every RECEIVED job, record its passage as status changes and merge them.
+
+    Returns the decisions (job_id, file_id, status). The stored ledger at
+    ``ledger_path`` is replaced by the merged one; the changes are kept under
+    ``history_path``.
+    """
+    from cardsieve.plans import tables_jobs
+    current = spark.read.schema(JOB_INFO).parquet(ledger_path)
+    status = tables_jobs.version_status(spark, tables.base)
+    decisions = materialize(reports.close_out_ledger(current, status), "close_out")
+    when = at or dt.datetime.now().replace(microsecond=0)
+    merge_status_changes(spark, ledger_path, history_path,
+                         lifecycle_changes(decisions, when, batch_id * 10**12), batch_id)
+    return decisions
+
+
+def close_out_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Close out a copy of the ledger: decide, record and store every RECEIVED job's outcome."""
+    t = SourceTables(spark, base)
+    root = new_run_folder(spark, "close_out")
+    t.job_info.write.parquet(f"{root}/job_info")
+    return close_out_received_jobs(spark, t, f"{root}/job_info", f"{root}/changes", batch_id=1)
+
+
 # --- transactions table kept to the latest version per file --------------------------------
 
 class VersionedTransactions:

@@ -99,3 +99,22 @@ def test_ledger_export_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [(1, "RECEIVED", t), (2, "PENDING", t)]
     header = spark.read.text(f"{scratch}/export").first()[0]
     assert header == "job_id,status,updated_at"
+
+
+def test_close_out_records_lifecycle_and_final_status(spark, data_dir, scratch):
+    from cardsieve.plans.batch import close_out_received_jobs
+    from cardsieve.plans import tables_jobs
+    base = f"{data_dir}/sf0.1"
+    t = SourceTables(spark, base)
+    t.job_info.write.parquet(f"{scratch}/job_info")
+    decisions = {r.job_id: r.status for r in
+                 close_out_received_jobs(spark, t, f"{scratch}/job_info", f"{scratch}/changes", 1).collect()}
+    assert decisions == {r.job_id: r.status for r in tables_jobs.close_out_ledger(spark, base).collect()}
+    stored = {r.job_id: r.status for r in spark.read.parquet(f"{scratch}/job_info").collect()}
+    assert all(stored[j] == s for j, s in decisions.items())
+    history = spark.read.parquet(f"{scratch}/changes")
+    completed = [j for j, s in decisions.items() if s == "INGESTION COMPLETE"]
+    if completed:
+        steps = [r.status for r in history.where(F.col("job_id") == completed[0])
+                 .orderBy("changed_at").collect()]
+        assert steps == ["PROCESSING", "PROCESSED", "GENERATING REPORT", "INGESTION COMPLETE"]

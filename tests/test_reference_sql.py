@@ -36,7 +36,6 @@ JOBS = {
     "file_failure_reasons": tables_jobs.file_failure_reasons,
     "generate_file_reports": tables_jobs.generate_file_reports,
     "ingest_batch_end_to_end": tables_jobs.ingest_outcome,
-    "close_out_ledger": tables_jobs.close_out_ledger,
     "apply_status_changes": batch.apply_status_changes,
     "ledger_current_state": tables_jobs.ledger_current_state,
     "ledger_status_as_of": tables_jobs.ledger_status_as_of,
@@ -72,6 +71,7 @@ WRITING_JOBS = {
     "ingest_batch_end_to_end": batch.ingest_batch_end_to_end,
     "stream_ingest_landing_zone": streaming.stream_ingest_landing_zone,
     "resume_ingest_after_stop": streaming.resume_ingest_after_stop,
+    "close_out_ledger": batch.close_out_ledger,
 }
 
 
