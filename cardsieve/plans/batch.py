@@ -19,8 +19,9 @@ whose events exist has committed everything before them.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.constants import (
@@ -35,6 +36,8 @@ from cardsieve.session import empty_frame, materialize, new_run_folder, small_si
 from cardsieve.sources import SourceTables, landed_versions, read_submission_files
 from cardsieve.sources.submissions import VERSION
 
+LOG = logging.getLogger("cardsieve.batch")
+
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -152,8 +155,15 @@ def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: Dat
     ok = small_side(status.where("header_ok").select(*VERSION))
     validated = tagged.join(ok, VERSION, "left_semi")
     verdict = F.when(F.col("reject_reason") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("rejected"))
-    _csv(validated.withColumn("verdict", verdict), store.lines(batch_id),
+    totals = Observation(f"validated_lines_{batch_id}")
+    observed = validated.observe(
+        totals, F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("reject_reason") == ACCEPTED).alias("accepted"),
+        F.count_if(F.col("reject_reason") != ACCEPTED).alias("rejected"))
+    _csv(observed.withColumn("verdict", verdict), store.lines(batch_id),
          ["verdict", "file_id", "landed_at"])
+    # run totals, gathered by the write itself (no extra pass over the lines)
+    LOG.info("batch %s validated lines: %s", batch_id, totals.get)
 
     # 4. per-version summaries (small)
     versions = summary.summary_versions(landed).join(ok, VERSION, "left_semi")

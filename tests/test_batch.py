@@ -118,3 +118,12 @@ def test_close_out_records_lifecycle_and_final_status(spark, data_dir, scratch):
         steps = [r.status for r in history.where(F.col("job_id") == completed[0])
                  .orderBy("changed_at").collect()]
         assert steps == ["PROCESSING", "PROCESSED", "GENERATING REPORT", "INGESTION COMPLETE"]
+
+
+def test_batch_logs_run_totals(spark, scratch, caplog):
+    import logging
+    base, root = f"{scratch}/tables", f"{scratch}/out"
+    _folder(spark, base)
+    with caplog.at_level(logging.INFO, logger="cardsieve.batch"):
+        run_ingest_batch(spark, SourceTables(spark, base), root)
+    assert "{'total': 5, 'accepted': 4, 'rejected': 1}" in caplog.text
