@@ -213,6 +213,27 @@ def ledger_with_events(spark: SparkSession, root: str) -> DataFrame:
                     "time_updated", "job_id", "file_id"))
 
 
+def latest_outputs(spark: SparkSession, root: str, kind: str = "summaries") -> DataFrame:
+    """Outputs of each file id's newest ingested version only.
+
+    ``kind`` is ``summaries``, ``lines``, ``reports`` or ``outcomes``. Re-sent
+    files keep every version's outputs in their batch folders; readers see only
+    the version with the largest landing time per file id. The newest-version
+    list has one row per file id and is broadcast when its size allows.
+    """
+    store = IngestStore(root)
+    outcomes = spark.read.parquet(store.outcomes())
+    newest = outcomes.groupBy("file_id").agg(F.max("landed_at").alias("landed_at"))
+    path = {"summaries": store.summaries(), "lines": store.lines(),
+            "reports": store.reports(), "outcomes": store.outcomes()}[kind]
+    if kind in ("summaries", "lines"):
+        data = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+        data = data.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
+    else:
+        data = spark.read.parquet(path)
+    return data.join(small_side(newest), ["file_id", "landed_at"], "left_semi")
+
+
 # --- ledger upkeep ------------------------------------------------------------------------
 
 def merge_status_changes(spark: SparkSession, ledger_path: str, history_path: str,

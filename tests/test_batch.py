@@ -127,3 +127,19 @@ def test_batch_logs_run_totals(spark, scratch, caplog):
     with caplog.at_level(logging.INFO, logger="cardsieve.batch"):
         run_ingest_batch(spark, SourceTables(spark, base), root)
     assert "{'total': 5, 'accepted': 4, 'rejected': 1}" in caplog.text
+
+
+def test_latest_outputs_hide_older_versions(spark, scratch):
+    from cardsieve.plans.batch import latest_outputs
+    base, root = f"{scratch}/tables", f"{scratch}/out"
+    later = T0 + dt.timedelta(days=3)
+    write_table(spark, base, "landed_files", [[
+        ("landing/20519_1.csv", 100, T0, STANDARD_HEADER),
+        ("landing/20519_1.csv", 100, later, STANDARD_HEADER)]])
+    write_table(spark, base, "submission_rows", [[
+        line(id="1"), line(id="2"), line(id="3", landed_at=later, client_id=None)]])
+    write_table(spark, base, "merchant_info", [[("20519", "Shop", "Fuel", "ND")]])
+    run_ingest_batch(spark, SourceTables(spark, base), root)
+    records = latest_outputs(spark, root, "summaries").where(F.col("label") == "Records").collect()
+    assert [(r.landed_at, r.valid_count, r.invalid_count) for r in records] == [(later, "0", "1")]
+    assert latest_outputs(spark, root, "reports").count() == 1
