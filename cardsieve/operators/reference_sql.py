@@ -599,7 +599,23 @@ SELECT file_id, landed_at, final_status AS status,
        header_ok AND NOT gated AND matched AS reported
 FROM outcome WHERE (file_id, landed_at) IN (SELECT (file_id, landed_at) FROM firsts)""")
 
+REGISTER_LANDED_FILES = "WITH " + LANDED + r""",
+ranked AS (
+  SELECT file_id, landed_at, row_number() OVER (PARTITION BY file_id ORDER BY landed_at) AS k
+  FROM landed),
+jobs AS (SELECT file_id, count(*) AS n FROM job_info GROUP BY file_id),
+fresh AS (
+  SELECT r.file_id, r.landed_at FROM ranked r LEFT JOIN jobs j ON j.file_id = r.file_id
+  WHERE r.k > coalesce(j.n, 0))
+SELECT CASE WHEN length(file_id) > 100 THEN 'MERCHANT_ID INVALID' ELSE 'RECEIVED' END AS status,
+       current_date AS time_updated,
+       (SELECT coalesce(max(job_id), 0) FROM job_info)
+         + row_number() OVER (ORDER BY landed_at, file_id) AS job_id,
+       file_id
+FROM fresh"""
+
 BY_QUERY = {
+    "register_landed_files": REGISTER_LANDED_FILES,
     "read_submission_files": READ_SUBMISSION_FILES,
     "tag_reject_reason": TAG_REJECT_REASON,
     "accepted_rows": ACCEPTED_ROWS,
