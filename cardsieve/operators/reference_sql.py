@@ -216,6 +216,8 @@ QUALITY_SUMMARY = "WITH " + CONFORMED + "," + LANDED + "," + COUNTERS + r""",
 versions AS (
   SELECT file_id, landed_at FROM landed WHERE header IS NOT NULL
   UNION SELECT file_id, landed_at FROM counters
+  UNION SELECT CASE WHEN starts_with(path, 'landing/') THEN substr(path, 9) ELSE path END, landed_at
+        FROM submission_rows
 ),
 v AS (SELECT * FROM versions LEFT JOIN counters USING (file_id, landed_at))
 SELECT file_id, landed_at, 'Records' AS label, accepted AS valid_count, rejected AS invalid_count FROM v

@@ -11,7 +11,7 @@ from cardsieve.constants import (
 )
 from cardsieve.functions import date_value, id_value, zip_is_valid
 from cardsieve.sources import landed_versions
-from cardsieve.sources.submissions import VERSION
+from cardsieve.sources.submissions import HEADER_LINE, VERSION
 
 COUNTER_COLUMNS = [
     "n_lines", "accepted", "rejected", "rejected_amount", "rejected_client_id", "rejected_date",
@@ -43,14 +43,25 @@ def unconvertible() -> Column:
     return bad_id | date_value(F.col("date")).isNull()
 
 
-def counter_aggregates() -> list[Column]:
-    """All per-version counters as one list of aggregates (one scan, partial + final)."""
-    acc = _accepted()
-    reason = F.col("reject_reason")
+def counter_aggregates(data_line: Column | None = None) -> list[Column]:
+    """All per-version counters as one list of aggregates (one scan, partial + final).
+
+    ``data_line`` restricts every counter to data lines when the input still
+    holds marked repeated-header rows.
+    """
+    if data_line is None:
+        acc = _accepted()
+        reason = F.col("reject_reason")
+        n_lines = F.count(F.lit(1))
+    else:
+        acc = data_line & _accepted()
+        reason = F.when(data_line, F.col("reject_reason"))
+        n_lines = F.count_if(data_line)
+    not_acc = ~_accepted() if data_line is None else data_line & ~_accepted()
     return [
-        F.count(F.lit(1)).alias("n_lines"),
+        n_lines.alias("n_lines"),
         F.count_if(acc).alias("accepted"),
-        F.count_if(~acc).alias("rejected"),
+        F.count_if(not_acc).alias("rejected"),
         F.count_if(reason == REASON_AMOUNT).alias("rejected_amount"),
         F.count_if(reason == REASON_CLIENT).alias("rejected_client_id"),
         F.count_if(reason == REASON_DATE).alias("rejected_date"),
@@ -67,8 +78,13 @@ def counter_aggregates() -> list[Column]:
 
 
 def version_counters(tagged: DataFrame) -> DataFrame:
-    """One row per version with lines: every count the summary, report and load need."""
-    return tagged.groupBy(*VERSION).agg(*counter_aggregates())
+    """One row per version with rows: every count the summary, report and load need.
+
+    When ``tagged`` keeps marked repeated-header rows, versions holding only
+    such rows get a row with ``n_lines`` 0.
+    """
+    data_line = ~F.col(HEADER_LINE) if HEADER_LINE in tagged.columns else None
+    return tagged.groupBy(*VERSION).agg(*counter_aggregates(data_line))
 
 
 def summary_versions(landed_files: DataFrame) -> DataFrame:
@@ -85,8 +101,10 @@ def _rows(counters: DataFrame) -> DataFrame:
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0).cast("long"))
 
-    entries = [F.struct(F.lit(LABEL_RECORDS).alias("label"), F.col("accepted").alias("valid_count"),
-                        F.col("rejected").alias("invalid_count"))]
+    has_lines = F.col("n_lines") > 0
+    entries = [F.struct(F.lit(LABEL_RECORDS).alias("label"),
+                        F.when(has_lines, F.col("accepted")).alias("valid_count"),
+                        F.when(has_lines, F.col("rejected")).alias("invalid_count"))]
     for label, c in zip(REJECT_REASONS, reason_cols):
         entries.append(F.struct(F.lit(label).alias("label"), zero(c).alias("valid_count"),
                                 null_long.alias("invalid_count")))
@@ -111,7 +129,9 @@ def quality_summary(tagged: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Per version: Records, one row per occurring reason, Chip, ZipCode, Merchant State.
 
     One aggregate computes all counters; the per-version result (one row per
-    file version) is then unpivoted, so the input lines are scanned once.
+    file version) is then unpivoted, so the input lines are scanned once. Pass
+    lines read with ``keep_header_lines`` to also summarise versions whose rows
+    are all repeated headers (Records null, profiles 0).
     """
     return summary_from_counters(version_counters(tagged), summary_versions(landed_files))
 

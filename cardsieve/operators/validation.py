@@ -12,7 +12,7 @@ from cardsieve.functions import (
 )
 from cardsieve.session import small_side
 from cardsieve.sources import landed_versions
-from cardsieve.sources.submissions import VERSION
+from cardsieve.sources.submissions import HEADER_LINE, VERSION
 
 TAGGED_COLUMNS = [
     "file_id", "landed_at", "id", "date", "client_id", "card_id", "amount", "use_chip",
@@ -37,11 +37,12 @@ def tag_reject_reason(lines: DataFrame) -> DataFrame:
 
     The original amount text is not kept; the rules see the cleaned amount.
     """
+    passed_through = [c for c in lines.columns if c == HEADER_LINE]
     cleaned = lines.select(
         "file_id", "landed_at", "id", "date", "client_id", "card_id",
         clean_amount(F.col("amount")).alias("amount"),
         "use_chip", "merchant_id", "merchant_city", "merchant_state",
-        clean_zip(F.col("zip")).alias("zip"), "mcc", "errors",
+        clean_zip(F.col("zip")).alias("zip"), "mcc", "errors", *passed_through,
     )
     return cleaned.withColumn("reject_reason", reject_reason())
 

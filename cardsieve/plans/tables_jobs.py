@@ -72,12 +72,18 @@ def clean_zip(spark: SparkSession, base: str) -> DataFrame:
 
 # --- summaries ----------------------------------------------------------------------------
 
+def _tagged_with_header_rows(spark: SparkSession, base: str) -> DataFrame:
+    rows = SourceTables(spark, base).submission_rows
+    return validation.tag_reject_reason(read_submission_files(rows, keep_header_lines=True))
+
+
 def quality_summary(spark: SparkSession, base: str) -> DataFrame:
-    return summary.quality_summary(_tagged(spark, base), SourceTables(spark, base).landed_files)
+    return summary.quality_summary(_tagged_with_header_rows(spark, base),
+                                   SourceTables(spark, base).landed_files)
 
 
 def completeness_profile(spark: SparkSession, base: str) -> DataFrame:
-    return summary.completeness_profile(_tagged(spark, base),
+    return summary.completeness_profile(_tagged_with_header_rows(spark, base),
                                         SourceTables(spark, base).landed_files)
 
 

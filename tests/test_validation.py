@@ -80,3 +80,39 @@ def test_header_lines_and_versions(spark):
         ("20519_1.csv", 10), ("20519_1.csv", 10), ("20519_1.csv", 20)]
     counters = summary.version_counters(validation.tag_reject_reason(lines))
     assert counters.where(F.col("file_id") == "20519_1.csv").count() == 2
+
+
+def _summary(spark, rows, landed_rows):
+    frame = submission_frame(spark, rows)
+    landed = landed_frame(spark, landed_rows)
+    tagged = validation.tag_reject_reason(read_submission_files(frame, keep_header_lines=True))
+    return {(r.file_id, r.label): (r.valid_count, r.invalid_count)
+            for r in summary.quality_summary(tagged, landed).collect()}
+
+
+def test_file_level_summary_cases(spark):
+    header_line = {f: f for f in ("id", "date", "client_id", "card_id", "amount", "use_chip",
+                                  "merchant_id", "merchant_city", "merchant_state", "zip", "mcc",
+                                  "errors")}
+    got = _summary(spark, [
+        line(path="landing/all_bad_1.csv", client_id=None),
+        line(path="landing/all_bad_1.csv", amount="x"),
+        line(path="landing/all_good_1.csv"),
+        line(path="landing/headers_1.csv", **header_line),
+    ], [
+        ("landing/header_only_1.csv", 100, T0, STANDARD_HEADER),
+        ("landing/empty_1.csv", 0, T0, None),
+        ("landing/all_bad_1.csv", 100, T0, STANDARD_HEADER),
+        ("landing/all_good_1.csv", 100, T0, STANDARD_HEADER),
+    ])
+    profiles = {"Chip": (0, 0), "ZipCode": (0, 0), "Merchant State": (0, 0)}
+    assert {k[1]: v for k, v in got.items() if k[0] == "header_only_1.csv"} == {
+        "Records": (None, None), **profiles}
+    assert {k[1]: v for k, v in got.items() if k[0] == "headers_1.csv"} == {
+        "Records": (None, None), **profiles}
+    assert {k[1]: v for k, v in got.items() if k[0] == "all_bad_1.csv"} == {
+        "Records": (0, 2), "Rejected due to Invalid Amount": (1, None),
+        "Rejected due to Invalid client_id": (1, None), **profiles}
+    assert {k[1]: v for k, v in got.items() if k[0] == "all_good_1.csv"} == {
+        "Records": (1, 0), "Chip": (1, 0), "ZipCode": (1, 0), "Merchant State": (1, 0)}
+    assert not any(k[0] == "empty_1.csv" for k in got)
