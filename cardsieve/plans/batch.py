@@ -118,13 +118,14 @@ def run_ingest_batch(spark: SparkSession, tables: SourceTables, root: str, batch
                      run_date=None, job_info: DataFrame | None = None) -> DataFrame:
     """Register, validate, split, summarise, load and report every landed version."""
     return ingest_versions(spark, tables.landed_files, tables.submission_rows,
-                           tables.merchant_info, IngestStore(root), batch_id, run_date, job_info)
+                           tables.merchant_info, IngestStore(root), batch_id, run_date, job_info,
+                           log_totals=True)
 
 
 def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: DataFrame,
                     merchant_info: DataFrame, store: IngestStore, batch_id: int,
                     run_date=None, job_info: DataFrame | None = None,
-                    after_load=None) -> DataFrame:
+                    after_load=None, log_totals: bool = False) -> DataFrame:
     """Ingest the landed versions listed in ``landed`` (landed_files rows).
 
     Returns the batch's outcome table as written. Per-version CSV folders are
@@ -133,6 +134,8 @@ def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: Dat
     Every output goes to this batch's own folder with overwrite, so running the
     same batch again replaces rather than repeats it. ``after_load`` is called
     once the transactions are written (used to stop a run at that point).
+    ``log_totals`` logs the run's line totals, observed during the line write
+    (observed metrics cannot be read inside a stream's micro-batch callback).
     """
     lines = read_submission_files(submission_rows)
     if job_info is None:
@@ -155,15 +158,16 @@ def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: Dat
     ok = small_side(status.where("header_ok").select(*VERSION))
     validated = tagged.join(ok, VERSION, "left_semi")
     verdict = F.when(F.col("reject_reason") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("rejected"))
-    totals = Observation(f"validated_lines_{batch_id}")
-    observed = validated.observe(
+    totals = Observation(f"validated_lines_{batch_id}") if log_totals else None
+    observed = validated if totals is None else validated.observe(
         totals, F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("reject_reason") == ACCEPTED).alias("accepted"),
         F.count_if(F.col("reject_reason") != ACCEPTED).alias("rejected"))
     _csv(observed.withColumn("verdict", verdict), store.lines(batch_id),
          ["verdict", "file_id", "landed_at"])
-    # run totals, gathered by the write itself (no extra pass over the lines)
-    LOG.info("batch %s validated lines: %s", batch_id, totals.get)
+    if totals is not None:
+        # run totals, gathered by the write itself (no extra pass over the lines)
+        LOG.info("batch %s validated lines: %s", batch_id, totals.get)
 
     # 4. per-version summaries (small)
     versions = summary.summary_versions(landed).join(ok, VERSION, "left_semi")
