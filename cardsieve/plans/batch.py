@@ -278,6 +278,28 @@ def ledger_export(spark: SparkSession, base: str) -> DataFrame:
                          new_run_folder(spark, "ledger_export"))
 
 
+def register_into_ledger(spark: SparkSession, landed_files: DataFrame, ledger_path: str,
+                         run_date=None) -> DataFrame:
+    """Append a ledger row for every unregistered landing and return the appended rows.
+
+    The new rows are written once to the checkpoint folder, then appended to
+    the stored ledger; running again over the same listing appends nothing,
+    since every landing then has its job.
+    """
+    current = spark.read.schema(JOB_INFO).parquet(ledger_path)
+    new = materialize(ledger.register_landed_files(landed_files, current, run_date), "register")
+    new.write.mode("append").parquet(ledger_path)
+    return new
+
+
+def register_landed_files(spark: SparkSession, base: str) -> DataFrame:
+    """Register new landings into a copy of the ledger, dated today."""
+    t = SourceTables(spark, base)
+    path = f"{new_run_folder(spark, 'register')}/job_info"
+    t.job_info.write.parquet(path)
+    return register_into_ledger(spark, t.landed_files, path)
+
+
 def lifecycle_changes(decisions: DataFrame, at, first_change_id: int = 1) -> DataFrame:
     """Status changes taking each decided job through its lifecycle to its final status.
 

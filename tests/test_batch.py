@@ -143,3 +143,16 @@ def test_latest_outputs_hide_older_versions(spark, scratch):
     records = latest_outputs(spark, root, "summaries").where(F.col("label") == "Records").collect()
     assert [(r.landed_at, r.valid_count, r.invalid_count) for r in records] == [(later, "0", "1")]
     assert latest_outputs(spark, root, "reports").count() == 1
+
+
+def test_registration_appends_once(spark, data_dir, scratch):
+    from cardsieve.plans.batch import register_into_ledger
+    t = SourceTables(spark, f"{data_dir}/sf0.1")
+    path = f"{scratch}/job_info"
+    t.job_info.write.parquet(path)
+    before = t.job_info.count()
+    new = register_into_ledger(spark, t.landed_files, path, "2024-07-02").collect()
+    assert new and all(r.time_updated == dt.date(2024, 7, 2) for r in new)
+    assert spark.read.parquet(path).count() == before + len(new)
+    assert register_into_ledger(spark, t.landed_files, path, "2024-07-03").count() == 0
+    assert spark.read.parquet(path).count() == before + len(new)

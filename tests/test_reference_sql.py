@@ -9,7 +9,7 @@ from compare import diff, duck_connection
 
 # Jobs over the stored tables of one folder, by name.
 JOBS = {
-    "register_landed_files": tables_jobs.register_landed_files,
+    "register_landed_files": batch.register_landed_files,
     "read_submission_files": tables_jobs.read_submission_files_job,
     "tag_reject_reason": tables_jobs.tag_reject_reason,
     "accepted_rows": tables_jobs.accepted_rows,
@@ -69,7 +69,7 @@ JOBS = {
 
 # Jobs that run whole write paths; checked on the smallest folder only.
 WRITING_JOBS = {
-    "register_landed_files": tables_jobs.register_landed_files,
+    "register_landed_files": batch.register_landed_files,
     "ingest_batch_end_to_end": batch.ingest_batch_end_to_end,
     "stream_ingest_landing_zone": streaming.stream_ingest_landing_zone,
     "resume_ingest_after_stop": streaming.resume_ingest_after_stop,
