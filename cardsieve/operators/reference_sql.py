@@ -660,6 +660,7 @@ BY_QUERY = {
     "ledger_file_reconciliation": LEDGER_FILE_RECONCILIATION,
     "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS,
     "repeated_lines_in_files": REPEATED_LINES_IN_FILES,
+    "resent_file_changes": RESENT_FILE_CHANGES,
     "merchant_id_mismatch": MERCHANT_ID_MISMATCH,
     "merchant_quality_scorecard": MERCHANT_QUALITY_SCORECARD,
     "top_rejecting_merchants": TOP_REJECTING_MERCHANTS,

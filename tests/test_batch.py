@@ -156,3 +156,15 @@ def test_registration_appends_once(spark, data_dir, scratch):
     assert spark.read.parquet(path).count() == before + len(new)
     assert register_into_ledger(spark, t.landed_files, path, "2024-07-03").count() == 0
     assert spark.read.parquet(path).count() == before + len(new)
+
+
+def test_archive_plan_keeps_every_version_apart(spark, data_dir):
+    from cardsieve.plans.batch import archive_landing_zone
+    base = f"{data_dir}/odd"
+    plan = archive_landing_zone(spark, base).collect()
+    landed = SourceTables(spark, base).landed_files.where(~F.col("path").endswith("/"))
+    assert len(plan) == landed.count()
+    assert len({r.archive_path for r in plan}) == len(plan)
+    assert not any(r.archive_path.startswith("landing/") for r in plan)
+    sizes = {(r.path[len("landing/"):], r.landed_at): r.size_bytes for r in landed.collect()}
+    assert all(sizes[(r.file_id, r.landed_at)] == r.size_bytes for r in plan)
