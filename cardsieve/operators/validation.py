@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.constants import ACCEPTED
 from cardsieve.functions import (
-    amount_bad, card_bad, clean_amount, clean_zip, client_bad, date_bad, header_is_standard,
-    reject_reason,
+    amount_bad, card_bad, clean_amount, clean_zip, client_bad, date_bad, header_column_count,
+    header_is_standard, reject_reason,
 )
 from cardsieve.session import small_side
 from cardsieve.sources import landed_versions
@@ -57,7 +57,6 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
 
 def header_checks(landed_files: DataFrame) -> DataFrame:
     """Per non-marker landed version: number of header names and whether it is standard."""
-    from cardsieve.functions import header_column_count
     return landed_versions(landed_files).select(
         *VERSION, "size_bytes", "header",
         header_column_count(F.col("header")).alias("n_columns"),

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.constants import (
@@ -31,6 +31,7 @@ from cardsieve.constants import (
 from cardsieve.operators import ledger, loading, merchants, reports, summary, validation
 from cardsieve.operators.feedback import merchant_reject_feedback as feedback_rows
 from cardsieve.operators.validation import header_checks
+from cardsieve.plans import tables_jobs
 from cardsieve.schemas import JOB_INFO, LEDGER_EXPORT
 from cardsieve.session import empty_frame, materialize, new_run_folder, small_side
 from cardsieve.sources import SourceTables, landed_versions, read_submission_files
@@ -107,7 +108,6 @@ def register_jobs(landed_files: DataFrame, job_info: DataFrame, run_date=None) -
     new = ledger.register_landed_files(landed_files, job_info, run_date)
     # the k-th new job of a file belongs to its k-th unregistered landing
     fresh = ledger.new_landings(landed_files, job_info)
-    from pyspark.sql import Window
     k = Window.partitionBy("file_id")
     return (new.withColumn("k", F.row_number().over(k.orderBy("job_id")))
             .join(fresh.withColumn("k", F.row_number().over(k.orderBy("landed_at"))),
@@ -327,7 +327,6 @@ def close_out_received_jobs(spark: SparkSession, tables: SourceTables, ledger_pa
     ``ledger_path`` is replaced by the merged one; the changes are kept under
     ``history_path``.
     """
-    from cardsieve.plans import tables_jobs
     current = spark.read.schema(JOB_INFO).parquet(ledger_path)
     status = tables_jobs.version_status(spark, tables.base)
     decisions = materialize(reports.close_out_ledger(current, status), "close_out")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardsieve.constants import RAW_FIELDS
 from cardsieve.functions import file_id_from_path
+from cardsieve.session import small_side
 
 
 def landed_versions(landed_files: DataFrame) -> DataFrame:
@@ -52,8 +54,7 @@ def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
 LINE_SCHEMA_FIELDS = (*RAW_FIELDS, "_overflow")
 
 
-def csv_line_schema():
-    from pyspark.sql.types import StringType, StructField, StructType
+def csv_line_schema() -> StructType:
     return StructType([StructField(n, StringType()) for n in LINE_SCHEMA_FIELDS])
 
 
@@ -76,7 +77,6 @@ def split_headers(raw: DataFrame, root_uri: str) -> tuple[DataFrame, DataFrame]:
     (``_file_block_start`` = 0, smallest position in its partition). The header
     text is rebuilt from the parsed names, up to the last non-empty one.
     """
-    from cardsieve.session import small_side
     raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     header_text = F.regexp_replace(
         F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in LINE_SCHEMA_FIELDS]), ",+$", "")
