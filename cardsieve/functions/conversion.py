@@ -37,3 +37,17 @@ def date_shape(raw_date: Column) -> Column:
     for name, pattern, length in DATE_SHAPES:
         expr = expr.when(raw_date.rlike(pattern) & (F.length(raw_date) == length), F.lit(name))
     return expr.otherwise(F.lit("other"))
+
+
+def ntz_literal(value) -> Column:
+    """A time without zone from a ``datetime`` or text, independent of any time zone.
+
+    A Python ``datetime`` passed to ``lit`` becomes a zoned timestamp read in the
+    Python process's zone; going through its text keeps the wall-clock value.
+    """
+    import datetime as dt
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -19,7 +19,7 @@ from cardsieve.constants import (
     ALLOWED_TRANSITIONS, INGESTION_COMPLETE, MAX_FILE_ID_LENGTH, MERCHANT_ID_INVALID, PENDING,
     PROCESSED, RECEIVED, UNFINISHED_STATUSES,
 )
-from cardsieve.functions import name_length
+from cardsieve.functions import name_length, ntz_literal
 from cardsieve.operators.ordering import sequential_ids
 from cardsieve.sources import landed_versions
 
@@ -39,7 +39,7 @@ def change_summaries(status_changes: DataFrame, as_of=None) -> tuple[DataFrame,
     """
     changes = status_changes
     if as_of is not None:
-        changes = changes.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        changes = changes.where(F.col("changed_at") <= ntz_literal(as_of))
     by_job = (changes.where(F.col("job_id").isNotNull()).groupBy("job_id")
               .agg(_latest("job"), F.count(F.lit(1)).alias("job_n")))
     by_file = (changes.where(F.col("job_id").isNull() & F.col("file_id").isNotNull())
@@ -103,7 +103,7 @@ def newest_jobs_by_status(job_info: DataFrame, backlog=DEFAULT_BACKLOG) -> DataF
 def stuck_jobs(job_info: DataFrame, status_changes: DataFrame, as_of, hours: float) -> DataFrame:
     """Ledger jobs in an unfinished status with no activity for more than ``hours``."""
     current = ledger_current_state(job_info, status_changes).where("in_ledger")
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     last = F.coalesce(F.col("last_changed_at"), F.col("time_updated").cast("timestamp_ntz"))
     idle = F.timestamp_diff("MICROSECOND", last, as_of_col) / F.lit(3_600_000_000.0)
     return (current.where(F.col("status").isin(*UNFINISHED_STATUSES))

@@ -28,6 +28,7 @@ from cardsieve.constants import (
     ACCEPTED, FAILED, GENERATING_REPORT, MERCHANT_ID_INVALID, PROCESSED,
     PROCESSING,
 )
+from cardsieve.functions import ntz_literal
 from cardsieve.operators import ledger, loading, merchants, reports, summary, validation
 from cardsieve.operators.feedback import merchant_reject_feedback as feedback_rows
 from cardsieve.operators.validation import header_checks
@@ -100,7 +101,7 @@ def _status_events(outcome: DataFrame, jobs: DataFrame, at) -> DataFrame:
         .otherwise(F.array(F.lit(PROCESSING), F.lit(PROCESSED), F.lit(GENERATING_REPORT),
                            F.col("status")))
     return (joined.select("job_id", "file_id", F.posexplode(steps).alias("step", "status"))
-            .withColumn("changed_at", F.lit(at).cast("timestamp_ntz")))
+            .withColumn("changed_at", ntz_literal(at)))
 
 
 def register_jobs(landed_files: DataFrame, job_info: DataFrame, run_date=None) -> DataFrame:
@@ -315,7 +316,7 @@ def lifecycle_changes(decisions: DataFrame, at, first_change_id: int = 1) -> Dat
     return exploded.select(
         (F.lit(first_change_id) + F.col("job_id") * 4 + F.col("step")).alias("change_id"),
         "job_id", F.lit(None).cast("string").alias("file_id"), "status",
-        (F.lit(at).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("step").cast("decimal(8,6)")))
+        (ntz_literal(at) + F.make_dt_interval(secs=F.col("step").cast("decimal(8,6)")))
         .alias("changed_at"))
 
 

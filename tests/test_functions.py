@@ -89,3 +89,22 @@ def test_file_id_and_labels(spark):
                  file_id_from_path) == ["a b.csv", "sub/x_1.csv", "other/landing/x.csv"]
     assert _eval(spark, ["Corner Shop  Ltd", None, "Über Café"], report_label) == [
         "Corner_Shop__Ltd", None, "Über_Café"]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    from cardsieve.plans import tables_jobs
+    base = f"{data_dir}/sf0.01"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+
+    def run():
+        as_of = dt.datetime(2024, 3, 10, 2, 30)  # inside a daylight-saving gap in some zones
+        return (sorted(map(tuple, tables_jobs.ledger_status_as_of(spark, base, as_of).collect())),
+                sorted(map(tuple, tables_jobs.stuck_jobs(spark, base).collect())),
+                sorted(map(tuple, tables_jobs.late_rows_by_file(spark, base).collect())))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
