@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.text import WHITE_SPACE
-from cardsieve.session import materialize
+from cardsieve.session import materialize, small_side
 
 WINDOW_WORDS = 3
 MIN_WORDS = 50
@@ -110,17 +110,24 @@ def host_verdicts(counted: DataFrame, host: str = "source",
         "host", "n_docs", "n_failed", rate.alias("failure_rate"), (rate > max_failure_rate).alias("host_rejected"))
 
 
-def judge_documents(docs: DataFrame, host: str = "source",
-                    max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
-    """``docs`` with the rule counts, ``base_failed`` and ``kept``.
+def judge(counted: DataFrame, host: str = "source", max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+    """The output of :func:`count_rules` with ``kept``: neither the document nor its host fails.
 
-    A document is kept unless it fails the base rules or its host is rejected. A null
-    host is never rejected. The given columns come back unchanged; if they include one
-    that is named like an added column, the added one replaces it. The counted rows are
-    written once to the shared checkpoint folder, so select what is needed first.
+    A null host is never rejected. The counted rows are written once to the shared
+    checkpoint folder, so drop what isn't needed first.
     """
-    counted = materialize(count_rules(docs), "quality-rules")
+    counted = materialize(counted, "quality-rules")
     rejected = host_verdicts(counted, host, max_failure_rate).filter("host_rejected").select(
         F.col("host").alias("_host"), F.lit(True).alias("_rejected"))
-    judged = counted.join(rejected, counted[host] == rejected["_host"], "left")
+    judged = counted.join(small_side(rejected), counted[host] == rejected["_host"], "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("_rejected").isNull()).drop("_host", "_rejected")
+
+
+def judge_documents(docs: DataFrame, host: str = "source",
+                    max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+    """``docs`` with the rule counts, ``base_failed`` and ``kept``.
+
+    The given columns come back unchanged; one that is named like an added column is
+    replaced by it.
+    """
+    return judge(count_rules(docs), host, max_failure_rate)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.llm import mixing, quality_rules, simhash
+from cardsieve.llm import mixing, quality_rules, simhash, token_archive, warc
+from cardsieve.session import new_run_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,10 +23,25 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of every document, and whether it is kept after its host's verdict."""
-    docs = documents(spark, folder).select("doc_id", "source", "text")
-    return quality_rules.judge_documents(docs).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+    counted = quality_rules.count_rules(documents(spark, folder).select("doc_id", "source", "text")).drop("text")
+    return quality_rules.judge(counted).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with its sources evened out: whole documents in random order, repeated as drawn."""
     return mixing.mix_sources(documents(spark, folder))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, as read back from a new archive."""
+    archive = new_run_folder(spark, "token-archive")
+    token_archive.write_archive(documents(spark, folder), archive)
+    return token_archive.read_archive(spark, archive, with_ids=False)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What a new WARC archive of all pages holds for each page, as read back from its files."""
+    archive = new_run_folder(spark, "web-archive")
+    written = warc.write_archives(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"), archive)
+    records = warc.read_archives(spark, archive, written, with_payload=False).filter("gap is null")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

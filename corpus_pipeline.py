@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm import mixing, queries, quality_rules, simhash
-from cardsieve.session import materialize
+from cardsieve.llm import mixing, queries, quality_rules, simhash, token_archive
+from cardsieve.session import materialize, new_run_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,10 +30,18 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mix_sources(docs)
 
 
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The corpus as a token archive: place and ids of every document, read back from its files."""
+    archive = new_run_folder(spark, "token-archive")
+    token_archive.write_archive(docs, archive)
+    return token_archive.read_archive(spark, archive)
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near-duplicates", keep_one_near_duplicate),
     ("source mixing", mix),
+    ("token ids", encode),
 ]
 
 
