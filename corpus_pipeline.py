@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm import mixing, queries, quality_rules, simhash, token_archive
+from cardsieve.llm import decontamination, mixing, queries, quality_rules, simhash, token_archive
 from cardsieve.session import materialize, new_run_folder
 
 
@@ -25,6 +25,11 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -
     return simhash.keep_one_per_group(docs)
 
 
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark."""
+    return decontamination.remove_contaminated(docs, queries.table(spark, folder, "benchmark"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or dropped so that their sources have even shares, in random order."""
     return mixing.mix_sources(docs)
@@ -40,6 +45,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near-duplicates", keep_one_near_duplicate),
+    ("benchmark decontamination", drop_benchmark_copies),
     ("source mixing", mix),
     ("token ids", encode),
 ]
