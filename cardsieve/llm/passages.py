@@ -106,7 +106,7 @@ def find_pieces(texts: DataFrame, window: int) -> DataFrame:
             found = [anchored_pieces(word_hashes(t.as_py()), window) for t in batch.column(2)]
             owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             if len(owner):
-                rows = batch.take(pa.array(owner))
+                rows = batch.select([0, 1]).take(pa.array(owner))
                 yield _columns(_PIECE_COLUMNS, rows.column(0), rows.column(1), *map(np.concatenate, zip(*found)))
 
     return texts.mapInArrow(run, _PIECE_COLUMNS)
