@@ -160,7 +160,7 @@ def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
                 yield _columns(names, np.full(n, anchor), np.full(n, piece), np.arange(n), hashes)
 
     windows = materialize(pieces.select("anchor", "piece", "n", "words").mapInArrow(run, names), "repeats")
-    repeated = windows.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    repeated = materialize(windows.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "repeats")
     return windows.join(repeated, ["anchor", "hash"]).groupBy("anchor", "piece").agg(
         F.sum(F.expr("shiftleft(1L, place)")).alias("repeated"))
 
@@ -168,18 +168,19 @@ def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """(doc_id, print, start, repeated): windows that start anywhere else too, as bits from ``start`` on."""
     pieces = materialize(find_pieces(texts, window), "repeats")
-    shared = pieces.groupBy("anchor").agg(F.count("*").alias("_n")).filter("_n > 1").select("anchor")
+    # Written first, the small sides below leave Spark free to split the hot keys of the large ones.
+    shared = materialize(pieces.groupBy("anchor").agg(F.count("*").alias("_n")).filter("_n > 1").select("anchor"), "repeats")
     pieces = materialize(pieces.join(shared, "anchor"), "repeats")
     different = pieces.groupBy("anchor", "piece").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "print", "start", "n")).alias("at"))
     different = materialize(different.select("anchor", "piece", "copies", "at.*"), "repeats")
-    sizes = different.groupBy("anchor").agg(F.count("*").alias("size")).filter("size > 1")
+    sizes = materialize(different.groupBy("anchor").agg(F.count("*").alias("size")).filter("size > 1"), "repeats")
     compared = different.join(sizes, "anchor").withColumn("crowded", (F.col("size") > SHARD_PIECES).cast("int"))
     words = materialize(_piece_words(compared, texts, window), "repeats")
     matched = _match_shards(words.filter("crowded = 0"), window).union(_count_windows(words.filter("crowded = 1"), window))
     copied = different.filter("copies > 1").select("anchor", "piece", F.expr("shiftleft(1L, n) - 1").alias("repeated"))
     marks = copied.union(matched).groupBy("anchor", "piece").agg(F.bit_or("repeated").alias("repeated")).filter("repeated <> 0")
-    return pieces.join(marks, ["anchor", "piece"]).select("doc_id", "print", "start", "repeated")
+    return pieces.join(materialize(marks, "repeats"), ["anchor", "piece"]).select("doc_id", "print", "start", "repeated")
 
 
 def _kept_words(words: list[bytes], spans: list[dict], window: int) -> list[bytes]:
