@@ -32,8 +32,8 @@ from cardsieve.session import materialize
 MAX_EDITS = 0.2
 #: Shorter passages are everyday phrases and are not searched.
 MIN_WORDS = 10
-WALKS = 2
-SAMPLES_PER_WALK = 3
+WALKS = 3
+SAMPLES_PER_WALK = 4
 PLACES = 3
 SEED = 29
 #: A walk reads at least and at most so many words of a passage; the verification covers the rest.
