@@ -205,4 +205,6 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     kept = near_duplicate_groups(docs, shingle_words, max_bits).filter(
         F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    nameless = docs.filter("doc_id is null").join(kept, F.col("kept_id").isNull(), "left_semi")  # no or one row of kept
+    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")  # whose order the next step can use again
+    return named.dropDuplicates(["doc_id"]).union(nameless.dropDuplicates(["doc_id"]))
