@@ -17,7 +17,8 @@ from cardsieve.session import materialize, new_run_folder
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and don't come from a rejected host."""
     rows = docs.select(F.struct("*").alias("document"), "text", "source")
-    return quality_rules.judge_documents(rows).filter("kept").select("document.*")
+    counted = quality_rules.count_rules(rows).drop("text")  # it stays in the document
+    return quality_rules.judge(counted).filter("kept").select("document.*")
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
