@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Not-a-number and infinities, either sign, any letter case.
-SPECIAL_PATTERN = r"^[+-]?(nan|infinity)$"
+NAN_PATTERN = r"^[+-]?nan$"
+INFINITY_PATTERN = r"^[+-]?infinity$"
 ZIP_PATTERN = r"^[0-9]{5}$"
 
 
@@ -18,8 +19,10 @@ def clean_amount(raw: Column) -> Column:
     first so that the result never depends on the cast's leniency or ANSI mode.
     """
     text = F.regexp_replace(F.replace(raw, F.lit("$"), F.lit("")), r"^\s+|\s+$", "")
-    readable = text.rlike(DECIMAL_PATTERN) | F.lower(text).rlike(SPECIAL_PATTERN)
-    return F.when(readable, text.try_cast("double"))
+    infinity = F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
+    return (F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+            .when(F.lower(text).rlike(NAN_PATTERN), F.lit(float("nan")))
+            .when(F.lower(text).rlike(INFINITY_PATTERN), infinity))
 
 
 def clean_zip(raw: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.rules import date_has_standard_shape
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Recognised ways of writing a transaction date (d = ASCII digit), in test order.
 DATE_SHAPES = (
@@ -18,8 +18,7 @@ DATE_SHAPES = (
 
 def id_value(raw_id: Column) -> Column:
     """Signed 64-bit integer for an optional sign followed by digits within range; else null."""
-    integer = raw_id.rlike(INTEGER_PATTERN) & ~raw_id.contains("\n")
-    return F.when(integer, raw_id.try_cast("bigint"))
+    return F.when(raw_id.rlike(INTEGER_PATTERN), raw_id.try_cast("bigint"))
 
 
 def date_value(raw_date: Column) -> Column:
@@ -31,6 +30,11 @@ def date_value(raw_date: Column) -> Column:
                   raw_date.try_cast("timestamp_ntz"))
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Microseconds from one time without zone to another, in any session time zone."""
+    return ((end - start).cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def date_shape(raw_date: Column) -> Column:
     """Name of the way a date is written: null, standard, date only, slash, iso or other."""
     expr = F.when(raw_date.isNull(), F.lit("null"))

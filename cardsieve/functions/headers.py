@@ -8,7 +8,7 @@ from cardsieve.constants import RAW_FIELDS
 
 def header_column_count(header: Column) -> Column:
     """Number of comma-separated names; 0 when there is no header."""
-    return F.coalesce(F.size(F.split(header, ",", -1)), F.lit(0)).cast("int")
+    return F.when(header.isNull(), F.lit(0)).otherwise(F.size(F.split(header, ",", -1))).cast("int")
 
 
 def header_is_standard(header: Column) -> Column:

@@ -19,7 +19,7 @@ from cardsieve.constants import (
     ALLOWED_TRANSITIONS, INGESTION_COMPLETE, MAX_FILE_ID_LENGTH, MERCHANT_ID_INVALID, PENDING,
     PROCESSED, RECEIVED, UNFINISHED_STATUSES,
 )
-from cardsieve.functions import name_length, ntz_literal
+from cardsieve.functions import microseconds_between, name_length, ntz_literal
 from cardsieve.operators.ordering import sequential_ids
 from cardsieve.sources import landed_versions
 
@@ -105,7 +105,7 @@ def stuck_jobs(job_info: DataFrame, status_changes: DataFrame, as_of, hours: flo
     current = ledger_current_state(job_info, status_changes).where("in_ledger")
     as_of_col = ntz_literal(as_of)
     last = F.coalesce(F.col("last_changed_at"), F.col("time_updated").cast("timestamp_ntz"))
-    idle = F.timestamp_diff("MICROSECOND", last, as_of_col) / F.lit(3_600_000_000.0)
+    idle = microseconds_between(last, as_of_col) / F.lit(3_600_000_000.0)
     return (current.where(F.col("status").isin(*UNFINISHED_STATUSES))
             .select("job_id", "file_id", "status", last.alias("last_activity"),
                     idle.alias("idle_hours"))
@@ -151,8 +151,7 @@ def processing_latency_per_job(status_changes: DataFrame) -> DataFrame:
         F.min("changed_at").alias("first_change_at"),
         F.min(F.when(F.col("status") == INGESTION_COMPLETE, F.col("changed_at")))
         .alias("completed_at")))
-    seconds = F.timestamp_diff("MICROSECOND", F.col("first_change_at"),
-                               F.col("completed_at")) / F.lit(1_000_000.0)
+    seconds = microseconds_between(F.col("first_change_at"), F.col("completed_at")) / F.lit(1_000_000.0)
     return per_job.withColumn("seconds", seconds)
 
 
@@ -172,11 +171,20 @@ def new_landings(landed_files: DataFrame, job_info: DataFrame) -> DataFrame:
             .select("file_id", "landed_at"))
 
 
+def unregistered(landed_files: DataFrame, job_info: DataFrame, only_new: bool) -> DataFrame:
+    """(file_id, landed_at) of the landings that need a job."""
+    if only_new:
+        return landed_versions(landed_files).select("file_id", "landed_at")
+    return new_landings(landed_files, job_info)
+
+
 def register_landed_files(landed_files: DataFrame, job_info: DataFrame,
-                          run_date: dt.date | str | None = None) -> DataFrame:
+                          run_date: dt.date | str | None = None,
+                          only_new: bool = False) -> DataFrame:
     """New ledger rows for unregistered landings: consecutive job ids after the
-    current maximum, in order of landed_at then file_id."""
-    new = new_landings(landed_files, job_info)
+    current maximum, in order of landed_at then file_id. With ``only_new`` the listing
+    holds nothing else, as where a stream has left out what it saw before."""
+    new = unregistered(landed_files, job_info, only_new)
     start = job_info.agg(F.coalesce(F.max("job_id"), F.lit(0))).first()[0]
     numbered = sequential_ids(new, ["landed_at", "file_id"], "seq")
     run_day = F.current_date() if run_date is None else F.lit(run_date).cast("date")

@@ -34,7 +34,7 @@ from cardsieve.operators.feedback import merchant_reject_feedback as feedback_ro
 from cardsieve.operators.validation import header_checks
 from cardsieve.plans import tables_jobs
 from cardsieve.schemas import JOB_INFO, LEDGER_EXPORT
-from cardsieve.session import empty_frame, materialize, new_run_folder, small_side
+from cardsieve.session import empty_frame, materialize, new_run_folder, path_exists, small_side
 from cardsieve.sources import SourceTables, landed_versions, read_submission_files
 from cardsieve.sources.submissions import VERSION
 
@@ -104,11 +104,12 @@ def _status_events(outcome: DataFrame, jobs: DataFrame, at) -> DataFrame:
             .withColumn("changed_at", ntz_literal(at)))
 
 
-def register_jobs(landed_files: DataFrame, job_info: DataFrame, run_date=None) -> DataFrame:
+def register_jobs(landed_files: DataFrame, job_info: DataFrame, run_date=None,
+                  only_new: bool = False) -> DataFrame:
     """New ledger rows for every unregistered landing, with the landing they belong to."""
-    new = ledger.register_landed_files(landed_files, job_info, run_date)
+    new = ledger.register_landed_files(landed_files, job_info, run_date, only_new)
     # the k-th new job of a file belongs to its k-th unregistered landing
-    fresh = ledger.new_landings(landed_files, job_info)
+    fresh = ledger.unregistered(landed_files, job_info, only_new)
     k = Window.partitionBy("file_id")
     return (new.withColumn("k", F.row_number().over(k.orderBy("job_id")))
             .join(fresh.withColumn("k", F.row_number().over(k.orderBy("landed_at"))),
@@ -126,7 +127,7 @@ def run_ingest_batch(spark: SparkSession, tables: SourceTables, root: str, batch
 def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: DataFrame,
                     merchant_info: DataFrame, store: IngestStore, batch_id: int,
                     run_date=None, job_info: DataFrame | None = None,
-                    after_load=None, log_totals: bool = False) -> DataFrame:
+                    after_load=None, log_totals: bool = False, only_new: bool = False) -> DataFrame:
     """Ingest the landed versions listed in ``landed`` (landed_files rows).
 
     Returns the batch's outcome table as written. Per-version CSV folders are
@@ -137,13 +138,14 @@ def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: Dat
     once the transactions are written (used to stop a run at that point).
     ``log_totals`` logs the run's line totals, observed during the line write
     (observed metrics cannot be read inside a stream's micro-batch callback).
+    ``only_new`` says that no landing of the listing has a job yet.
     """
     lines = read_submission_files(submission_rows)
     if job_info is None:
         job_info = empty_frame(spark, JOB_INFO)
 
     # 1. register (small: one row per landing)
-    jobs = materialize(register_jobs(landed, job_info, run_date), "ingest_jobs")
+    jobs = materialize(register_jobs(landed, job_info, run_date, only_new), "ingest_jobs")
     jobs.select("status", "time_updated", "job_id", "file_id").write.mode("overwrite") \
         .parquet(f"{store.ledger()}/batch_id={batch_id}")
 
@@ -247,12 +249,14 @@ def merge_status_changes(spark: SparkSession, ledger_path: str, history_path: st
 
     The merged ledger is first written to the shared checkpoint folder (which
     cuts its lineage to the old files) and then overwrites them. The applied changes are written under
-    ``applied_batch=N`` so a retried merge replaces, not repeats, its history.
+    ``applied_batch=N`` so a retried merge replaces, not repeats, its history. They are
+    kept per job: an update for a file name holds for the jobs that the ledger had when
+    it was merged, not for one registered later under the same name.
     Applying the same changes again yields the same ledger.
     """
     current = spark.read.schema(JOB_INFO).parquet(ledger_path)
-    history = changes.withColumn("applied_batch", F.lit(batch_id))
-    history.write.mode("overwrite").parquet(f"{history_path}/applied_batch={batch_id}")
+    applying = ledger.applying_changes(current, changes).drop("stored_status")
+    applying.write.mode("overwrite").parquet(f"{history_path}/applied_batch={batch_id}")
     all_changes = spark.read.parquet(history_path).drop("applied_batch")
     merged = materialize(ledger.apply_status_changes(current, all_changes), "ledger_merge")
     merged.write.mode("overwrite").parquet(ledger_path)
@@ -368,16 +372,10 @@ class VersionedTransactions:
         rows = loading.upsert_transactions_by_file(validated, standard, gated)
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/batch_id={batch_id}")
         pointer = latest.withColumn("batch_id", F.lit(batch_id))
-        try:
-            old = self.spark.read.parquet(self.current_path)
-            keep = old.join(pointer.select("file_id", F.col("landed_at").alias("new_at")),
-                            "file_id", "left")
-            keep = keep.where(F.col("new_at").isNull() | (F.col("landed_at") > F.col("new_at")))
-            pointer = pointer.unionByName(keep.drop("new_at"))
-            pointer = materialize(pointer, "transactions_pointer")
-        except Exception as exc:  # first batch: no pointer table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        if path_exists(self.spark, self.current_path):
+            both = pointer.unionByName(self.spark.read.parquet(self.current_path))
+            newest = both.groupBy("file_id").agg(F.max(F.struct("landed_at", "batch_id")).alias("at"))
+            pointer = materialize(newest.select("file_id", "at.*"), "transactions_pointer")
         pointer.write.mode("overwrite").parquet(self.current_path)
 
     def read(self) -> DataFrame:
@@ -415,7 +413,10 @@ def merchant_reject_feedback(spark: SparkSession, base: str) -> DataFrame:
 def archive_plan(landed_files: DataFrame, archive_root: str = "archive") -> DataFrame:
     """Where each landed version is archived: a folder per landing time, so re-sent
     versions never overwrite earlier ones and nothing stays in the landing zone."""
-    stamp = F.date_format("landed_at", "yyyyMMdd'T'HHmmss.SSSSSS")
+    text = F.col("landed_at").cast("timestamp_ntz").cast("string")  # the same in every session time zone
+    stamp = F.concat(F.translate(F.substring(text, 1, 10), "-", ""), F.lit("T"),
+                     F.translate(F.substring(text, 12, 8), ":", ""), F.lit("."),
+                     F.rpad(F.substring(text, 21, 6), 6, "0"))
     return landed_versions(landed_files).select(
         "file_id", "landed_at",
         F.concat(F.lit(f"{archive_root.rstrip('/')}/"), stamp, F.lit("/"), F.col("file_id"))

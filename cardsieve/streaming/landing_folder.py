@@ -48,7 +48,7 @@ class LandingFolderIngest:
     def process(self, raw: DataFrame, batch_id: int) -> None:
         landed, lines = split_headers(raw, self.root_uri)
         ingest_versions(self.spark, landed, lines, self.merchant_info, self.store, batch_id,
-                        job_info=self._jobs_before(batch_id))
+                        job_info=self._jobs_before(batch_id), only_new=True)
 
     def run(self):
         reader = (self.spark.readStream.schema(csv_line_schema()).options(**CSV_READ_OPTIONS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators import ledger
 from cardsieve.schemas import JOB_INFO
-from cardsieve.session import materialize, new_run_folder
+from cardsieve.session import materialize, new_run_folder, path_exists
 from cardsieve.sources import SourceTables
 from cardsieve.streaming.changelog import Changelog, run_until_caught_up
 from cardsieve.streaming.sources import stream_table
@@ -36,8 +36,9 @@ def ledger_stream(spark: SparkSession, base: str, root: str,
     t = SourceTables(spark, base)
     start_path = f"{root}/job_info_start"
     ledger_path = f"{root}/job_info"
-    t.job_info.write.mode("overwrite").parquet(start_path)
-    t.job_info.write.mode("overwrite").parquet(ledger_path)
+    for path in (start_path, ledger_path):  # a restart goes on with what is stored
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            t.job_info.write.mode("overwrite").parquet(path)
     changes = stream_table(spark, base, "status_changes", max_files_per_trigger)
     target_file = F.when(F.col("job_id").isNull(), F.col("file_id"))
     latest = (changes.where(F.col("job_id").isNotNull() | F.col("file_id").isNotNull())

@@ -113,7 +113,7 @@ def daily_volume_with_watermark_stream(spark: SparkSession, base: str, root: str
               .withWatermark("event_time", delay))
     daily = events.groupBy(merchant_key(F.col("file_id")).alias("merchant_key"),
                            F.window("event_time", "1 day").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount"))
+        F.count(F.lit(1)).alias("n_transactions"), F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("total_amount"))
     day = F.date_from_unix_date((F.unix_seconds(F.col("day.start")) / 86400).cast("int"))
     out = daily.select("merchant_key", day.alias("transaction_day"), "n_transactions",
                        "total_amount")

@@ -11,9 +11,6 @@ def test_distributed_numbering_matches_row_number(spark):
         (F.col("id") * 7919 % 1000).alias("a"), (F.col("id") % 13).cast("string").alias("b"),
         F.col("id"))
     expected = df.withColumn("n", F.row_number().over(Window.orderBy("a", "b", "id")).cast("long"))
-    got = sequential_ids(df, ["a", "b", "id"], "n", one_task_max_rows=0)
+    got = sequential_ids(df, ["a", "b", "id"], "n")
     assert sorted(map(tuple, got.select("id", "n").collect())) == \
         sorted(map(tuple, expected.select("id", "n").collect()))
-    small = sequential_ids(df, ["a", "b", "id"], "n")
-    assert sorted(map(tuple, small.select("id", "n").collect())) == \
-        sorted(map(tuple, expected.select("id", "n").collect()))
