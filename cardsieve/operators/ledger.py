@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.constants import (
-    ALLOWED_TRANSITIONS, INGESTION_COMPLETE, MAX_FILE_ID_LENGTH, MERCHANT_ID_INVALID, PENDING,
-    PROCESSED, RECEIVED, UNFINISHED_STATUSES,
+    ALLOWED_TRANSITIONS, GENERATING_REPORT, INGESTION_COMPLETE, MAX_FILE_ID_LENGTH,
+    MERCHANT_ID_INVALID, PENDING, PROCESSED, PROCESSING, RECEIVED, UNFINISHED_STATUSES,
 )
 from cardsieve.functions import microseconds_between, name_length, ntz_literal
 from cardsieve.operators.ordering import sequential_ids
@@ -134,6 +134,17 @@ def transition_allowed(from_status: Column, to_status: Column) -> Column:
                   (to_status == MERCHANT_ID_INVALID) | (from_status == to_status))
 
 
+def passage(final: Column, loaded: Column) -> Column:
+    """The statuses a received job takes up to its ``final`` one, as an array.
+
+    A job whose version was loaded passes its report, even where that fails for want of a
+    merchant; an over-long file name is marked at once.
+    """
+    return (F.when(final == MERCHANT_ID_INVALID, F.array(final))
+            .when((final == PROCESSED) | ~loaded, F.array(F.lit(PROCESSING), final))
+            .otherwise(F.array(F.lit(PROCESSING), F.lit(PROCESSED), F.lit(GENERATING_REPORT), final)))
+
+
 def invalid_status_transitions(job_info: DataFrame, status_changes: DataFrame) -> DataFrame:
     """Changes that break the lifecycle when each job's updates are replayed in time order."""
     changes = applying_changes(job_info, status_changes)

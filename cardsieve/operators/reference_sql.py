@@ -275,6 +275,12 @@ loadable AS (
 """ + _TYPED + r"""
 WHERE reject_reason = '-' AND (file_id, landed_at) IN (SELECT (file_id, landed_at) FROM loadable)"""
 
+MONTHLY_SPEND_BY_CATEGORY = "WITH spent AS (" + UPSERT_TRANSACTIONS_BY_FILE + r""")
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, mcc, description,
+       count(*) AS n_transactions,
+       round(coalesce(sum(amount) FILTER (isfinite(amount)), 0), 2) AS total_amount
+FROM spent LEFT JOIN mcc_codes ON mcc_code = mcc GROUP BY ALL"""
+
 LANDED_FILE_MANIFEST = "WITH " + LANDED + r"""
 SELECT file_id, landed_at, size_bytes, """ + _mk() + r""" AS merchant_key,
        CASE WHEN contains(file_id, '_') THEN
@@ -634,6 +640,7 @@ BY_QUERY = {
     "unloadable_files": UNLOADABLE_FILES,
     "load_accepted_transactions": LOAD_ACCEPTED_TRANSACTIONS,
     "upsert_transactions_by_file": UPSERT_TRANSACTIONS_BY_FILE,
+    "monthly_spend_by_category": MONTHLY_SPEND_BY_CATEGORY,
     "landed_file_manifest": LANDED_FILE_MANIFEST,
     "validate_file_headers": VALIDATE_FILE_HEADERS,
     "file_name_check": FILE_NAME_CHECK,

@@ -89,3 +89,19 @@ def approx_daily_distinct_clients(accepted: DataFrame) -> DataFrame:
     return (accepted.groupBy(F.to_date("landed_at").alias("landing_day"))
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.approx_count_distinct("client_id", SKETCH_RSD).alias("approx_clients")))
+
+
+def monthly_spend(transactions: DataFrame, mcc_codes: DataFrame) -> DataFrame:
+    """Transactions and their total amount per month and category code.
+
+    Codes are matched exactly; unlisted and missing ones keep their rows without a
+    description. Amounts that are not finite count as transactions but not in the total.
+    """
+    amount = F.col("amount")
+    finite = ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
+    monthly = (transactions.groupBy(F.trunc("date", "month").alias("month"), "mcc")
+               .agg(F.count(F.lit(1)).alias("n_transactions"),
+                    F.round(F.coalesce(F.sum(F.when(finite, amount)), F.lit(0.0)), 2).alias("total_amount")))
+    codes = mcc_codes.select(F.col("mcc_code").alias("mcc"), "description")
+    return (monthly.join(codes, "mcc", "left")
+            .select("month", "mcc", "description", "n_transactions", "total_amount"))

@@ -3,17 +3,18 @@
 Storage layout under a job root (any Hadoop file-system URI)::
 
     ledger/batch_id=N/           job_info rows registered by batch N (Parquet)
-    ledger_events/batch_id=N/    status events written by batch N (append only)
-    lines/batch_id=N/verdict=accepted|rejected/file_id=../landed_at=../   headered CSV
-    summaries/batch_id=N/file_id=../landed_at=../                         headered CSV
+    lines/batch_id=N/verdict=accepted|rejected/folder=H/   headered CSV, one folder per version
+    summaries/batch_id=N/folder=H/                         headered CSV, one folder per version
     transactions/batch_id=N/     typed accepted rows of loadable versions (Parquet)
     reports/batch_id=N/          one report record per reported version (Parquet)
     outcomes/batch_id=N/         final status and counts per version (Parquet)
+    ledger_events/batch_id=N/    every status that a job of batch N took (Parquet)
+    commits/N                    marker: batch N is complete
 
-Everything a batch writes lives under its own ``batch_id=N`` folder and is
-written with ``overwrite`` of exactly that folder, so retrying a batch replaces
-its output instead of adding to it. Ledger events are written last: a batch
-whose events exist has committed everything before them.
+Version folders are named by a hash, since file names may be longer than a folder name can
+be; file name and landing time are columns of the files. A batch that stops early has no
+marker: readers skip it, and running it again replaces what it wrote. Running a complete
+batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -24,18 +25,17 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsieve.constants import (
-    ACCEPTED, FAILED, GENERATING_REPORT, MERCHANT_ID_INVALID, PROCESSED,
-    PROCESSING,
-)
+from cardsieve.constants import ACCEPTED, RECEIVED
 from cardsieve.functions import ntz_literal
 from cardsieve.operators import ledger, loading, merchants, reports, summary, validation
 from cardsieve.operators.feedback import merchant_reject_feedback as feedback_rows
+from cardsieve.operators.scorecards import monthly_spend
 from cardsieve.operators.validation import header_checks
 from cardsieve.plans import tables_jobs
 from cardsieve.schemas import JOB_INFO, LEDGER_EXPORT
-from cardsieve.session import empty_frame, materialize, new_run_folder, path_exists, small_side
+from cardsieve.session import empty_frame, materialize, new_run_folder, small_side
 from cardsieve.sources import SourceTables, landed_versions, read_submission_files
+from cardsieve.sources.snapshots import SnapshotTable, mark_complete, marked_complete
 from cardsieve.sources.submissions import VERSION
 
 LOG = logging.getLogger("cardsieve.batch")
@@ -44,21 +44,24 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _csv(df: DataFrame, path: str, partition_by: list[str], rows_per_key_bounded: bool = False) -> None:
-    """Write one headered CSV folder per partition value.
+def _csv(df: DataFrame, path: str, keys: list[str], above: tuple[str, ...] = (),
+         rows_per_key_bounded: bool = False) -> None:
+    """Write one headered CSV folder per group of equal ``keys``, below folders of ``above``.
 
-    Row data is rebalanced on the folder columns: rows of a folder are
-    clustered into few files, and adaptive execution splits a very large
-    folder over several tasks instead of sending it to one. Frames with a
-    small fixed number of rows per folder (summaries) are hash-partitioned
-    instead, which cannot skew and keeps every task busy.
+    Row data is rebalanced on the folders: rows of a folder are clustered into few files,
+    and adaptive execution splits a very large folder over several tasks instead of sending
+    it to one. Frames with a small fixed number of rows per folder (summaries) are
+    hash-partitioned instead, which cannot skew and keeps every task busy.
     """
+    folders = [*above, "folder"]
+    times = {c: F.col(c).cast("string") for c, kind in df.dtypes if kind == "timestamp_ntz"}  # whole microseconds
+    named = df.withColumns(times).withColumn("folder", F.sha1(F.concat_ws("/", *keys)))
     if rows_per_key_bounded:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = df.repartition(parts, *partition_by)
+        spread = named.repartition(parts, *folders)
     else:
-        spread = df.hint("rebalance", *partition_by)
-    (spread.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path))
+        spread = named.hint("rebalance", *folders)
+    spread.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*folders).csv(path)
 
 
 class IngestStore:
@@ -67,8 +70,8 @@ class IngestStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def ledger(self) -> str:
-        return f"{self.root}/ledger"
+    def ledger(self, batch_id: int | None = None) -> str:
+        return self._batch("ledger", batch_id)
 
     def events(self, batch_id: int | None = None) -> str:
         return self._batch("ledger_events", batch_id)
@@ -88,22 +91,13 @@ class IngestStore:
     def outcomes(self, batch_id: int | None = None) -> str:
         return self._batch("outcomes", batch_id)
 
+    def commits(self) -> str:
+        return f"{self.root}/commits"
+
     def _batch(self, name: str, batch_id: int | None) -> str:
         return f"{self.root}/{name}" if batch_id is None else f"{self.root}/{name}/batch_id={batch_id}"
 
 
-def _status_events(outcome: DataFrame, jobs: DataFrame, at) -> DataFrame:
-    """Each job's passage through the lifecycle, ending in its final status."""
-    joined = outcome.join(jobs.select("job_id", "file_id", "landed_at"), VERSION)
-    steps = F.when(F.col("status") == MERCHANT_ID_INVALID, F.array(F.lit(MERCHANT_ID_INVALID))) \
-        .when(~F.col("validated"), F.array(F.lit(PROCESSING), F.lit(FAILED))) \
-        .when(~F.col("loaded_ok"), F.array(F.lit(PROCESSING), F.lit(FAILED))) \
-        .otherwise(F.array(F.lit(PROCESSING), F.lit(PROCESSED), F.lit(GENERATING_REPORT),
-                           F.col("status")))
-    return (joined.select("job_id", "file_id", F.posexplode(steps).alias("step", "status"))
-            .withColumn("changed_at", ntz_literal(at)))
-
-
 def register_jobs(landed_files: DataFrame, job_info: DataFrame, run_date=None,
                   only_new: bool = False) -> DataFrame:
     """New ledger rows for every unregistered landing, with the landing they belong to."""
@@ -124,80 +118,114 @@ def run_ingest_batch(spark: SparkSession, tables: SourceTables, root: str, batch
                            log_totals=True)
 
 
+class IngestBatch:
+    """One batch over the landed versions of ``landed`` (landed_files rows), step by step.
+
+    Creating it registers the jobs and checks every version: one aggregate over all lines
+    gives the counts of each version and whether it can be loaded. Then come the writing
+    steps, each into the batch's own folder, and :meth:`record`, which completes the batch.
+    Without ``merchant_info`` no merchant is looked up, so no version can be reported.
+    ``only_new`` says that no landing of the listing has a job yet.
+    """
+
+    def __init__(self, landed: DataFrame, submission_rows: DataFrame, store: IngestStore,
+                 batch_id: int, merchant_info: DataFrame | None = None, run_date=None,
+                 job_info: DataFrame | None = None, only_new: bool = False):
+        self.spark = spark = landed.sparkSession
+        self.landed, self.store, self.batch_id = landed, store, batch_id
+        if job_info is None:
+            job_info = empty_frame(spark, JOB_INFO)
+        self.jobs = materialize(register_jobs(landed, job_info, run_date, only_new), "ingest_jobs")
+        self.jobs.select("status", "time_updated", "job_id", "file_id") \
+            .write.mode("overwrite").parquet(store.ledger(batch_id))
+
+        tagged = validation.tag_reject_reason(read_submission_files(submission_rows))
+        self.counters = materialize(summary.version_counters(tagged), "ingest_counters")
+        checks = header_checks(landed).join(self.counters, VERSION, "left")
+        if merchant_info is None:
+            checks = checks.withColumn("matched", F.lit(False))
+        else:
+            lookup = merchants.merchant_lookup(landed, merchant_info).drop("merchant_key")
+            checks = checks.join(lookup, "file_id", "left")
+        self.status = materialize(reports.version_status(checks), "ingest_status")
+        self.standard = small_side(self.status.where("header_ok").select(*VERSION))
+        self.validated = tagged.join(self.standard, VERSION, "left_semi")
+
+    def write_lines(self, log_totals: bool = False) -> None:
+        """Accepted and rejected lines of every version with a standard header.
+
+        ``log_totals`` logs the line totals, observed during the write (observed metrics
+        cannot be read inside a stream's micro-batch callback).
+        """
+        is_accepted = F.col("reject_reason") == ACCEPTED
+        lines = self.validated
+        if log_totals:
+            totals = Observation(f"validated_lines_{self.batch_id}")
+            lines = lines.observe(totals, F.count(F.lit(1)).alias("total"),
+                                  F.count_if(is_accepted).alias("accepted"),
+                                  F.count_if(~is_accepted).alias("rejected"))
+        verdict = F.when(is_accepted, F.lit("accepted")).otherwise(F.lit("rejected"))
+        _csv(lines.withColumn("verdict", verdict), self.store.lines(self.batch_id), VERSION, ("verdict",))
+        if log_totals:
+            LOG.info("batch %s validated lines: %s", self.batch_id, totals.get)
+
+    def write_summaries(self) -> None:
+        versions = summary.summary_versions(self.landed).join(self.standard, VERSION, "left_semi")
+        rows = summary.summary_from_counters(
+            self.counters.join(self.standard, VERSION, "left_semi"), versions)
+        _csv(rows, self.store.summaries(self.batch_id), VERSION, rows_per_key_bounded=True)
+
+    def load(self) -> DataFrame:
+        """The typed accepted rows of whole versions, as written."""
+        gated = self.status.where("gated").select(*VERSION)
+        path = self.store.transactions(self.batch_id)
+        loading.load_accepted_transactions(self.validated, gated).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def write_reports(self) -> DataFrame:
+        path = self.store.reports(self.batch_id)
+        reports.generate_file_reports(self.status).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def write_outcomes(self) -> DataFrame:
+        path = self.store.outcomes(self.batch_id)
+        reports.ingest_outcome(self.status).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def record(self, final) -> None:
+        """Store each job's passage to its ``final`` status and mark the batch complete."""
+        steps = F.concat(F.array(F.lit(RECEIVED)), ledger.passage(F.col("final"), F.col("loaded")))
+        ended = self.status.select(*VERSION, "loaded", final.alias("final"))
+        events = (ended.join(self.jobs.select("job_id", *VERSION), VERSION)
+                  .select("job_id", *VERSION, F.posexplode(steps).alias("place", "status"))
+                  .select("job_id", (F.col("place") + 1).alias("step"), *VERSION, "status",
+                          ntz_literal(dt.datetime.now().replace(microsecond=0)).alias("changed_at")))
+        events.write.mode("overwrite").parquet(self.store.events(self.batch_id))
+        mark_complete(self.spark, self.store.commits(), self.batch_id)
+
+
 def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: DataFrame,
                     merchant_info: DataFrame, store: IngestStore, batch_id: int,
                     run_date=None, job_info: DataFrame | None = None,
                     after_load=None, log_totals: bool = False, only_new: bool = False) -> DataFrame:
-    """Ingest the landed versions listed in ``landed`` (landed_files rows).
-
-    Returns the batch's outcome table as written. Per-version CSV folders are
-    written after a rebalance on the version columns, which adaptive execution
-    splits for very large versions, so no version is funnelled into one task.
-    Every output goes to this batch's own folder with overwrite, so running the
-    same batch again replaces rather than repeats it. ``after_load`` is called
-    once the transactions are written (used to stop a run at that point).
-    ``log_totals`` logs the run's line totals, observed during the line write
-    (observed metrics cannot be read inside a stream's micro-batch callback).
-    ``only_new`` says that no landing of the listing has a job yet.
+    """Take the landed versions through every step and return their outcomes as written.
+
+    A batch that is already complete is not run again. ``after_load`` is called once the
+    transactions are written (used to stop a run at that point).
     """
-    lines = read_submission_files(submission_rows)
-    if job_info is None:
-        job_info = empty_frame(spark, JOB_INFO)
-
-    # 1. register (small: one row per landing)
-    jobs = materialize(register_jobs(landed, job_info, run_date, only_new), "ingest_jobs")
-    jobs.select("status", "time_updated", "job_id", "file_id").write.mode("overwrite") \
-        .parquet(f"{store.ledger()}/batch_id={batch_id}")
-
-    # 2. one aggregate over all lines gives every per-version count and the load gate
-    tagged = validation.tag_reject_reason(lines)
-    counters = materialize(summary.version_counters(tagged), "ingest_counters")
-    lookup = merchants.merchant_lookup(landed, merchant_info)
-    checks = (header_checks(landed).join(counters, VERSION, "left")
-              .join(lookup.drop("merchant_key"), "file_id", "left"))
-    status = materialize(reports.version_status(checks), "ingest_status")
-
-    # 3. split lines of standard-header versions into accepted / rejected CSV, one folder per version
-    ok = small_side(status.where("header_ok").select(*VERSION))
-    validated = tagged.join(ok, VERSION, "left_semi")
-    verdict = F.when(F.col("reject_reason") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("rejected"))
-    totals = Observation(f"validated_lines_{batch_id}") if log_totals else None
-    observed = validated if totals is None else validated.observe(
-        totals, F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("reject_reason") == ACCEPTED).alias("accepted"),
-        F.count_if(F.col("reject_reason") != ACCEPTED).alias("rejected"))
-    _csv(observed.withColumn("verdict", verdict), store.lines(batch_id),
-         ["verdict", "file_id", "landed_at"])
-    if totals is not None:
-        # run totals, gathered by the write itself (no extra pass over the lines)
-        LOG.info("batch %s validated lines: %s", batch_id, totals.get)
-
-    # 4. per-version summaries (small)
-    versions = summary.summary_versions(landed).join(ok, VERSION, "left_semi")
-    summaries = summary.summary_from_counters(
-        counters.join(ok, VERSION, "left_semi"), versions)
-    _csv(summaries, store.summaries(batch_id), VERSION, rows_per_key_bounded=True)
-
-    # 5. load: whole versions only
-    gated = status.where("gated").select(*VERSION)
-    typed = loading.load_accepted_transactions(validated, gated)
-    typed.write.mode("overwrite").parquet(store.transactions(batch_id))
+    if batch_id in marked_complete(spark, store.commits()):
+        return spark.read.parquet(store.outcomes(batch_id))
+    batch = IngestBatch(landed, submission_rows, store, batch_id, merchant_info, run_date,
+                        job_info, only_new)
+    batch.write_lines(log_totals)
+    batch.write_summaries()
+    batch.load()
     if after_load is not None:
         after_load(batch_id)
-
-    # 6. reports
-    reports.generate_file_reports(status).write.mode("overwrite").parquet(store.reports(batch_id))
-
-    # 7. outcomes, then ledger events last (the batch's commit marker)
-    outcome = reports.ingest_outcome(status)
-    outcome.write.mode("overwrite").parquet(store.outcomes(batch_id))
-    written = spark.read.parquet(store.outcomes(batch_id))
-    flags = status.select(*VERSION, F.col("header_ok").alias("validated"),
-                          F.col("loaded").alias("loaded_ok"))
-    at = dt.datetime.now().replace(microsecond=0)
-    _status_events(written.join(flags, VERSION), jobs, at) \
-        .write.mode("overwrite").parquet(store.events(batch_id))
-    return written
+    batch.write_reports()
+    outcomes = batch.write_outcomes()
+    batch.record(reports.final_status())
+    return outcomes
 
 
 def ingest_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
@@ -208,14 +236,64 @@ def ingest_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
                           "rows_rejected", "rows_loaded", "reported")
 
 
+def ledger_events_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every status that each job took in one ingestion of all landed versions, as stored."""
+    root = new_run_folder(spark, "ingest")
+    run_ingest_batch(spark, SourceTables(spark, base), root)
+    return complete_batches(spark, IngestStore(root), "ledger_events").select(
+        "job_id", "step", "file_id", "landed_at", "status", "changed_at")
+
+
+def _new_batch(spark: SparkSession, base: str, purpose: str, with_merchants: bool = False) -> IngestBatch:
+    t = SourceTables(spark, base)
+    return IngestBatch(t.landed_files, t.submission_rows, IngestStore(new_run_folder(spark, purpose)), 1,
+                       t.merchant_info if with_merchants else None)
+
+
+def validate_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """Write accepted lines, rejected lines and summaries per version, and each job's status."""
+    batch = _new_batch(spark, base, "validate")
+    batch.write_lines()
+    batch.write_summaries()
+    batch.record(reports.status_after(F.col("header_ok")))
+    return batch.validated
+
+
+def load_accepted_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Load every version completely or not at all, and return the stored rows."""
+    batch = _new_batch(spark, base, "load")
+    loaded = batch.load()
+    batch.record(reports.status_after(F.col("loaded")))
+    return loaded
+
+
+def generate_file_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Store a report record per loaded version with a known merchant, and each job's status."""
+    batch = _new_batch(spark, base, "report", with_merchants=True)
+    written = batch.write_reports()
+    batch.record(reports.final_status())
+    return written
+
+
+def quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Write the summary of every version as headered CSV, and return all of them."""
+    rows = materialize(tables_jobs.quality_summary(spark, base), "quality_summary")
+    _csv(rows, new_run_folder(spark, "summaries"), VERSION, rows_per_key_bounded=True)
+    return rows
+
+
+def complete_batches(spark: SparkSession, store: IngestStore, kind: str) -> DataFrame:
+    """The stored Parquet rows of ``kind`` (a folder of the store) from complete batches."""
+    return (spark.read.parquet(f"{store.root}/{kind}")
+            .where(F.col("batch_id").isin(marked_complete(spark, store.commits()))))
+
+
 def ledger_with_events(spark: SparkSession, root: str) -> DataFrame:
     """Current ledger of a deployment: stored jobs with their latest status event applied."""
     store = IngestStore(root)
-    jobs = spark.read.parquet(store.ledger()).drop("batch_id")
-    events = spark.read.parquet(store.events())
-    latest = events.groupBy("job_id").agg(
+    latest = complete_batches(spark, store, "ledger_events").groupBy("job_id").agg(
         F.max(F.struct("changed_at", "batch_id", "step", "status")).alias("e"))
-    return (jobs.join(latest, "job_id", "left")
+    return (complete_batches(spark, store, "ledger").join(latest, "job_id", "left")
             .select(F.coalesce(F.col("e.status"), F.col("status")).alias("status"),
                     "time_updated", "job_id", "file_id"))
 
@@ -229,47 +307,46 @@ def latest_outputs(spark: SparkSession, root: str, kind: str = "summaries") -> D
     list has one row per file id and is broadcast when its size allows.
     """
     store = IngestStore(root)
-    outcomes = spark.read.parquet(store.outcomes())
-    newest = outcomes.groupBy("file_id").agg(F.max("landed_at").alias("landed_at"))
-    path = {"summaries": store.summaries(), "lines": store.lines(),
-            "reports": store.reports(), "outcomes": store.outcomes()}[kind]
+    newest = complete_batches(spark, store, "outcomes").groupBy("file_id").agg(
+        F.max("landed_at").alias("landed_at"))
     if kind in ("summaries", "lines"):
-        data = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-        data = data.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
+        data = (spark.read.options(**CSV_OPTIONS).csv(f"{store.root}/{kind}")
+                .where(F.col("batch_id").isin(marked_complete(spark, store.commits())))
+                .withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")))
     else:
-        data = spark.read.parquet(path)
-    return data.join(small_side(newest), ["file_id", "landed_at"], "left_semi")
+        data = complete_batches(spark, store, kind)
+    return data.join(small_side(newest), VERSION, "left_semi")
 
 
 # --- ledger upkeep ------------------------------------------------------------------------
 
-def merge_status_changes(spark: SparkSession, ledger_path: str, history_path: str,
+def merge_status_changes(spark: SparkSession, stored: SnapshotTable, history_path: str,
                          changes: DataFrame, batch_id: int) -> DataFrame:
     """Apply pending changes to the stored ledger and keep them as history.
 
-    The merged ledger is first written to the shared checkpoint folder (which
-    cuts its lineage to the old files) and then overwrites them. The applied changes are written under
-    ``applied_batch=N`` so a retried merge replaces, not repeats, its history. They are
-    kept per job: an update for a file name holds for the jobs that the ledger had when
-    it was merged, not for one registered later under the same name.
-    Applying the same changes again yields the same ledger.
+    The applied changes are written under ``applied_batch=N``, so a retried merge replaces,
+    not repeats, its history. They are kept per job: an update for a file name holds for the
+    jobs that the ledger had when it was merged, not for one registered later under the same
+    name. Applying the same changes again yields the same ledger.
     """
-    current = spark.read.schema(JOB_INFO).parquet(ledger_path)
+    current = stored.read()
     applying = ledger.applying_changes(current, changes).drop("stored_status")
     applying.write.mode("overwrite").parquet(f"{history_path}/applied_batch={batch_id}")
     all_changes = spark.read.parquet(history_path).drop("applied_batch")
-    merged = materialize(ledger.apply_status_changes(current, all_changes), "ledger_merge")
-    merged.write.mode("overwrite").parquet(ledger_path)
-    return spark.read.schema(JOB_INFO).parquet(ledger_path)
+    return stored.replace(ledger.apply_status_changes(current, all_changes))
+
+
+def _ledger_copy(spark: SparkSession, base: str, root: str) -> SnapshotTable:
+    stored = SnapshotTable(spark, f"{root}/job_info")
+    stored.replace(SourceTables(spark, base).job_info)
+    return stored
 
 
 def apply_status_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the pending status updates into a copy of the ledger, written in place."""
-    t = SourceTables(spark, base)
+    """Merge the pending status updates into a copy of the ledger."""
     root = new_run_folder(spark, "ledger")
-    t.job_info.write.parquet(f"{root}/job_info")
-    return merge_status_changes(spark, f"{root}/job_info", f"{root}/applied_changes",
-                                t.status_changes, batch_id=1)
+    return merge_status_changes(spark, _ledger_copy(spark, base, root), f"{root}/applied_changes",
+                                SourceTables(spark, base).status_changes, batch_id=1)
 
 
 def export_ledger(spark: SparkSession, job_info: DataFrame, path: str) -> DataFrame:
@@ -283,39 +360,30 @@ def ledger_export(spark: SparkSession, base: str) -> DataFrame:
                          new_run_folder(spark, "ledger_export"))
 
 
-def register_into_ledger(spark: SparkSession, landed_files: DataFrame, ledger_path: str,
-                         run_date=None) -> DataFrame:
-    """Append a ledger row for every unregistered landing and return the appended rows.
+def register_into_ledger(landed_files: DataFrame, stored: SnapshotTable, run_date=None) -> DataFrame:
+    """Add a ledger row for every unregistered landing and return the added rows.
 
-    The new rows are written once to the checkpoint folder, then appended to
-    the stored ledger; running again over the same listing appends nothing,
-    since every landing then has its job.
+    Running again over the same listing adds nothing, since every landing then has its job.
     """
-    current = spark.read.schema(JOB_INFO).parquet(ledger_path)
+    current = stored.read()
     new = materialize(ledger.register_landed_files(landed_files, current, run_date), "register")
-    new.write.mode("append").parquet(ledger_path)
+    stored.replace(current.unionByName(new))
     return new
 
 
 def register_landed_files(spark: SparkSession, base: str) -> DataFrame:
     """Register new landings into a copy of the ledger, dated today."""
-    t = SourceTables(spark, base)
-    path = f"{new_run_folder(spark, 'register')}/job_info"
-    t.job_info.write.parquet(path)
-    return register_into_ledger(spark, t.landed_files, path)
+    stored = _ledger_copy(spark, base, new_run_folder(spark, "register"))
+    return register_into_ledger(SourceTables(spark, base).landed_files, stored)
 
 
 def lifecycle_changes(decisions: DataFrame, at, first_change_id: int = 1) -> DataFrame:
     """Status changes taking each decided job through its lifecycle to its final status.
 
-    Completed jobs pass PROCESSING, PROCESSED and GENERATING REPORT; failed
-    ones pass PROCESSING; over-long names go straight to MERCHANT_ID INVALID.
+    ``decisions`` says of each job which status it ends in and whether it was loaded.
     Change ids follow job id and step, so they are unique and repeatable.
     """
-    steps = (F.when(F.col("status") == MERCHANT_ID_INVALID, F.array(F.lit(MERCHANT_ID_INVALID)))
-             .when(F.col("status") == FAILED, F.array(F.lit(PROCESSING), F.lit(FAILED)))
-             .otherwise(F.array(F.lit(PROCESSING), F.lit(PROCESSED), F.lit(GENERATING_REPORT),
-                                F.col("status"))))
+    steps = ledger.passage(F.col("status"), F.col("loaded"))
     exploded = decisions.select("job_id", F.posexplode(steps).alias("step", "status"))
     return exploded.select(
         (F.lit(first_change_id) + F.col("job_id") * 4 + F.col("step")).alias("change_id"),
@@ -324,29 +392,26 @@ def lifecycle_changes(decisions: DataFrame, at, first_change_id: int = 1) -> Dat
         .alias("changed_at"))
 
 
-def close_out_received_jobs(spark: SparkSession, tables: SourceTables, ledger_path: str,
+def close_out_received_jobs(spark: SparkSession, tables: SourceTables, stored: SnapshotTable,
                             history_path: str, batch_id: int, at=None) -> DataFrame:
     """Decide every RECEIVED job, record its passage as status changes and merge them.
 
-    Returns the decisions (job_id, file_id, status). The stored ledger at
-    ``ledger_path`` is replaced by the merged one; the changes are kept under
+    Returns the decisions (job_id, file_id, status, loaded). The changes are kept under
     ``history_path``.
     """
-    current = spark.read.schema(JOB_INFO).parquet(ledger_path)
     status = tables_jobs.version_status(spark, tables.base)
-    decisions = materialize(reports.close_out_ledger(current, status), "close_out")
+    decisions = materialize(reports.close_out_ledger(stored.read(), status), "close_out")
     when = at or dt.datetime.now().replace(microsecond=0)
-    merge_status_changes(spark, ledger_path, history_path,
+    merge_status_changes(spark, stored, history_path,
                          lifecycle_changes(decisions, when, batch_id * 10**12), batch_id)
     return decisions
 
 
 def close_out_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Close out a copy of the ledger: decide, record and store every RECEIVED job's outcome."""
-    t = SourceTables(spark, base)
     root = new_run_folder(spark, "close_out")
-    t.job_info.write.parquet(f"{root}/job_info")
-    return close_out_received_jobs(spark, t, f"{root}/job_info", f"{root}/changes", batch_id=1)
+    return close_out_received_jobs(spark, SourceTables(spark, base), _ledger_copy(spark, base, root),
+                                   f"{root}/changes", batch_id=1).drop("loaded")
 
 
 # --- transactions table kept to the latest version per file --------------------------------
@@ -364,7 +429,7 @@ class VersionedTransactions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.rows_path = f"{root.rstrip('/')}/rows"
-        self.current_path = f"{root.rstrip('/')}/current"
+        self.current = SnapshotTable(spark, f"{root.rstrip('/')}/current")
 
     def upsert(self, validated: DataFrame, standard: DataFrame, batch_id: int) -> None:
         gated = loading.gated_versions(validated)
@@ -372,16 +437,15 @@ class VersionedTransactions:
         rows = loading.upsert_transactions_by_file(validated, standard, gated)
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/batch_id={batch_id}")
         pointer = latest.withColumn("batch_id", F.lit(batch_id))
-        if path_exists(self.spark, self.current_path):
-            both = pointer.unionByName(self.spark.read.parquet(self.current_path))
+        if self.current.exists():
+            both = pointer.unionByName(self.current.read())
             newest = both.groupBy("file_id").agg(F.max(F.struct("landed_at", "batch_id")).alias("at"))
-            pointer = materialize(newest.select("file_id", "at.*"), "transactions_pointer")
-        pointer.write.mode("overwrite").parquet(self.current_path)
+            pointer = newest.select("file_id", "at.*")
+        self.current.replace(pointer)
 
     def read(self) -> DataFrame:
         rows = self.spark.read.parquet(self.rows_path)
-        current = self.spark.read.parquet(self.current_path)
-        return (rows.join(small_side(current), ["file_id", "landed_at", "batch_id"], "left_semi")
+        return (rows.join(small_side(self.current.read()), [*VERSION, "batch_id"], "left_semi")
                 .drop("batch_id"))
 
 
@@ -394,19 +458,17 @@ def upsert_transactions_by_file(spark: SparkSession, base: str) -> DataFrame:
     return table.read().select(*loading.TRANSACTION_COLUMNS)
 
 
-# --- merchant feedback and archive ---------------------------------------------------------
+def monthly_spend_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions and amounts per month and merchant category, each re-sent file counted once."""
+    return monthly_spend(upsert_transactions_by_file(spark, base), SourceTables(spark, base).mcc_codes)
 
-def write_merchant_feedback(lines: DataFrame, path: str) -> DataFrame:
-    """Write rejected lines as headered CSV, one folder per merchant key."""
-    rows = feedback_rows(lines)
-    _csv(rows, path, ["merchant_key"])
-    return rows
 
+# --- merchant feedback and archive ---------------------------------------------------------
 
 def merchant_reject_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """Write rejected lines as headered CSV, one folder per merchant, and return them."""
     rows = feedback_rows(read_submission_files(SourceTables(spark, base).submission_rows))
-    path = new_run_folder(spark, "merchant_feedback")
-    _csv(rows, path, ["merchant_key"])
+    _csv(rows, new_run_folder(spark, "merchant_feedback"), ["merchant_key"])
     return rows
 
 

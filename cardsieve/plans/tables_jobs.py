@@ -203,7 +203,8 @@ def ingest_outcome(spark: SparkSession, base: str) -> DataFrame:
 
 
 def close_out_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return reports.close_out_ledger(SourceTables(spark, base).job_info, version_status(spark, base))
+    return reports.close_out_ledger(SourceTables(spark, base).job_info,
+                                    version_status(spark, base)).drop("loaded")
 
 
 # --- ledger -------------------------------------------------------------------------------

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.plans.batch import IngestStore, ingest_versions
+from cardsieve.plans.batch import IngestStore, complete_batches, ingest_versions
 from cardsieve.schemas import JOB_INFO
-from cardsieve.session import empty_frame
+from cardsieve.session import empty_frame, path_exists
 from cardsieve.sources.landing import (
     CSV_READ_OPTIONS, csv_line_schema, landing_root_uri, split_headers, with_file_metadata,
 )
@@ -37,12 +37,9 @@ class LandingFolderIngest:
         self.max_files = max_files
 
     def _jobs_before(self, batch_id: int) -> DataFrame:
-        try:
-            jobs = self.spark.read.parquet(self.store.ledger())
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        if not path_exists(self.spark, self.store.ledger()):
             return empty_frame(self.spark, JOB_INFO)
+        jobs = self.spark.read.parquet(self.store.ledger())
         return jobs.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
@@ -61,7 +58,7 @@ class LandingFolderIngest:
         return run_until_caught_up(raw.writeStream.foreachBatch(self.process), self.checkpoint)
 
     def outcomes(self) -> DataFrame:
-        return self.spark.read.parquet(self.store.outcomes())
+        return complete_batches(self.spark, self.store, "outcomes")
 
     def transactions(self) -> DataFrame:
-        return self.spark.read.parquet(self.store.transactions())
+        return complete_batches(self.spark, self.store, "transactions")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators import ledger
-from cardsieve.schemas import JOB_INFO
-from cardsieve.session import materialize, new_run_folder, path_exists
+from cardsieve.session import new_run_folder
 from cardsieve.sources import SourceTables
+from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.streaming.changelog import Changelog, run_until_caught_up
 from cardsieve.streaming.sources import stream_table
 
@@ -30,15 +30,14 @@ def ledger_stream(spark: SparkSession, base: str, root: str,
     and a repeated one changes nothing. Each trigger logs its updated targets
     and rebuilds the ledger table from the starting ledger and the latest
     change of every target (a job-level and a file-level change must be
-    compared with each other, whichever trigger brought them); the merged
-    ledger is materialised in the checkpoint folder, then overwrites the stored one.
+    compared with each other, whichever trigger brought them).
     """
-    t = SourceTables(spark, base)
-    start_path = f"{root}/job_info_start"
-    ledger_path = f"{root}/job_info"
-    for path in (start_path, ledger_path):  # a restart goes on with what is stored
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            t.job_info.write.mode("overwrite").parquet(path)
+    start = SnapshotTable(spark, f"{root}/job_info_start")
+    stored = SnapshotTable(spark, f"{root}/job_info")
+    if not start.exists():  # a restart goes on with what is stored
+        start.replace(SourceTables(spark, base).job_info)
+    if not stored.exists():
+        stored.replace(start.read())
     changes = stream_table(spark, base, "status_changes", max_files_per_trigger)
     target_file = F.when(F.col("job_id").isNull(), F.col("file_id"))
     latest = (changes.where(F.col("job_id").isNotNull() | F.col("file_id").isNotNull())
@@ -48,13 +47,11 @@ def ledger_stream(spark: SparkSession, base: str, root: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, batch_id)
-        start = spark.read.schema(JOB_INFO).parquet(start_path)
-        merged = materialize(_apply_targets(start, log.latest(spark)), "ledger_stream_merge")
-        merged.write.mode("overwrite").parquet(ledger_path)
+        stored.replace(_apply_targets(start.read(), log.latest(spark)))
 
     run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(upsert),
                         f"{root}/checkpoint")
-    return spark.read.schema(JOB_INFO).parquet(ledger_path)
+    return stored.read()
 
 
 def stream_ledger_current(spark: SparkSession, base: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
+from cardsieve.plans import batch
 from cardsieve.plans.batch import (
-    CSV_OPTIONS, IngestStore, VersionedTransactions, export_ledger, ledger_with_events,
-    run_ingest_batch,
+    CSV_OPTIONS, IngestStore, VersionedTransactions, complete_batches, export_ledger, ingest_versions,
+    ledger_with_events, run_ingest_batch,
 )
 from cardsieve.operators import validation
 from cardsieve.sources import SourceTables, read_submission_files
+from cardsieve.sources.snapshots import SnapshotTable
 from rows import STANDARD_HEADER, T0, line
 from tablesets import write_table
 
@@ -106,11 +109,12 @@ def test_close_out_records_lifecycle_and_final_status(spark, data_dir, scratch):
     from cardsieve.plans import tables_jobs
     base = f"{data_dir}/sf0.1"
     t = SourceTables(spark, base)
-    t.job_info.write.parquet(f"{scratch}/job_info")
+    ledger = SnapshotTable(spark, f"{scratch}/job_info")
+    ledger.replace(t.job_info)
     decisions = {r.job_id: r.status for r in
-                 close_out_received_jobs(spark, t, f"{scratch}/job_info", f"{scratch}/changes", 1).collect()}
+                 close_out_received_jobs(spark, t, ledger, f"{scratch}/changes", 1).collect()}
     assert decisions == {r.job_id: r.status for r in tables_jobs.close_out_ledger(spark, base).collect()}
-    stored = {r.job_id: r.status for r in spark.read.parquet(f"{scratch}/job_info").collect()}
+    stored = {r.job_id: r.status for r in ledger.read().collect()}
     assert all(stored[j] == s for j, s in decisions.items())
     history = spark.read.parquet(f"{scratch}/changes")
     completed = [j for j, s in decisions.items() if s == "INGESTION COMPLETE"]
@@ -148,14 +152,14 @@ def test_latest_outputs_hide_older_versions(spark, scratch):
 def test_registration_appends_once(spark, data_dir, scratch):
     from cardsieve.plans.batch import register_into_ledger
     t = SourceTables(spark, f"{data_dir}/sf0.1")
-    path = f"{scratch}/job_info"
-    t.job_info.write.parquet(path)
+    ledger = SnapshotTable(spark, f"{scratch}/job_info")
+    ledger.replace(t.job_info)
     before = t.job_info.count()
-    new = register_into_ledger(spark, t.landed_files, path, "2024-07-02").collect()
+    new = register_into_ledger(t.landed_files, ledger, "2024-07-02").collect()
     assert new and all(r.time_updated == dt.date(2024, 7, 2) for r in new)
-    assert spark.read.parquet(path).count() == before + len(new)
-    assert register_into_ledger(spark, t.landed_files, path, "2024-07-03").count() == 0
-    assert spark.read.parquet(path).count() == before + len(new)
+    assert ledger.read().count() == before + len(new)
+    assert register_into_ledger(t.landed_files, ledger, "2024-07-03").count() == 0
+    assert ledger.read().count() == before + len(new)
 
 
 def test_archive_plan_keeps_every_version_apart(spark, data_dir):
@@ -168,3 +172,62 @@ def test_archive_plan_keeps_every_version_apart(spark, data_dir):
     assert not any(r.archive_path.startswith("landing/") for r in plan)
     sizes = {(r.path[len("landing/"):], r.landed_at): r.size_bytes for r in landed.collect()}
     assert all(sizes[(r.file_id, r.landed_at)] == r.size_bytes for r in plan)
+
+
+def test_long_names_and_every_status_are_stored(spark, scratch):
+    base, root = f"{scratch}/tables", f"{scratch}/out"
+    long_name = "20519_" + "x" * 300 + ".csv"
+    _folder(spark, base)
+    write_table(spark, base, "landed_files", [[("landing/" + long_name, 50, T0, STANDARD_HEADER)]])
+    write_table(spark, base, "submission_rows", [[line(path="landing/" + long_name, id="8")]])
+    run_ingest_batch(spark, SourceTables(spark, base), root)
+    passages = {}
+    events = complete_batches(spark, IngestStore(root), "ledger_events")
+    for r in events.orderBy("job_id", "step").collect():
+        passages.setdefault(r.file_id, []).append(r.status)
+    reported = ["RECEIVED", "PROCESSING", "PROCESSED", "GENERATING REPORT"]
+    failed = ["RECEIVED", "PROCESSING", "FAILED DUE TO ERROR"]
+    assert passages == {
+        "20519_1.csv": [*reported, "INGESTION COMPLETE"], "404_1.csv": [*reported, "FAILED DUE TO ERROR"],
+        "20519_2.csv": failed, "20519_3.csv": failed, "20519_4.csv": failed,
+        long_name: ["RECEIVED", "MERCHANT_ID INVALID"]}
+    loaded = complete_batches(spark, IngestStore(root), "transactions")
+    assert loaded.where(F.col("file_id") == long_name).count() == 1
+
+
+def test_stopped_batch_is_hidden_until_it_is_run_again(spark, scratch):
+    base, store = f"{scratch}/tables", IngestStore(f"{scratch}/out")
+    _folder(spark, base)
+    t = SourceTables(spark, base)
+
+    def stop(batch_id):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest_versions(spark, t.landed_files, t.submission_rows, t.merchant_info, store, 1, after_load=stop)
+    assert complete_batches(spark, store, "transactions").count() == 0
+    ingest_versions(spark, t.landed_files, t.submission_rows, t.merchant_info, store, 1)
+    assert complete_batches(spark, store, "transactions").count() == 3
+
+
+def test_single_steps_write_and_record(spark, scratch, monkeypatch):
+    base = f"{scratch}/tables"
+    _folder(spark, base)
+    write_table(spark, base, "mcc_codes", [[("5411", "Grocery ")]])
+    expected = {
+        "validate_submissions": {"20519_1.csv": "PROCESSED", "20519_2.csv": "PROCESSED", "404_1.csv": "PROCESSED"},
+        "load_accepted_transactions": {"20519_1.csv": "PROCESSED", "404_1.csv": "PROCESSED"},
+        "generate_file_reports": {"20519_1.csv": "INGESTION COMPLETE"}}
+    for name, succeeded in expected.items():
+        root = f"{scratch}/{name}"
+        monkeypatch.setattr(batch, "new_run_folder", lambda spark, purpose: root)
+        getattr(batch, name)(spark, base).collect()
+        status = {r.file_id: r.status for r in ledger_with_events(spark, root).collect()}
+        assert {f: s for f, s in status.items() if s != "FAILED DUE TO ERROR"} == succeeded
+        assert len(status) == 5
+    root = f"{scratch}/validate_submissions"
+    lines = spark.read.options(**CSV_OPTIONS).csv(IngestStore(root).lines(1))
+    assert {(r.verdict, r["count"]) for r in lines.groupBy("verdict").count().collect()} == {("accepted", 4), ("rejected", 1)}
+    spend = batch.monthly_spend_by_category(spark, base).collect()
+    assert [(str(r.month), r.mcc, r.description, r.n_transactions, r.total_amount) for r in spend] == [
+        ("2024-01-01", "5411", "Grocery ", 3, 43.5)]

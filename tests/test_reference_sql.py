@@ -26,6 +26,7 @@ JOBS = {
     "unloadable_files": tables_jobs.unloadable_files,
     "load_accepted_transactions": tables_jobs.load_accepted_transactions,
     "upsert_transactions_by_file": batch.upsert_transactions_by_file,
+    "monthly_spend_by_category": batch.monthly_spend_by_category,
     "landed_file_manifest": tables_jobs.landed_file_manifest,
     "validate_file_headers": tables_jobs.validate_file_headers,
     "file_name_check": tables_jobs.file_name_check,
@@ -75,6 +76,10 @@ WRITING_JOBS = {
     "stream_ingest_landing_zone": streaming.stream_ingest_landing_zone,
     "resume_ingest_after_stop": streaming.resume_ingest_after_stop,
     "close_out_ledger": batch.close_out_ledger,
+    "validate_submissions": batch.validate_submissions,
+    "load_accepted_transactions": batch.load_accepted_transactions,
+    "generate_file_reports": batch.generate_file_reports,
+    "quality_summary": batch.quality_summary,
 }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve import functions, schemas
 from cardsieve.operators import ledger
 from cardsieve.plans.batch import VersionedTransactions, archive_plan, merge_status_changes
+from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.streaming.ledger import ledger_stream
 from rows import STANDARD_HEADER, T0, line
 from tablesets import write_table
@@ -25,12 +26,13 @@ def test_ledger_stream_restarted_without_input_keeps_its_updates(spark, scratch)
 
 
 def test_old_updates_of_a_name_leave_later_jobs_alone(spark, scratch):
-    path = f"{scratch}/job_info"
-    spark.createDataFrame([("RECEIVED", DAY, 1, "a_1.csv")], schemas.JOB_INFO).write.parquet(path)
+    stored = SnapshotTable(spark, f"{scratch}/job_info")
+    stored.replace(spark.createDataFrame([("RECEIVED", DAY, 1, "a_1.csv")], schemas.JOB_INFO))
     failed = spark.createDataFrame([(1, None, "a_1.csv", "FAILED DUE TO ERROR", T0)], CHANGES)
-    merge_status_changes(spark, path, f"{scratch}/history", failed, 1)
-    spark.createDataFrame([("RECEIVED", DAY, 2, "a_1.csv")], schemas.JOB_INFO).write.mode("append").parquet(path)
-    merged = merge_status_changes(spark, path, f"{scratch}/history", failed.limit(0), 2)
+    merge_status_changes(spark, stored, f"{scratch}/history", failed, 1)
+    later = spark.createDataFrame([("RECEIVED", DAY, 2, "a_1.csv")], schemas.JOB_INFO)
+    stored.replace(stored.read().unionByName(later))
+    merged = merge_status_changes(spark, stored, f"{scratch}/history", failed.limit(0), 2)
     assert {r.job_id: r.status for r in merged.collect()} == {1: "FAILED DUE TO ERROR", 2: "RECEIVED"}
 
 
@@ -75,3 +77,12 @@ def test_values_do_not_depend_on_the_session(spark, zone, ansi):
     finally:
         for key, value in kept.items():
             spark.conf.set(key, value)
+
+
+def test_snapshot_that_was_not_completed_stays_hidden(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/table")
+    assert not table.exists()
+    table.replace(spark.range(3))
+    spark.range(9).write.parquet(f"{scratch}/table/snapshots/2")  # a writer that stopped before its marker
+    assert table.read().count() == 3
+    assert table.replace(table.read().where("id > 0")).count() == 2
