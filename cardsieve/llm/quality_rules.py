@@ -4,7 +4,8 @@ Every rule is counted per document with built-in functions. A host's share of fa
 documents is then shrunk towards the corpus: hosts are taken as draws from a beta
 distribution whose two parameters are fitted to the hosts at hand, so that a host with
 three documents isn't judged by three documents alone. Documents of a host whose
-shrunken failure rate is too high are rejected with it.
+shrunken failure rate is too high are rejected with it, as is each document that breaks
+a rule itself.
 """
 
 from __future__ import annotations
@@ -84,6 +85,12 @@ def count_rules(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
 
+def _failed() -> Column:
+    """Whether a document breaks any rule, from the output of :func:`count_rules`."""
+    return (F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words"))
+            | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_words")))
+
+
 def host_verdicts(counted: DataFrame, host: str = "source",
                   max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """(host, n_docs, n_failed, failure_rate, host_rejected) from the output of :func:`count_rules`.
@@ -92,10 +99,8 @@ def host_verdicts(counted: DataFrame, host: str = "source",
     moments. Where the hosts don't differ by more than chance, or only one exists, the
     prior gets the weight of an average host. Documents without a host are in none.
     """
-    failed = (F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words"))
-              | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_words")))
     hosts = counted.filter(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(
-        F.count("*").alias("n_docs"), F.sum(failed.cast("long")).alias("n_failed"))
+        F.count("*").alias("n_docs"), F.sum(_failed().cast("long")).alias("n_failed"))
     hosts = hosts.withColumn("rate", F.col("n_failed") / F.col("n_docs"))
     prior = hosts.agg(
         F.avg("rate").alias("mean"), F.var_pop("rate").alias("spread"),
@@ -120,7 +125,7 @@ def judge(counted: DataFrame, host: str = "source", max_failure_rate: float = MA
     rejected = host_verdicts(counted, host, max_failure_rate).filter("host_rejected").select(
         F.col("host").alias("_host"), F.lit(True).alias("_rejected"))
     judged = counted.join(small_side(rejected), counted[host] == rejected["_host"], "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("_rejected").isNull()).drop("_host", "_rejected")
+    return judged.withColumn("kept", ~_failed() & F.col("_rejected").isNull()).drop("_host", "_rejected")
 
 
 def judge_documents(docs: DataFrame, host: str = "source",

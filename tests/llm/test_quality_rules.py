@@ -51,6 +51,15 @@ def test_failing_host_takes_its_documents_along(spark):
     assert kept == {i for i in range(200) if i % 10} | {2001}
 
 
+def test_symbols_and_repeated_lines_reject_a_document_of_a_good_host(spark):
+    rows = [(i, good(i), "en", "fine", 1) for i in range(50)]
+    rows += [(100, good(100) + " " + "#" * 62, "en", "fine", 1), (101, good(101) + "\nend" * 9, "en", "fine", 1),
+             (102, good(102) + " " + "#" * 61, "en", "fine", 1), (103, good(103) + "\nend" * 7, "en", "fine", 1)]
+    judged = {r.doc_id: r for r in rules.judge_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not any(r.base_failed for r in judged.values())
+    assert {i for i, r in judged.items() if not r.kept} == {100, 101}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)] * 2])
 def test_empty_and_null_rows(spark, rows):
     judged = rules.judge_documents(spark.createDataFrame(rows, DOCS)).collect()
