@@ -34,12 +34,17 @@ _FOUND = re.compile(r"""
         | (?:password|passwd|token|secret|api_?key) \s{0,3} [=:] \s{0,3} ["']? [A-Za-z0-9_-]{8,512} ) )
   | (?P<account> (?<![A-Za-z0-9]) [A-Z]{2}\d{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})? (?![A-Za-z0-9]) )
   | (?<![\w.+-]) (?:
-        (?P<date> \d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4} )
-      | (?P<address> \d{1,3} (?:\.\d{1,3}){3} )
-      | (?P<card> \d (?:[ -]?\d){12,18} )
-    ) (?! [.-]?\d | [A-Za-z_] )
+        (?: (?P<date> \d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4} )
+          | (?P<address> \d{1,3} (?:\.\d{1,3}){3} ) ) (?! [.-]?\d | [A-Za-z_] )
+      | (?P<card> \d{13,19} | \d{4} (?:[ -]?\d{4}){3} | \d{4} [ -]? \d{6} [ -]? \d{4,5} ) (?! \.?\d | [A-Za-z_] )
+      | (?P<digits> \d (?:[ -]?\d){12,18} ) (?! [.-]?\d | [A-Za-z_] )
+    )
   | (?P<phone> (?<![\w+]) (?: \+\d{1,3} [ .-]? \(?\d{1,4}\)? (?:[ .-]?\d{2,4}){2,4} | \(\d{3}\)[ ]?\d{3}-\d{4} ) (?!\d) )
 """, re.VERBOSE)
+#: A card number in groups of any size, perhaps with other numbers behind it.
+_DIGITS = re.compile(r"\d(?:[ -]?\d){12,18}(?![.-]?\d|[A-Za-z_])")
+#: No card number is written in more groups.
+CARD_GROUPS = 5
 _MAY_HOLD = re.compile(r"[\d@]|(?:password|passwd|token|secret|key)\s{0,3}[=:]")
 
 
@@ -139,14 +144,14 @@ class Pseudonymizer:
             return ".".join(map(str, self.permute(int.from_bytes(parts), 1 << 32, kind).to_bytes(4)))
         if kind == "account":
             plain = text.replace(" ", "")
-            if _account_number(plain) % 97 != 1:
+            if len(plain) < 12 or _account_number(plain) % 97 != 1:
                 return None
             rest = self.characters(plain[4:], kind + plain[:2])
             plain = f"{plain[:2]}{98 - _account_number(plain[:2] + '00' + rest) % 97:02}{rest}"
         else:
             plain = re.sub(r"\D", "", text)
             if kind == "card":
-                if luhn_digit(plain[:-1]) != plain[-1] or len(set(plain)) == 1:
+                if len(plain) < 13 or luhn_digit(plain[:-1]) != plain[-1] or len(set(plain)) == 1:
                     return None
                 plain = self.characters(plain[:-1], kind)
                 plain += luhn_digit(plain)
@@ -158,18 +163,61 @@ class Pseudonymizer:
         characters = iter(plain)
         return re.sub(r"[A-Z0-9]", lambda _: next(characters), text)
 
+    def _phone_ends(self, text: str, start: int, ends: list[int]) -> list[int]:
+        """``ends`` of a phone number, the likeliest first: other numbers may stand behind it."""
+
+        def rank(end: int) -> tuple[bool, bool, bool, int]:
+            other = _FOUND.match(text, end + 1)
+            before_other = (other is not None and other.lastgroup in ("date", "address", "card")
+                            and self.known(other.lastgroup, other[0]) is not None)
+            # Behind +1 stand ten digits; other countries' numbers differ in length.
+            complete = text.startswith("+1", start) and sum(map(str.isdigit, text[start:end])) == 11
+            inside = re.match(r"[.-]\d", text[end:end + 2]) is not None
+            return not before_other, not complete, inside, -end
+
+        return sorted(ends, key=rank)
+
+    def _value(self, text: str, found: re.Match, whole_run: bool) -> tuple[str, int, str] | None:
+        """Kind, end and pseudonym of the value that ``found`` starts with; null if there is none.
+
+        A match can reach into a number behind the value, so shorter ones that end at a
+        separator count as well. Without ``whole_run``, card numbers need their usual groups.
+        """
+        kind, start, ends = found.lastgroup, found.start(), [found.end()]
+        if kind in ("account", "phone"):
+            ends += [start + m.start() for m in re.finditer("[ .-]", found[0])][::-1]
+            if kind == "phone":
+                ends = self._phone_ends(text, start, ends)
+        elif kind in ("card", "digits"):
+            ends = ends if kind == "card" else []
+            if whole_run and (run := _DIGITS.match(text, start)):
+                groups = [start + m.start() for m in re.finditer("[ -]", run[0])]
+                ends += [run.end(), *groups[:CARD_GROUPS][::-1]]
+            kind = "card"
+        for end in ends:
+            other = self.known(kind, text[start:end])
+            if other is not None:
+                return kind, end, other
+        return None
+
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
         """``text`` with its personal data replaced, and how many values of each kind it had."""
         counts: dict[str, int] = {}
-
-        def new(found: re.Match) -> str:
-            other = self.known(found.lastgroup, found[0])
-            if other is None:
-                return found[0]
-            counts[found.lastgroup] = counts.get(found.lastgroup, 0) + 1
-            return other
-
-        return (_FOUND.sub(new, text) if _MAY_HOLD.search(text) else text), counts
+        if not _MAY_HOLD.search(text):
+            return text, counts
+        out, copied, at, refused = [], 0, 0, 0
+        while found := _FOUND.search(text, at):
+            value = self._value(text, found, found.start() >= refused)
+            if value:
+                kind, at, other = value
+                out += text[copied:found.start()], other
+                copied = at
+                counts[kind] = counts.get(kind, 0) + 1
+            else:  # a value may still start behind the first group
+                refused = max(refused, found.end())
+                space = text.find(" ", found.start(), found.end())
+                at = found.end() if space < 0 else space
+        return "".join(out) + text[copied:], counts
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
