@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _HEXADECIMAL = "0123456789abcdef"
+#: Longer values are permuted in pieces of so many characters.
+PIECE = 512
 
 _FOUND = re.compile(r"""
     (?P<email> (?<![\w.%+-]) [\w.%+-]{1,64} @ (?:[A-Za-z0-9-]{1,63}\.){1,8} [A-Za-z]{2,24} (?![\w@]) )
-  | (?P<credential> (?<![A-Za-z0-9]) (?: (?:AKIA|ASIA)[A-Z0-9]{16} (?![A-Za-z0-9])
-        | (?:password|passwd|token|secret|api_?key) \s{0,3} [=:] \s{0,3} ["']? [A-Za-z0-9_-]{8,512} ) )
+  | (?P<credential> (?<![A-Za-z0-9]) (?:AKIA|ASIA)[A-Z0-9]{16} (?![A-Za-z0-9])
+        | (?i:password|passwd|token|secret|api[_-]?key) ["']? \s{0,3} [=:] \s{0,3} (?:
+            "(?:[^"\\\n]|\\.){8,}+(?=") | '(?:[^'\\\n]|\\.){8,}+(?=') | ["']?(?:[^\s"']|["'](?=\w)){8,}+ ) )
   | (?P<account> (?<![A-Za-z0-9]) [A-Z]{2}\d{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})? (?![A-Za-z0-9]) )
   | (?<![\w.+-]) (?:
         (?: (?P<date> \d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4} )
@@ -45,7 +48,7 @@ _FOUND = re.compile(r"""
 _DIGITS = re.compile(r"\d(?:[ -]?\d){12,18}(?![.-]?\d|[A-Za-z_])")
 #: No card number is written in more groups.
 CARD_GROUPS = 5
-_MAY_HOLD = re.compile(r"[\d@]|(?:password|passwd|token|secret|key)\s{0,3}[=:]")
+_MAY_HOLD = re.compile(r"[\d@]|(?i:password|passwd|token|secret|key)[\"']?\s{0,3}[=:]")
 
 
 @lru_cache(maxsize=10_000)
@@ -107,7 +110,17 @@ class Pseudonymizer:
                 return value
 
     def characters(self, text: str, kind: str, alphabet: str = "") -> str:
-        """``text`` with each letter and digit replaced by one of ``alphabet``, or of its own where that is empty."""
+        """``text`` with each letter and digit replaced by one of ``alphabet``, or of its own where that is empty.
+
+        In a long text, the permutation of each piece depends on all that stands before it.
+        """
+        if len(text) > PIECE:
+            before, out = blake2b(key=self.key), []
+            for at in range(0, len(text), PIECE):
+                piece = text[at:at + PIECE]
+                out.append(self.characters(piece, f"{kind}/{before.hexdigest()}", alphabet))
+                before.update(piece.encode())
+            return "".join(out)
         own = [alphabet or alphabet_of(c) for c in text]
         value, size = 0, 1
         for c, a in zip(text, own):
@@ -128,8 +141,11 @@ class Pseudonymizer:
             return self.characters(name, kind) + at + host
         if kind == "credential":
             cut = 4 if text.startswith(("AKIA", "ASIA")) else re.match(r".*?[=:]\s*[\"']?", text, re.DOTALL).end()
-            hexadecimal = re.fullmatch(r"[0-9a-f]+", text[cut:])
-            return text[:cut] + self.characters(text[cut:], kind, _HEXADECIMAL if hexadecimal else "")
+            value = text[cut:]
+            if not any(map(alphabet_of, value)):
+                return None
+            alphabet = next((a for a in (_HEXADECIMAL, _HEXADECIMAL.upper()) if not value.strip(a)), "")
+            return text[:cut] + self.characters(value, kind, alphabet)
         if kind == "date":
             found = _day(text)
             if not found:
@@ -195,7 +211,8 @@ class Pseudonymizer:
                 ends += [run.end(), *groups[:CARD_GROUPS][::-1]]
             kind = "card"
         for end in ends:
-            other = self.known(kind, text[start:end])
+            pseudonym = self.known if end - start <= PIECE else self._pseudonym  # long values aren't remembered
+            other = pseudonym(kind, text[start:end])
             if other is not None:
                 return kind, end, other
         return None
