@@ -57,12 +57,14 @@ def _uniform(*keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11).cast("double") / F.lit(float(1 << 53))
 
 
-def replicate(docs: DataFrame, rates: DataFrame, by: str = "source", key: str = "doc_id", seed: int = SEED) -> DataFrame:
+def replicate(docs: DataFrame, rates: DataFrame, by: str = "source", key: str = "doc_id", seed: int = SEED,
+              order_column: str | None = None) -> DataFrame:
     """``docs`` in random order, each row as often as drawn for it with its source's rate.
 
     ``rates`` holds (source, rate); a source that it lacks isn't drawn. A null source
     counts as a source. Rows that repeat a key are drawn alike, and so are all rows
-    without one. The columns come back unchanged.
+    without one. The columns come back unchanged. ``order_column`` names one to add: a
+    number by which the rows can be put in the same random order again.
     """
     steps = F.greatest(F.ceil(F.col("rate") / LARGEST_STEP), F.lit(1)).cast("int")
     drawn = rates.filter("rate > 0").select(
@@ -74,12 +76,13 @@ def replicate(docs: DataFrame, rates: DataFrame, by: str = "source", key: str =
     rows = rows.select("_row", "_key", copies.alias("_copies")).filter("_copies > 0")
     rows = rows.select("_row", "_key", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     order = F.xxhash64(F.lit(seed + 1), F.col("_key"), F.col("_copy"))
-    return rows.select("_row", order.alias("_order")).orderBy("_order").select("_row.*")
+    added = [F.col("_order").alias(order_column)] if order_column else []
+    return rows.select("_row", order.alias("_order")).orderBy("_order").select("_row.*", *added)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, by: str = "source", key: str = "doc_id",
-                size_factor: float = 1.0, seed: int = SEED) -> DataFrame:
+                size_factor: float = 1.0, seed: int = SEED, order_column: str | None = None) -> DataFrame:
     """Mix ``docs`` to ``weights`` (source, weight), or to :func:`natural_weights` where none are given."""
     if weights is None:
         weights = natural_weights(docs, by)
-    return replicate(docs, repetition_rates(docs, weights, by, size_factor), by, key, seed)
+    return replicate(docs, repetition_rates(docs, weights, by, size_factor), by, key, seed, order_column)

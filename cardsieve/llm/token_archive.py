@@ -6,9 +6,10 @@ An archive folder holds::
     frequencies      one table of id frequencies, shared by all blocks (Parquet)
     checkpoints      where each block starts: file, byte, document and token (Parquet)
 
-Ids are stored in ascending doc_id order. A block is, little-endian: the magic ``TKB1``;
-u32 documents, of which u32 have no doc_id; u64 ids; u32 lanes; u64 words; u32 crc32 of
-the ids as u32; then i64 doc_ids, u64 lengths, u64 lane states and u32 words. Blocks
+Documents are stored in ascending order of doc_id, or of another column. A block is,
+little-endian: the magic ``TKB2``; u32 documents, of which u32 have no doc_id; u64 ids;
+u32 lanes; u64 words; u32 crc32 of the ids as u32; then i64 doc_ids, u64 lengths, u64 lane
+states, u32 words and the u32 places of the documents without doc_id in the block. Blocks
 don't depend on each other, so that any number of tasks can decode an archive, each
 from a checkpoint on. The checkpoints are written last: an archive without them is
 unfinished, and files that they don't name come from lost tasks.
@@ -37,7 +38,7 @@ from cardsieve.session import materialize
 END_ID = 2
 BLOCK_IDS = 1 << 21
 HEADER = struct.Struct("<4sIIQIQI")
-MAGIC = b"TKB1"
+MAGIC = b"TKB2"
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 700_000
 
@@ -96,8 +97,12 @@ def _encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids): packed and compressed ids of each whole text, with ``end_id`` at the end."""
+def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID, order: str = "doc_id") -> DataFrame:
+    """(doc_id, place, ids): packed and compressed ids of each whole text, with ``end_id`` at the end.
+
+    ``place`` is the value of the column ``order``, and left out where that is doc_id.
+    """
+    place = [] if order == "doc_id" else ["place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
@@ -105,10 +110,11 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID) ->
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         for batch in batches:
             ids = pa.array([pack.compress(encoder.encode(t.as_py()) + end) for t in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], ids], ["doc_id", *place, "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        run, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                       *(F.col(order).cast("long").alias(p) for p in place)).mapInArrow(
+        run, "doc_id long, " + "place long, " * len(place) + "ids binary")
 
 
 def _unpacked(batch: pa.RecordBatch, dtype) -> list[np.ndarray]:
@@ -137,10 +143,10 @@ def _block(doc_ids: list[int | None], ids: list[np.ndarray], table: rans.Frequen
     """A block's bytes, its number of ids and their checksum."""
     symbols = np.concatenate(ids).astype("<u4")
     state, words = rans.encode(symbols, table)
-    check, without = zlib.crc32(symbols), sum(d is None for d in doc_ids)
-    head = HEADER.pack(MAGIC, len(ids), without, len(symbols), len(state), len(words), check)
+    check, without = zlib.crc32(symbols), [i for i, d in enumerate(doc_ids) if d is None]
+    head = HEADER.pack(MAGIC, len(ids), len(without), len(symbols), len(state), len(words), check)
     body = (np.array([d or 0 for d in doc_ids], "<i8"), np.array(list(map(len, ids)), "<u8"), state.astype("<u8"),
-            words.astype("<u4"))
+            words.astype("<u4"), np.array(without, "<u4"))
     return head + b"".join(x.tobytes() for x in body), len(symbols), check
 
 
@@ -150,28 +156,32 @@ def _decoded(data: bytes, table: rans.FrequencyTable) -> tuple[list[int | None],
     if magic != MAGIC:
         raise ValueError("no block starts here")
     parts, at = [], HEADER.size
-    for dtype, number in (("<i8", n_docs), ("<u8", n_docs), ("<u8", lanes), ("<u4", n_words)):
+    for dtype, number in (("<i8", n_docs), ("<u8", n_docs), ("<u8", lanes), ("<u4", n_words), ("<u4", without)):
         parts.append(np.frombuffer(data, dtype, number, at))
         at += parts[-1].nbytes
     ids = rans.decode(n_ids, parts[2], parts[3], table).astype("<u4")
     if zlib.crc32(ids) != check:
         raise ValueError("the block's checksum doesn't match")
-    return [None] * without + parts[0][without:].tolist(), parts[1].astype(np.int64), ids
+    doc_ids = parts[0].tolist()
+    for i in parts[4].tolist():
+        doc_ids[i] = None
+    return doc_ids, parts[1].astype(np.int64), ids
 
 
 def write_archive(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID,
-                  block_ids: int = BLOCK_IDS) -> None:
+                  block_ids: int = BLOCK_IDS, order: str = "doc_id") -> None:
     """Encode ``docs`` (doc_id, text) into a new archive below ``folder``.
 
-    A null text counts as empty and gives ``end_id`` alone. Documents without doc_id
-    come first; rows that repeat a doc_id are stored as often as they occur. Other
+    A null text counts as empty and gives ``end_id`` alone. Documents are stored in
+    ascending order of the column ``order``, which holds whole numbers; those without one
+    come first. Rows that repeat a doc_id are stored as often as they occur. Other
     columns are ignored. ``tokenizer`` is a tokenizer file that the driver can read.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as source:
         definition = source.read()
     encoder = TextEncoder(definition)
     dtype, size = encoder.dtype, max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-    encoded = materialize(encode_documents(docs, definition, end_id), "token-ids")
+    encoded = materialize(encode_documents(docs, definition, end_id, order), "token-ids")
     counts = id_frequencies(encoded, dtype, size)
     table = rans.FrequencyTable(counts)
 
@@ -205,7 +215,8 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str | None = None, en
         types = [pa.string(), pa.int32(), pa.int32()] + [pa.int64()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    by = encoded.columns[-2]  # place, or doc_id without one
+    ordered = encoded.repartitionByRange(by).sortWithinPartitions(*dict.fromkeys([by, "doc_id", "ids"]))
     blocks = materialize(ordered.mapInArrow(
         run, "path string, part int, block int, at_byte long, n_bytes long, n_docs long, n_ids long, ids_crc32 long"),
         "token-blocks")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from cardsieve.llm import decontamination, mixing, queries, quality_rules, simhash, token_archive
 from cardsieve.session import materialize, new_run_folder
 
+#: The column that carries the random order of the mixed documents to the archive.
+MIXED_ORDER = "mixed_order"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and don't come from a rejected host."""
@@ -33,13 +36,16 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or dropped so that their sources have even shares, in random order."""
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(docs, order_column=MIXED_ORDER)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The corpus as a token archive: place and ids of every document, read back from its files."""
+    """The corpus as a token archive: place and ids of every document, read back from its files.
+
+    Mixed documents keep their random order; others are stored by doc_id.
+    """
     archive = new_run_folder(spark, "token-archive")
-    token_archive.write_archive(docs, archive)
+    token_archive.write_archive(docs, archive, order=MIXED_ORDER if MIXED_ORDER in docs.columns else "doc_id")
     return token_archive.read_archive(spark, archive)
 
 

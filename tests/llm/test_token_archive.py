@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardsieve.llm import files, rans, token_archive
 
 DOCS = "doc_id long, text string, ids string"
@@ -49,6 +50,16 @@ def test_round_trip(spark, tmp_path):
         start += row.n_tokens
 
 
+def test_mixed_documents_keep_their_random_order(spark):
+    rows = [(i, f"text {i}", "few" if i < 20 else "many") for i in range(400)] + [(None, "no id", "few")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").cache()
+    stored = sorted(corpus_pipeline.encode(spark, mixed.repartition(5), "").collect(), key=lambda r: r.start)
+    ids = [r.doc_id for r in stored]
+    assert ids == [r.doc_id for r in mixed.collect()] and None in ids[1:]
+    assert len(set(ids)) < len(ids) and ids != sorted(ids, key=lambda i: (i is not None, i or 0))
+
+
 def test_damaged_block_is_noticed(spark, tmp_path):
     folder = str(tmp_path / "archive")
     token_archive.write_archive(spark.createDataFrame([(1, "some words to store", None)], DOCS), folder)
