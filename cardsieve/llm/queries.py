@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm import (decontamination, language, mixing, passages, pseudonyms, quality_rules, ranking, simhash,
+from cardsieve.llm import (decontamination, language, lines, mixing, passages, pseudonyms, quality_rules, ranking, simhash,
                            token_archive, warc)
 from cardsieve.session import new_run_folder
 
@@ -59,6 +59,12 @@ def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document many others have too, and a digest of what is left of it."""
+    left = lines.remove_common_lines(documents(spark, folder))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for the personal data in its text."""
     docs = documents(spark, folder).select("doc_id", "text")
