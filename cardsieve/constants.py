@@ -14,9 +14,13 @@ REASON_AMOUNT = "Rejected due to Invalid Amount"
 REASON_CLIENT = "Rejected due to Invalid client_id"
 REASON_DATE = "Rejected due to Invalid Date"
 REASON_CARD = "Rejected due to Invalid card_id"
-REJECT_REASONS = (REASON_AMOUNT, REASON_CLIENT, REASON_DATE, REASON_CARD)
 ACCEPTED = "-"
 
+# Reasons of stricter validation, for fields that are otherwise only counted.
+REASON_STATE = "Rejected due to Invalid merchant_state"
+REASON_ZIP = "Rejected due to Invalid zip"
+REASON_CHIP = "Rejected due to Invalid use_chip"
+
 # The only `errors` value that excuses a negative amount.
 EXEMPTING_ERROR = "Insufficient Balance"
 

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.constants import (
-    ACCEPTED, LABEL_CHIP, LABEL_RECORDS, LABEL_STATE, LABEL_ZIP, ONLINE_CITY, REASON_AMOUNT,
-    REASON_CARD, REASON_CLIENT, REASON_DATE, REJECT_REASONS,
+from cardsieve.constants import ACCEPTED, LABEL_CHIP, LABEL_RECORDS, LABEL_STATE, LABEL_ZIP, ONLINE_CITY
+from cardsieve.functions import (
+    REJECTION_RULES, date_value, id_value, reason_counters, state_missing, zip_is_valid,
 )
-from cardsieve.functions import date_value, id_value, zip_is_valid
 from cardsieve.sources import landed_versions
 from cardsieve.sources.submissions import HEADER_LINE, VERSION
 
-COUNTER_COLUMNS = [
-    "n_lines", "accepted", "rejected", "rejected_amount", "rejected_client_id", "rejected_date",
-    "rejected_card_id", "chip_valid", "chip_invalid", "zip_valid", "zip_invalid", "state_valid",
-    "state_invalid", "state_unknown", "n_unconvertible",
-]
+_PROFILE_COLUMNS = ["chip_valid", "chip_invalid", "zip_valid", "zip_invalid", "state_valid", "state_invalid"]
+
+
+def report_counters(rules=REJECTION_RULES) -> list[str]:
+    """The counters that a version's report holds, one for each reason of the rules included."""
+    return ["n_lines", "accepted", "rejected", *reason_counters(rules).values(), *_PROFILE_COLUMNS]
+
+
+def counter_columns(rules=REJECTION_RULES) -> list[str]:
+    return [*report_counters(rules), "state_unknown", "n_unconvertible"]
 
 
 def _accepted() -> Column:
@@ -29,8 +33,7 @@ def state_valid() -> Column:
 
 
 def state_invalid() -> Column:
-    return (F.col("merchant_state").isNull() & F.col("merchant_city").isNotNull()
-            & (F.col("merchant_city") != ONLINE_CITY))
+    return state_missing(F.col("merchant_state"), F.col("merchant_city"))
 
 
 def state_unknown() -> Column:
@@ -43,9 +46,10 @@ def unconvertible() -> Column:
     return bad_id | date_value(F.col("date")).isNull()
 
 
-def counter_aggregates(data_line: Column | None = None) -> list[Column]:
+def counter_aggregates(data_line: Column | None = None, rules=REJECTION_RULES) -> list[Column]:
     """All per-version counters as one list of aggregates (one scan, partial + final).
 
+    Each reason of ``rules`` has a counter of its own.
     ``data_line`` restricts every counter to data lines when the input still
     holds marked repeated-header rows.
     """
@@ -62,10 +66,7 @@ def counter_aggregates(data_line: Column | None = None) -> list[Column]:
         n_lines.alias("n_lines"),
         F.count_if(acc).alias("accepted"),
         F.count_if(not_acc).alias("rejected"),
-        F.count_if(reason == REASON_AMOUNT).alias("rejected_amount"),
-        F.count_if(reason == REASON_CLIENT).alias("rejected_client_id"),
-        F.count_if(reason == REASON_DATE).alias("rejected_date"),
-        F.count_if(reason == REASON_CARD).alias("rejected_card_id"),
+        *[F.count_if(reason == label).alias(counter) for label, counter in reason_counters(rules).items()],
         F.count_if(acc & F.col("use_chip").isNotNull()).alias("chip_valid"),
         F.count_if(acc & F.col("use_chip").isNull()).alias("chip_invalid"),
         F.count_if(acc & zip_is_valid(F.col("zip"))).alias("zip_valid"),
@@ -77,14 +78,14 @@ def counter_aggregates(data_line: Column | None = None) -> list[Column]:
     ]
 
 
-def version_counters(tagged: DataFrame) -> DataFrame:
+def version_counters(tagged: DataFrame, rules=REJECTION_RULES) -> DataFrame:
     """One row per version with rows: every count the summary, report and load need.
 
     When ``tagged`` keeps marked repeated-header rows, versions holding only
     such rows get a row with ``n_lines`` 0.
     """
     data_line = ~F.col(HEADER_LINE) if HEADER_LINE in tagged.columns else None
-    return tagged.groupBy(*VERSION).agg(*counter_aggregates(data_line))
+    return tagged.groupBy(*VERSION).agg(*counter_aggregates(data_line, rules))
 
 
 def summary_versions(landed_files: DataFrame) -> DataFrame:
@@ -93,10 +94,9 @@ def summary_versions(landed_files: DataFrame) -> DataFrame:
             .select(*VERSION).distinct())
 
 
-def _rows(counters: DataFrame) -> DataFrame:
+def _rows(counters: DataFrame, rules) -> DataFrame:
     """Unpivot counters into (label, valid_count, invalid_count) rows per version."""
     null_long = F.lit(None).cast("long")
-    reason_cols = ["rejected_amount", "rejected_client_id", "rejected_date", "rejected_card_id"]
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0).cast("long"))
@@ -105,24 +105,24 @@ def _rows(counters: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(LABEL_RECORDS).alias("label"),
                         F.when(has_lines, F.col("accepted")).alias("valid_count"),
                         F.when(has_lines, F.col("rejected")).alias("invalid_count"))]
-    for label, c in zip(REJECT_REASONS, reason_cols):
-        entries.append(F.struct(F.lit(label).alias("label"), zero(c).alias("valid_count"),
-                                null_long.alias("invalid_count")))
+    for label, c in reason_counters(rules).items():  # a reason that never occurs gets no row
+        entries.append(F.when(F.col(c) > 0, F.struct(F.lit(label).alias("label"), F.col(c).alias("valid_count"),
+                                                     null_long.alias("invalid_count"))))
     for label, v, i in ((LABEL_CHIP, "chip_valid", "chip_invalid"),
                         (LABEL_ZIP, "zip_valid", "zip_invalid"),
                         (LABEL_STATE, "state_valid", "state_invalid")):
         entries.append(F.struct(F.lit(label).alias("label"), zero(v).alias("valid_count"),
                                 zero(i).alias("invalid_count")))
-    unpivoted = counters.select(*VERSION, F.inline(F.array(*entries)))
-    # reasons that never occur in a version get no row
-    return unpivoted.where(~F.col("label").isin(*REJECT_REASONS) | (F.col("valid_count") > 0))
+    occurring = F.filter(F.array(*entries), lambda entry: entry.isNotNull())
+    return counters.select(*VERSION, F.inline(occurring))
 
 
-def summary_from_counters(counters: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def summary_from_counters(counters: DataFrame, versions: DataFrame | None = None,
+                          rules=REJECTION_RULES) -> DataFrame:
     """Quality summary rows; ``versions`` adds line-less versions (Records null, profiles 0)."""
     if versions is not None:
         counters = versions.join(counters, VERSION, "full_outer")
-    return _rows(counters)
+    return _rows(counters, rules)
 
 
 def quality_summary(tagged: DataFrame, landed_files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.constants import ACCEPTED
 from cardsieve.functions import (
-    amount_bad, card_bad, clean_amount, clean_zip, client_bad, date_bad, header_column_count,
+    REJECTION_RULES, amount_bad, card_bad, clean_amount, clean_zip, client_bad, date_bad, header_column_count,
     header_is_standard, reject_reason,
 )
 from cardsieve.session import small_side
@@ -32,7 +32,7 @@ def rule_violation_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def tag_reject_reason(lines: DataFrame) -> DataFrame:
+def tag_reject_reason(lines: DataFrame, rules=REJECTION_RULES) -> DataFrame:
     """Clean amount (to double) and zip, and tag each line with its first failing rule or ``-``.
 
     The original amount text is not kept; the rules see the cleaned amount.
@@ -44,7 +44,7 @@ def tag_reject_reason(lines: DataFrame) -> DataFrame:
         "use_chip", "merchant_id", "merchant_city", "merchant_state",
         clean_zip(F.col("zip")).alias("zip"), "mcc", "errors", *passed_through,
     )
-    return cleaned.withColumn("reject_reason", reject_reason())
+    return cleaned.withColumn("reject_reason", reject_reason(rules))
 
 
 def accepted_rows(tagged: DataFrame) -> DataFrame:
@@ -69,11 +69,11 @@ def standard_versions(landed_files: DataFrame) -> DataFrame:
     return header_checks(landed_files).where("header_ok").select(*VERSION).distinct()
 
 
-def validate_submissions(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+def validate_submissions(lines: DataFrame, landed_files: DataFrame, rules=REJECTION_RULES) -> DataFrame:
     """Tagged lines of every version with a standard header; other versions fail alone.
 
     The version list is one row per landed file, so it is broadcast when its
     row count is under the bound and shuffle-joined otherwise.
     """
     ok = small_side(standard_versions(landed_files))
-    return tag_reject_reason(lines.join(ok, VERSION, "left_semi"))
+    return tag_reject_reason(lines.join(ok, VERSION, "left_semi"), rules)
