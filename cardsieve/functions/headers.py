@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 from cardsieve.constants import RAW_FIELDS
 
 
+def bare_header_names(header: Column) -> Column:
+    """The header with names that stand in quotes as a whole written without them.
+
+    A quoted name that holds a comma keeps its quotes, so it can't pass for two names.
+    """
+    return F.regexp_replace(header, r'(^|,)"([^",]*)"(?=,|$)', "$1$2")
+
+
 def header_column_count(header: Column) -> Column:
     """Number of comma-separated names; 0 when there is no header."""
     return F.when(header.isNull(), F.lit(0)).otherwise(F.size(F.split(header, ",", -1))).cast("int")

@@ -1,231 +1,32 @@
-"""Batch jobs that write: ingestion of every landed version, ledger upkeep, exports.
-
-Storage layout under a job root (any Hadoop file-system URI)::
-
-    ledger/batch_id=N/           job_info rows registered by batch N (Parquet)
-    lines/batch_id=N/verdict=accepted|rejected/folder=H/   headered CSV, one folder per version
-    summaries/batch_id=N/folder=H/                         headered CSV, one folder per version
-    transactions/batch_id=N/     typed accepted rows of loadable versions (Parquet)
-    reports/batch_id=N/          one report record per reported version (Parquet)
-    outcomes/batch_id=N/         final status and counts per version (Parquet)
-    ledger_events/batch_id=N/    every status that a job of batch N took (Parquet)
-    commits/N                    marker: batch N is complete
-
-Version folders are named by a hash, since file names may be longer than a folder name can
-be; file name and landing time are columns of the files. A batch that stops early has no
-marker: readers skip it, and running it again replaces what it wrote. Running a complete
-batch again changes nothing.
-"""
+"""Batch jobs that write: ingestion of every landed version, ledger upkeep, exports."""
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.constants import ACCEPTED, RECEIVED
-from cardsieve.functions import ntz_literal
-from cardsieve.operators import ledger, loading, merchants, reports, summary, validation
+from cardsieve.functions import STRICT_RULES, file_id_from_path, ntz_literal
+from cardsieve.operators import ledger, loading, reports, validation
 from cardsieve.operators.feedback import merchant_reject_feedback as feedback_rows
 from cardsieve.operators.scorecards import monthly_spend
-from cardsieve.operators.validation import header_checks
 from cardsieve.plans import tables_jobs
-from cardsieve.schemas import JOB_INFO, LEDGER_EXPORT
-from cardsieve.session import empty_frame, materialize, new_run_folder, small_side
-from cardsieve.sources import SourceTables, landed_versions, read_submission_files
-from cardsieve.sources.snapshots import SnapshotTable, mark_complete, marked_complete
+from cardsieve.plans.ingest import (
+    CSV_OPTIONS, IngestBatch, IngestStore, ingest_versions, stored_transactions, write_csv,
+)
+from cardsieve.schemas import LEDGER_EXPORT
+from cardsieve.session import materialize, new_run_folder, small_side
+from cardsieve.sources import SourceTables, read_submission_files
+from cardsieve.sources.archive import archive_place
+from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.sources.submissions import VERSION
 
-LOG = logging.getLogger("cardsieve.batch")
-
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
-def _csv(df: DataFrame, path: str, keys: list[str], above: tuple[str, ...] = (),
-         rows_per_key_bounded: bool = False) -> None:
-    """Write one headered CSV folder per group of equal ``keys``, below folders of ``above``.
-
-    Row data is rebalanced on the folders: rows of a folder are clustered into few files,
-    and adaptive execution splits a very large folder over several tasks instead of sending
-    it to one. Frames with a small fixed number of rows per folder (summaries) are
-    hash-partitioned instead, which cannot skew and keeps every task busy.
-    """
-    folders = [*above, "folder"]
-    times = {c: F.col(c).cast("string") for c, kind in df.dtypes if kind == "timestamp_ntz"}  # whole microseconds
-    named = df.withColumns(times).withColumn("folder", F.sha1(F.concat_ws("/", *keys)))
-    if rows_per_key_bounded:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = named.repartition(parts, *folders)
-    else:
-        spread = named.hint("rebalance", *folders)
-    spread.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*folders).csv(path)
-
-
-class IngestStore:
-    """Paths of one deployment's outputs."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def ledger(self, batch_id: int | None = None) -> str:
-        return self._batch("ledger", batch_id)
-
-    def events(self, batch_id: int | None = None) -> str:
-        return self._batch("ledger_events", batch_id)
 
-    def lines(self, batch_id: int | None = None) -> str:
-        return self._batch("lines", batch_id)
-
-    def summaries(self, batch_id: int | None = None) -> str:
-        return self._batch("summaries", batch_id)
-
-    def transactions(self, batch_id: int | None = None) -> str:
-        return self._batch("transactions", batch_id)
-
-    def reports(self, batch_id: int | None = None) -> str:
-        return self._batch("reports", batch_id)
-
-    def outcomes(self, batch_id: int | None = None) -> str:
-        return self._batch("outcomes", batch_id)
-
-    def commits(self) -> str:
-        return f"{self.root}/commits"
-
-    def _batch(self, name: str, batch_id: int | None) -> str:
-        return f"{self.root}/{name}" if batch_id is None else f"{self.root}/{name}/batch_id={batch_id}"
-
-
-def register_jobs(landed_files: DataFrame, job_info: DataFrame, run_date=None,
-                  only_new: bool = False) -> DataFrame:
-    """New ledger rows for every unregistered landing, with the landing they belong to."""
-    new = ledger.register_landed_files(landed_files, job_info, run_date, only_new)
-    # the k-th new job of a file belongs to its k-th unregistered landing
-    fresh = ledger.unregistered(landed_files, job_info, only_new)
-    k = Window.partitionBy("file_id")
-    return (new.withColumn("k", F.row_number().over(k.orderBy("job_id")))
-            .join(fresh.withColumn("k", F.row_number().over(k.orderBy("landed_at"))),
-                  ["file_id", "k"]).drop("k"))
-
-
-def run_ingest_batch(spark: SparkSession, tables: SourceTables, root: str, batch_id: int = 1,
-                     run_date=None, job_info: DataFrame | None = None) -> DataFrame:
+def run_ingest_batch(spark: SparkSession, tables: SourceTables, root: str, batch_id: int = 1, **options) -> DataFrame:
     """Register, validate, split, summarise, load and report every landed version."""
-    return ingest_versions(spark, tables.landed_files, tables.submission_rows,
-                           tables.merchant_info, IngestStore(root), batch_id, run_date, job_info,
-                           log_totals=True)
-
-
-class IngestBatch:
-    """One batch over the landed versions of ``landed`` (landed_files rows), step by step.
-
-    Creating it registers the jobs and checks every version: one aggregate over all lines
-    gives the counts of each version and whether it can be loaded. Then come the writing
-    steps, each into the batch's own folder, and :meth:`record`, which completes the batch.
-    Without ``merchant_info`` no merchant is looked up, so no version can be reported.
-    ``only_new`` says that no landing of the listing has a job yet.
-    """
-
-    def __init__(self, landed: DataFrame, submission_rows: DataFrame, store: IngestStore,
-                 batch_id: int, merchant_info: DataFrame | None = None, run_date=None,
-                 job_info: DataFrame | None = None, only_new: bool = False):
-        self.spark = spark = landed.sparkSession
-        self.landed, self.store, self.batch_id = landed, store, batch_id
-        if job_info is None:
-            job_info = empty_frame(spark, JOB_INFO)
-        self.jobs = materialize(register_jobs(landed, job_info, run_date, only_new), "ingest_jobs")
-        self.jobs.select("status", "time_updated", "job_id", "file_id") \
-            .write.mode("overwrite").parquet(store.ledger(batch_id))
-
-        tagged = validation.tag_reject_reason(read_submission_files(submission_rows))
-        self.counters = materialize(summary.version_counters(tagged), "ingest_counters")
-        checks = header_checks(landed).join(self.counters, VERSION, "left")
-        if merchant_info is None:
-            checks = checks.withColumn("matched", F.lit(False))
-        else:
-            lookup = merchants.merchant_lookup(landed, merchant_info).drop("merchant_key")
-            checks = checks.join(lookup, "file_id", "left")
-        self.status = materialize(reports.version_status(checks), "ingest_status")
-        self.standard = small_side(self.status.where("header_ok").select(*VERSION))
-        self.validated = tagged.join(self.standard, VERSION, "left_semi")
-
-    def write_lines(self, log_totals: bool = False) -> None:
-        """Accepted and rejected lines of every version with a standard header.
-
-        ``log_totals`` logs the line totals, observed during the write (observed metrics
-        cannot be read inside a stream's micro-batch callback).
-        """
-        is_accepted = F.col("reject_reason") == ACCEPTED
-        lines = self.validated
-        if log_totals:
-            totals = Observation(f"validated_lines_{self.batch_id}")
-            lines = lines.observe(totals, F.count(F.lit(1)).alias("total"),
-                                  F.count_if(is_accepted).alias("accepted"),
-                                  F.count_if(~is_accepted).alias("rejected"))
-        verdict = F.when(is_accepted, F.lit("accepted")).otherwise(F.lit("rejected"))
-        _csv(lines.withColumn("verdict", verdict), self.store.lines(self.batch_id), VERSION, ("verdict",))
-        if log_totals:
-            LOG.info("batch %s validated lines: %s", self.batch_id, totals.get)
-
-    def write_summaries(self) -> None:
-        versions = summary.summary_versions(self.landed).join(self.standard, VERSION, "left_semi")
-        rows = summary.summary_from_counters(
-            self.counters.join(self.standard, VERSION, "left_semi"), versions)
-        _csv(rows, self.store.summaries(self.batch_id), VERSION, rows_per_key_bounded=True)
-
-    def load(self) -> DataFrame:
-        """The typed accepted rows of whole versions, as written."""
-        gated = self.status.where("gated").select(*VERSION)
-        path = self.store.transactions(self.batch_id)
-        loading.load_accepted_transactions(self.validated, gated).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def write_reports(self) -> DataFrame:
-        path = self.store.reports(self.batch_id)
-        reports.generate_file_reports(self.status).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def write_outcomes(self) -> DataFrame:
-        path = self.store.outcomes(self.batch_id)
-        reports.ingest_outcome(self.status).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def record(self, final) -> None:
-        """Store each job's passage to its ``final`` status and mark the batch complete."""
-        steps = F.concat(F.array(F.lit(RECEIVED)), ledger.passage(F.col("final"), F.col("loaded")))
-        ended = self.status.select(*VERSION, "loaded", final.alias("final"))
-        events = (ended.join(self.jobs.select("job_id", *VERSION), VERSION)
-                  .select("job_id", *VERSION, F.posexplode(steps).alias("place", "status"))
-                  .select("job_id", (F.col("place") + 1).alias("step"), *VERSION, "status",
-                          ntz_literal(dt.datetime.now().replace(microsecond=0)).alias("changed_at")))
-        events.write.mode("overwrite").parquet(self.store.events(self.batch_id))
-        mark_complete(self.spark, self.store.commits(), self.batch_id)
-
-
-def ingest_versions(spark: SparkSession, landed: DataFrame, submission_rows: DataFrame,
-                    merchant_info: DataFrame, store: IngestStore, batch_id: int,
-                    run_date=None, job_info: DataFrame | None = None,
-                    after_load=None, log_totals: bool = False, only_new: bool = False) -> DataFrame:
-    """Take the landed versions through every step and return their outcomes as written.
-
-    A batch that is already complete is not run again. ``after_load`` is called once the
-    transactions are written (used to stop a run at that point).
-    """
-    if batch_id in marked_complete(spark, store.commits()):
-        return spark.read.parquet(store.outcomes(batch_id))
-    batch = IngestBatch(landed, submission_rows, store, batch_id, merchant_info, run_date,
-                        job_info, only_new)
-    batch.write_lines(log_totals)
-    batch.write_summaries()
-    batch.load()
-    if after_load is not None:
-        after_load(batch_id)
-    batch.write_reports()
-    outcomes = batch.write_outcomes()
-    batch.record(reports.final_status())
-    return outcomes
+    return ingest_versions(tables.landed_files, tables.submission_rows, tables.merchant_info,
+                           IngestStore(root), batch_id, **options)
 
 
 def ingest_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
@@ -240,84 +41,65 @@ def ledger_events_history(spark: SparkSession, base: str) -> DataFrame:
     """Every status that each job took in one ingestion of all landed versions, as stored."""
     root = new_run_folder(spark, "ingest")
     run_ingest_batch(spark, SourceTables(spark, base), root)
-    return complete_batches(spark, IngestStore(root), "ledger_events").select(
+    return spark.read.parquet(IngestStore(root).path("ledger_events")).select(
         "job_id", "step", "file_id", "landed_at", "status", "changed_at")
 
 
-def _new_batch(spark: SparkSession, base: str, purpose: str, with_merchants: bool = False) -> IngestBatch:
+def _validated_batch(spark: SparkSession, base: str, purpose: str, with_merchants: bool = False, **options) -> IngestBatch:
+    """A new batch over every landed version, registered and validated."""
     t = SourceTables(spark, base)
-    return IngestBatch(t.landed_files, t.submission_rows, IngestStore(new_run_folder(spark, purpose)), 1,
-                       t.merchant_info if with_merchants else None)
+    batch = IngestBatch(t.landed_files, t.submission_rows, IngestStore(new_run_folder(spark, purpose)), 1,
+                        t.merchant_info if with_merchants else None, **options)
+    batch.register()
+    batch.validate()
+    return batch
 
 
 def validate_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Write accepted lines, rejected lines and summaries per version, and each job's status."""
-    batch = _new_batch(spark, base, "validate")
+    batch = _validated_batch(spark, base, "validate")
     batch.write_lines()
     batch.write_summaries()
-    batch.record(reports.status_after(F.col("header_ok")))
+    batch.settle(F.col("header_ok"))
+    batch.finish()
     return batch.validated
 
 
+def validate_with_rule_list(spark: SparkSession, base: str, rules=STRICT_RULES) -> DataFrame:
+    """Validate every version by any list of rules: all outputs, with a count for each rule."""
+    batch = _validated_batch(spark, base, "validate_rules", with_merchants=True, rules=rules)
+    batch.write_lines()
+    batch.write_summaries()
+    batch.load()
+    batch.write_reports()
+    batch.finish()
+    return batch.summaries()
+
+
 def load_accepted_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Load every version completely or not at all, and return the stored rows."""
-    batch = _new_batch(spark, base, "load")
-    loaded = batch.load()
-    batch.record(reports.status_after(F.col("loaded")))
-    return loaded
+    batch = _validated_batch(spark, base, "load")
+    batch.load()
+    batch.finish()
+    return stored_transactions(spark, batch.store).drop("batch_id")
 
 
 def generate_file_reports(spark: SparkSession, base: str) -> DataFrame:
     """Store a report record per loaded version with a known merchant, and each job's status."""
-    batch = _new_batch(spark, base, "report", with_merchants=True)
-    written = batch.write_reports()
-    batch.record(reports.final_status())
-    return written
+    batch = _validated_batch(spark, base, "report", with_merchants=True)
+    batch.load()
+    batch.write_reports()
+    batch.finish()
+    return spark.read.parquet(batch.store.path("reports", 1))
 
 
 def quality_summary(spark: SparkSession, base: str) -> DataFrame:
     """Write the summary of every version as headered CSV, and return all of them."""
     rows = materialize(tables_jobs.quality_summary(spark, base), "quality_summary")
-    _csv(rows, new_run_folder(spark, "summaries"), VERSION, rows_per_key_bounded=True)
+    write_csv(rows, new_run_folder(spark, "summaries"), VERSION, rows_per_key_bounded=True)
     return rows
 
 
-def complete_batches(spark: SparkSession, store: IngestStore, kind: str) -> DataFrame:
-    """The stored Parquet rows of ``kind`` (a folder of the store) from complete batches."""
-    return (spark.read.parquet(f"{store.root}/{kind}")
-            .where(F.col("batch_id").isin(marked_complete(spark, store.commits()))))
-
-
-def ledger_with_events(spark: SparkSession, root: str) -> DataFrame:
-    """Current ledger of a deployment: stored jobs with their latest status event applied."""
-    store = IngestStore(root)
-    latest = complete_batches(spark, store, "ledger_events").groupBy("job_id").agg(
-        F.max(F.struct("changed_at", "batch_id", "step", "status")).alias("e"))
-    return (complete_batches(spark, store, "ledger").join(latest, "job_id", "left")
-            .select(F.coalesce(F.col("e.status"), F.col("status")).alias("status"),
-                    "time_updated", "job_id", "file_id"))
-
-
-def latest_outputs(spark: SparkSession, root: str, kind: str = "summaries") -> DataFrame:
-    """Outputs of each file id's newest ingested version only.
-
-    ``kind`` is ``summaries``, ``lines``, ``reports`` or ``outcomes``. Re-sent
-    files keep every version's outputs in their batch folders; readers see only
-    the version with the largest landing time per file id. The newest-version
-    list has one row per file id and is broadcast when its size allows.
-    """
-    store = IngestStore(root)
-    newest = complete_batches(spark, store, "outcomes").groupBy("file_id").agg(
-        F.max("landed_at").alias("landed_at"))
-    if kind in ("summaries", "lines"):
-        data = (spark.read.options(**CSV_OPTIONS).csv(f"{store.root}/{kind}")
-                .where(F.col("batch_id").isin(marked_complete(spark, store.commits())))
-                .withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")))
-    else:
-        data = complete_batches(spark, store, kind)
-    return data.join(small_side(newest), VERSION, "left_semi")
-
-
 # --- ledger upkeep ------------------------------------------------------------------------
 
 def merge_status_changes(spark: SparkSession, stored: SnapshotTable, history_path: str,
@@ -468,22 +250,16 @@ def monthly_spend_by_category(spark: SparkSession, base: str) -> DataFrame:
 def merchant_reject_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Write rejected lines as headered CSV, one folder per merchant, and return them."""
     rows = feedback_rows(read_submission_files(SourceTables(spark, base).submission_rows))
-    _csv(rows, new_run_folder(spark, "merchant_feedback"), ["merchant_key"])
+    write_csv(rows, new_run_folder(spark, "merchant_feedback"), ["merchant_key"])
     return rows
 
 
 def archive_plan(landed_files: DataFrame, archive_root: str = "archive") -> DataFrame:
-    """Where each landed version is archived: a folder per landing time, so re-sent
-    versions never overwrite earlier ones and nothing stays in the landing zone."""
-    text = F.col("landed_at").cast("timestamp_ntz").cast("string")  # the same in every session time zone
-    stamp = F.concat(F.translate(F.substring(text, 1, 10), "-", ""), F.lit("T"),
-                     F.translate(F.substring(text, 12, 8), ":", ""), F.lit("."),
-                     F.rpad(F.substring(text, 21, 6), 6, "0"))
-    return landed_versions(landed_files).select(
-        "file_id", "landed_at",
-        F.concat(F.lit(f"{archive_root.rstrip('/')}/"), stamp, F.lit("/"), F.col("file_id"))
-        .alias("archive_path"),
-        "size_bytes")
+    """Where each landed version is archived; nothing stays in the landing zone."""
+    place = archive_place(F.col("path"), F.col("landed_at"))
+    return landed_files.where(~F.col("path").endswith("/")).select(
+        file_id_from_path(F.col("path")).alias("file_id"), "landed_at",
+        F.concat(F.lit(f"{archive_root.rstrip('/')}/"), place).alias("archive_path"), "size_bytes")
 
 
 def archive_landing_zone(spark: SparkSession, base: str) -> DataFrame:

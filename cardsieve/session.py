@@ -58,10 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """(path, file system) of a file or folder, as Spark itself finds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in any storage that Spark can reach."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    place, store = hadoop_path(spark, path)
+    return store.exists(place)
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

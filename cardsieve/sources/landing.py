@@ -1,14 +1,13 @@
-"""Landing zones: the listing table and real folders of CSV objects."""
+"""Landing zones: the listing table and real folders of CSV files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from cardsieve.constants import RAW_FIELDS
+from cardsieve.constants import LANDING_PREFIX, RAW_FIELDS
 from cardsieve.functions import file_id_from_path
-from cardsieve.session import small_side
+from cardsieve.session import hadoop_path, materialize, small_side
 
 
 def landed_versions(landed_files: DataFrame) -> DataFrame:
@@ -22,93 +21,90 @@ def landed_versions(landed_files: DataFrame) -> DataFrame:
                     "size_bytes", "header"))
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toString().rstrip("/")
-
-
-def _relative_landing_path(file_path, root_uri: str):
-    """``landing/<path under root>`` from a scan's (URL-encoded) file path."""
-    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    rel = F.substr(decoded, F.lit(len(root_uri) + 2))
-    return F.concat(F.lit("landing/"), rel)
-
-
 def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """List the objects under a landing folder without reading their bytes.
+    """Every file below a landing folder: ``path`` (``landing/`` and its place there),
+    ``size_bytes`` and ``landed_at``, its modification time in UTC.
 
-    Returns ``path`` (``landing/`` + path under ``root``), ``size_bytes`` and
-    ``landed_at`` (modification time). Only metadata columns are selected, so the
-    binary-file source reads no content. Zero-byte objects are not listed by it.
+    The listing comes from the file system itself and so holds empty files too. Names that
+    start with ``_`` or ``.`` belong to files still being written, and are left out.
     """
-    root_uri = _qualified(spark, root)
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(root).select("path", "length", "modificationTime"))
-    return listing.select(_relative_landing_path(F.col("path"), root_uri).alias("path"),
-                          F.col("length").alias("size_bytes"),
-                          F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
-
-
-LINE_SCHEMA_FIELDS = (*RAW_FIELDS, "_overflow")
-
+    place, store = hadoop_path(spark, root)
+    base, found = store.makeQualified(place).toString().rstrip("/"), []
+    entries = store.listFiles(place, True)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().toString()[len(base) + 1:]
+        if not any(part[0] in "_." for part in name.split("/")):
+            found.append((LANDING_PREFIX + name, entry.getLen(), entry.getModificationTime()))
+    listing = spark.createDataFrame(found, "path string, size_bytes long, millis long")
+    since = F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, CAST(millis AS DECIMAL(18, 3)) / 1000)")
+    return listing.select("path", "size_bytes", since.alias("landed_at"))
+
+
+def _place_below(file_path: Column, root: str) -> Column:
+    """The part of a scan's (URL-encoded) file path below the folder ``root``."""
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(root) + 2))
 
-def csv_line_schema() -> StructType:
-    return StructType([StructField(n, StringType()) for n in LINE_SCHEMA_FIELDS])
 
+def _without_line_break(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
-CSV_READ_OPTIONS = {"header": "false", "escape": '"', "mode": "PERMISSIVE"}
 
+# Quotes are escaped by doubling them, and a backslash is an ordinary character.
+_FIELDS = ", ".join(f"{name} string" for name in (*RAW_FIELDS, "beyond"))
+_FIELD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-def with_file_metadata(raw: DataFrame) -> DataFrame:
-    """Raw CSV rows with the file they come from and where in it they were read."""
-    return raw.select(*LINE_SCHEMA_FIELDS,
-                      F.col("_metadata.file_path").alias("_file"),
-                      F.col("_metadata.file_block_start").alias("_block"),
-                      F.col("_metadata.file_size").alias("_size"),
-                      F.col("_metadata.file_modification_time").alias("_mtime"))
 
+def scan_files(spark: SparkSession, root: str, paths: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(headers, lines) of the CSV files in a folder, or of those at ``paths`` below it.
 
-def split_headers(raw: DataFrame, root_uri: str) -> tuple[DataFrame, DataFrame]:
-    """``(landed_files, submission_rows)`` from raw rows carrying file metadata.
+    ``headers`` holds the ``place`` below ``root`` and the ``header`` of every file that isn't
+    empty: its first line as it stands, without byte order mark and line break. ``lines``
+    holds the place and the twelve fields of each further line that isn't blank. Fields are
+    taken by position, so that an unusual header can't bind them to wrong names: missing ones
+    are null, and any beyond the twelfth are dropped.
 
-    A file's first line is its header: the first row of the file's first block
-    (``_file_block_start`` = 0, smallest position in its partition). The header
-    text is rebuilt from the parsed names, up to the last non-empty one.
+    The files are read once, as text, and stored line by line with their places in the scan.
+    The first line of a file is the one with the smallest place in its first block. A large
+    file is read by several tasks.
     """
-    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
-    header_text = F.regexp_replace(
-        F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in LINE_SCHEMA_FIELDS]), ",+$", "")
-    firsts = (raw.where(F.col("_block") == 0).groupBy("_file")
-              .agg(F.min_by(F.struct(header_text.alias("header"), "_pos", "_size", "_mtime"),
-                            F.col("_pos")).alias("h")))
-    headers = small_side(firsts.select("_file", F.col("h._pos").alias("_header_pos")))
-    lines = (raw.join(headers, "_file", "left")
-             .where((F.col("_block") > 0) | (F.col("_pos") != F.col("_header_pos")))
-             .select(_relative_landing_path(F.col("_file"), root_uri).alias("path"),
-                     F.col("_mtime").cast("timestamp_ntz").alias("landed_at"), *RAW_FIELDS))
-    landed = firsts.select(_relative_landing_path(F.col("_file"), root_uri).alias("path"),
-                           F.col("h._size").alias("size_bytes"),
-                           F.col("h._mtime").cast("timestamp_ntz").alias("landed_at"),
-                           F.col("h.header").alias("header"))
-    return landed, lines
+    place, store = hadoop_path(spark, root)
+    base = store.makeQualified(place).toString().rstrip("/")
+    if paths is None:
+        files = [root]
+    else:  # a backslash keeps Spark from taking a name for a pattern
+        files = ["".join("\\" + c if c in "\\[]{}*?" else c for c in f"{base}/{path}") for path in paths]
+    if not files:
+        raw = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("place", "string"), ("first_block", "boolean"), ("position", "long"), ("line", "string"))))
+    else:
+        text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(files)
+        raw = materialize(text.select(
+            _place_below(F.col("_metadata.file_path"), base).alias("place"),
+            (F.col("_metadata.file_block_start") == 0).alias("first_block"),
+            F.monotonically_increasing_id().alias("position"), _without_line_break(F.col("value")).alias("line")), "scanned")
+    firsts = materialize(raw.where("first_block").groupBy("place").agg(F.min(F.struct("position", "line")).alias("first")), "headers")
+    headers = firsts.select("place", F.regexp_replace("first.line", "^\ufeff", "").alias("header"))
+    of_file = small_side(firsts.select("place", F.col("first.position").alias("first")))
+    fields = F.from_csv("line", F.lit(_FIELDS), _FIELD_OPTIONS)
+    lines = (raw.join(of_file, "place").where((F.col("position") != F.col("first")) & ~F.col("line").rlike("^ *$"))
+             .select("place", fields.alias("f")).select("place", *(F.col(f"f.{name}").alias(name) for name in RAW_FIELDS)))
+    return headers, lines
 
 
 def scan_landing_zone(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Read every CSV object under ``root`` into ``(landed_files, submission_rows)``.
-
-    One CSV scan reads all files with a fixed text schema (twelve fields and
-    one overflow field), without header handling, so a reordered header cannot
-    bind fields to the wrong names: fields are taken by position. Each file's
-    first line is found from the scan's own file metadata (see
-    :func:`split_headers`), which needs no per-file task and no second read.
-    Quotes are escaped by doubling.
+    """Read a folder of CSV files as ``(landed_files, submission_rows)``.
+
+    Every listed file is in the first table, empty ones with a null header. Files that land
+    while the scan runs are left for the next one.
     """
-    raw = (spark.read.schema(csv_line_schema()).options(**CSV_READ_OPTIONS)
-           .option("recursiveFileLookup", "true").csv(root))
-    return split_headers(with_file_metadata(raw), landing_root_uri(spark, root))
+    listing = materialize(list_landing_zone(spark, root), "listing")
+    headers, lines = scan_files(spark, root)
 
+    def path_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("path", F.concat(F.lit(LANDING_PREFIX), "place")).drop("place")
 
-def landing_root_uri(spark: SparkSession, root: str) -> str:
-    return _qualified(spark, root)
+    landed = listing.join(path_of(headers), "path", "left").select("path", "size_bytes", "landed_at", "header")
+    times = small_side(listing.select("path", "landed_at"))
+    return landed, path_of(lines).join(times, "path").select("path", "landed_at", *RAW_FIELDS)

@@ -7,7 +7,9 @@ which write each micro-batch to its own folder (overwritten on retry), so a
 re-executed micro-batch never counts twice.
 """
 
-from cardsieve.streaming.ingest import resume_ingest_after_stop, stream_ingest_landing_zone
+from cardsieve.streaming.ingest import (
+    resume_ingest_after_stop, stream_ingest_landing_zone, stream_ingest_progress,
+)
 from cardsieve.streaming.ledger import stream_ledger_current
 from cardsieve.streaming.summaries import (
     stream_daily_volume_with_watermark, stream_landing_hourly_volume, stream_quality_summary,
@@ -15,7 +17,7 @@ from cardsieve.streaming.summaries import (
 )
 
 __all__ = [
-    "resume_ingest_after_stop", "stream_daily_volume_with_watermark", "stream_ingest_landing_zone",
+    "resume_ingest_after_stop", "stream_daily_volume_with_watermark", "stream_ingest_landing_zone", "stream_ingest_progress",
     "stream_landing_hourly_volume", "stream_ledger_current", "stream_quality_summary",
     "stream_reject_rate_alerts",
 ]

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
+
+LOG = logging.getLogger("cardsieve.streams")
 
 
 class Changelog:
@@ -28,8 +34,38 @@ class Changelog:
         return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+class TotalsLog(StreamingQueryListener):
+    """Logs the totals that a stream observes, once for each trigger."""
+
+    def __init__(self):
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        for name, totals in event.progress.observedMetrics.items():
+            if any(totals):  # a trigger without input has none
+                LOG.info("trigger %s %s: %s", event.progress.batchId, name, totals.asDict())
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+
 def run_until_caught_up(writer, checkpoint: str):
-    """Start a stream that processes everything available now, and wait for it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Start a stream that processes everything available now, and wait for it.
+
+    What the stream observes is logged for each trigger.
+    """
+    streams, totals = SparkSession.active().streams, TotalsLog()
+    streams.addListener(totals)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        totals.ended.wait(10)  # the last events come a little later than the end
+    finally:
+        streams.removeListener(totals)
     return query

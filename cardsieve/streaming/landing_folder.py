@@ -1,64 +1,57 @@
-"""Continuous ingestion of a real landing folder, archiving what was processed."""
+"""Ingestion of a real landing folder of CSV files, from a verified copy in an archive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.plans.batch import IngestStore, complete_batches, ingest_versions
-from cardsieve.schemas import JOB_INFO
-from cardsieve.session import empty_frame, path_exists
-from cardsieve.sources.landing import (
-    CSV_READ_OPTIONS, csv_line_schema, landing_root_uri, split_headers, with_file_metadata,
-)
-from cardsieve.streaming.changelog import run_until_caught_up
+from cardsieve.constants import RAW_FIELDS
+from cardsieve.functions import bare_header_names, file_id_from_path
+from cardsieve.session import materialize, small_side
+from cardsieve.sources import list_landing_zone
+from cardsieve.sources.archive import copy_to_archive
+from cardsieve.sources.landing import scan_files
+from cardsieve.plans.ingest import complete_batches
+from cardsieve.streaming.ingest import MAX_FILES, OUTCOME_COLUMNS, OrderedIngest
 
 
-class LandingFolderIngest:
-    """Ingest CSV objects as they land in a folder, at most ``max_files`` per trigger.
+class LandingFolderIngest(OrderedIngest):
+    """Copy landed files to an archive, then ingest the copies in landing order.
 
-    Spark's file source remembers every path it has read in the checkpoint, so
-    a path is processed once (its first landing) and a restart continues
-    after the last committed trigger. With ``archive_root`` set, the source
-    moves each processed object there (``cleanSource=archive``); the library
-    itself deletes nothing. Each trigger runs the batch ingestion into its own
-    ``batch_id`` folders, so a re-run trigger replaces its partial output.
+    :meth:`run` may be stopped and repeated at any point. A file version counts as known once
+    its checked copy is in the log, and everything after that reads the copy. So the
+    original may go as soon as :meth:`clearable` names it. The library itself removes no
+    landed file: whoever owns the folder does, and a file that stays is not ingested again.
     """
 
-    def __init__(self, spark: SparkSession, landing_root: str, merchant_info: DataFrame,
-                 out_root: str, archive_root: str | None = None, max_files: int = 5):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, landing_root: str, merchant_info: DataFrame, root: str,
+                 archive_root: str | None = None, max_files: int = MAX_FILES):
+        super().__init__(spark, merchant_info, root, max_files, ["path", "landed_at"])
         self.landing_root = landing_root.rstrip("/")
-        self.root_uri = landing_root_uri(spark, landing_root)
-        self.merchant_info = merchant_info
-        self.store = IngestStore(f"{out_root.rstrip('/')}/outputs")
-        self.checkpoint = f"{out_root.rstrip('/')}/checkpoint"
-        self.archive_root = archive_root
-        self.max_files = max_files
-
-    def _jobs_before(self, batch_id: int) -> DataFrame:
-        if not path_exists(self.spark, self.store.ledger()):
-            return empty_frame(self.spark, JOB_INFO)
-        jobs = self.spark.read.parquet(self.store.ledger())
-        return jobs.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def process(self, raw: DataFrame, batch_id: int) -> None:
-        landed, lines = split_headers(raw, self.root_uri)
-        ingest_versions(self.spark, landed, lines, self.merchant_info, self.store, batch_id,
-                        job_info=self._jobs_before(batch_id), only_new=True)
-
-    def run(self):
-        reader = (self.spark.readStream.schema(csv_line_schema()).options(**CSV_READ_OPTIONS)
-                  .option("maxFilesPerTrigger", self.max_files)
-                  .option("recursiveFileLookup", "true"))
-        if self.archive_root:
-            reader = (reader.option("cleanSource", "archive")
-                      .option("sourceArchiveDir", self.archive_root))
-        raw = with_file_metadata(reader.csv(self.landing_root))
-        return run_until_caught_up(raw.writeStream.foreachBatch(self.process), self.checkpoint)
-
-    def outcomes(self) -> DataFrame:
-        return complete_batches(self.spark, self.store, "outcomes")
-
-    def transactions(self) -> DataFrame:
-        return complete_batches(self.spark, self.store, "transactions")
+        self.archive_root = (archive_root or f"{self.root}/archive").rstrip("/")
+
+    def discover(self) -> None:
+        new = materialize(self.log.unknown(list_landing_zone(self.spark, self.landing_root)), "landed")
+        self.log.add(copy_to_archive(new, self.landing_root, self.archive_root))
+
+    def read_lines(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        files = materialize(files, "landed")
+        stored = [row.archived for row in files.where("size_bytes > 0").select("archived").collect()]  # max_files at most
+        headers, lines = scan_files(self.spark, self.archive_root, stored)
+        headers = materialize(headers.withColumnRenamed("place", "archived"), "headers")
+        headers.write.mode("append").parquet(f"{self.root}/headers")
+        landed = files.join(headers, "archived", "left").withColumn("header", bare_header_names(F.col("header")))
+        versions = small_side(files.select(F.col("archived").alias("place"), "path", "landed_at"))
+        return landed.select("path", "size_bytes", "landed_at", "header"), lines.join(versions, "place").select(
+            "path", "landed_at", *RAW_FIELDS)
+
+    def files(self) -> DataFrame:
+        """Every ingested file version: its size, first line, archived copy and outcome."""
+        headers = self.spark.read.parquet(f"{self.root}/headers").distinct()
+        files = self.log.read().withColumn("file_id", file_id_from_path(F.col("path"))).join(headers, "archived", "left")
+        outcomes = complete_batches(self.spark, self.store, "outcomes").select(*OUTCOME_COLUMNS)
+        return files.drop("place").join(outcomes, ["file_id", "landed_at"])
+
+    def clearable(self) -> DataFrame:
+        """Landed files (path, size_bytes, landed_at) that are archived, checked and ingested."""
+        return self.files().select("path", "size_bytes", "landed_at")

@@ -20,13 +20,20 @@ def tagged_line_stream(spark: SparkSession, base: str, max_files_per_trigger=Non
     return validation.tag_reject_reason(read_submission_files(rows))
 
 
+def observe_lines(tagged: DataFrame) -> DataFrame:
+    """The same lines; their numbers in each trigger are observed on the way."""
+    accepted = F.col("reject_reason") == ACCEPTED
+    return tagged.observe("lines", F.count("*").alias("total"), F.count_if(accepted).alias("accepted"),
+                          F.count_if(~accepted).alias("rejected"))
+
+
 def maintain_version_counters(tagged: DataFrame, root: str) -> Changelog:
     """Keep every version's counters in the state store and log each update.
 
     No watermark: a version's lines may arrive in any trigger, and all are counted.
     """
     log = Changelog(f"{root}/counters", VERSION)
-    counts = tagged.groupBy(*VERSION).agg(*summary.counter_aggregates())
+    counts = observe_lines(tagged).groupBy(*VERSION).agg(*summary.counter_aggregates())
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(log.write_batch),
                         f"{root}/checkpoint")
     return log

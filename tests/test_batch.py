@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.plans import batch
-from cardsieve.plans.batch import (
-    CSV_OPTIONS, IngestStore, VersionedTransactions, complete_batches, export_ledger, ingest_versions,
-    ledger_with_events, run_ingest_batch,
+from cardsieve.plans.batch import VersionedTransactions, export_ledger, run_ingest_batch
+from cardsieve.plans.ingest import (
+    CSV_OPTIONS, IngestStore, complete_batches, ingest_versions, ledger_with_events, stored_transactions,
 )
 from cardsieve.operators import validation
 from cardsieve.sources import SourceTables, read_submission_files
@@ -59,9 +59,9 @@ def test_batch_outputs_and_retry(spark, scratch):
     summaries = spark.read.options(**CSV_OPTIONS).csv(store.summaries(1))
     assert summaries.where(F.col("label") == "Records").count() == 3
 
-    loaded = spark.read.parquet(store.transactions()).count()
+    loaded = stored_transactions(spark, store).count()
     run_ingest_batch(spark, tables, root)  # retry of the same batch
-    assert spark.read.parquet(store.transactions()).count() == loaded == 3
+    assert stored_transactions(spark, store).count() == loaded == 3
 
     ledger = {r.file_id: r.status for r in ledger_with_events(spark, root).collect()}
     assert ledger == {k: v.status for k, v in outcome.items()}
@@ -134,7 +134,7 @@ def test_batch_logs_run_totals(spark, scratch, caplog):
 
 
 def test_latest_outputs_hide_older_versions(spark, scratch):
-    from cardsieve.plans.batch import latest_outputs
+    from cardsieve.plans.ingest import latest_outputs
     base, root = f"{scratch}/tables", f"{scratch}/out"
     later = T0 + dt.timedelta(days=3)
     write_table(spark, base, "landed_files", [[
@@ -191,7 +191,7 @@ def test_long_names_and_every_status_are_stored(spark, scratch):
         "20519_1.csv": [*reported, "INGESTION COMPLETE"], "404_1.csv": [*reported, "FAILED DUE TO ERROR"],
         "20519_2.csv": failed, "20519_3.csv": failed, "20519_4.csv": failed,
         long_name: ["RECEIVED", "MERCHANT_ID INVALID"]}
-    loaded = complete_batches(spark, IngestStore(root), "transactions")
+    loaded = stored_transactions(spark, IngestStore(root))
     assert loaded.where(F.col("file_id") == long_name).count() == 1
 
 
@@ -200,14 +200,15 @@ def test_stopped_batch_is_hidden_until_it_is_run_again(spark, scratch):
     _folder(spark, base)
     t = SourceTables(spark, base)
 
-    def stop(batch_id):
-        raise RuntimeError("stopped")
+    def stop(step):
+        if step == "loads":
+            raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError, match="stopped"):
-        ingest_versions(spark, t.landed_files, t.submission_rows, t.merchant_info, store, 1, after_load=stop)
-    assert complete_batches(spark, store, "transactions").count() == 0
-    ingest_versions(spark, t.landed_files, t.submission_rows, t.merchant_info, store, 1)
-    assert complete_batches(spark, store, "transactions").count() == 3
+        ingest_versions(t.landed_files, t.submission_rows, t.merchant_info, store, 1, after_step=stop)
+    assert stored_transactions(spark, store).count() == 0
+    ingest_versions(t.landed_files, t.submission_rows, t.merchant_info, store, 1)
+    assert stored_transactions(spark, store).count() == 3
 
 
 def test_single_steps_write_and_record(spark, scratch, monkeypatch):

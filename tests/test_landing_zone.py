@@ -3,7 +3,7 @@
 import os
 
 from cardsieve.operators import validation
-from cardsieve.plans.batch import ingest_versions, IngestStore
+from cardsieve.plans.ingest import IngestStore, ingest_versions
 from cardsieve.sources import list_landing_zone, read_submission_files, scan_landing_zone
 from cardsieve.session import empty_frame
 from cardsieve.schemas import MERCHANT_INFO
@@ -61,7 +61,7 @@ def test_scan_reads_lines_by_position_and_headers(spark, scratch):
 def test_scanned_folder_runs_through_the_batch(spark, scratch):
     landed, rows = scan_landing_zone(spark, _landing(scratch))
     merchants = spark.createDataFrame([("20519", "Shop", "Fuel", "ND")], MERCHANT_INFO)
-    out = ingest_versions(spark, landed, rows, merchants, IngestStore(f"{scratch}/out"), 1)
+    out = ingest_versions(landed, rows, merchants, IngestStore(f"{scratch}/out"), 1)
     status = {r.file_id: r.status for r in out.collect()}
     assert status == {"20519_1.csv": "INGESTION COMPLETE", "20519_2.csv": "INGESTION COMPLETE",
                       "sub/777_1.csv": "FAILED DUE TO ERROR", "crlf file_1.csv": "FAILED DUE TO ERROR"}
@@ -72,7 +72,6 @@ def test_scanned_folder_runs_through_the_batch(spark, scratch):
 
 
 def test_landing_folder_stream_ingests_and_archives(spark, scratch):
-    import glob
     from cardsieve.streaming.landing_folder import LandingFolderIngest
     root = _landing(scratch)
     merchants = spark.createDataFrame([("20519", "Shop", "Fuel", "ND")], MERCHANT_INFO)
@@ -85,5 +84,9 @@ def test_landing_folder_stream_ingests_and_archives(spark, scratch):
     assert job.transactions().count() == 2  # lines 1 and 4 (4's merchant is unknown but it loads)
     job.run()  # restart: nothing new
     assert job.transactions().count() == 2
-    archived = [p for p in glob.glob(os.path.join(archive, "**", "*.csv"), recursive=True)]
-    assert archived  # processed objects were moved out of the landing folder
+    def contents(folder, depth):
+        found = [os.path.join(at, name) for at, _, names in os.walk(folder) for name in names]
+        return {os.path.relpath(path, folder).split("/", depth)[-1]: open(path, "rb").read() for path in found}
+
+    assert contents(archive, 1) == contents(root, 0)  # a copy of each file, under its landing time
+    assert {r.path for r in job.clearable().collect()} == {"landing/" + name for name in contents(root, 0)}
