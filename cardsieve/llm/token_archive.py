@@ -41,6 +41,10 @@ HEADER = struct.Struct("<4sIIQIQI")
 MAGIC = b"TKB2"
 #: Words whose ids a task remembers.
 REMEMBERED_WORDS = 700_000
+#: Texts whose new words are encoded together, and words in one call of the tokenizer.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 5000
+#: How a byte-level tokenizer writes a space.
+_SPACE_MARK = "\u0120"
 
 
 def default_tokenizer() -> str:
@@ -53,7 +57,8 @@ class TextEncoder:
     A byte-level tokenizer without normalizer never joins what stands before a space to
     the word after it, so the text's ids are those of its words with their leading
     space. Where white space follows a space this doesn't hold, and the text is encoded
-    in one piece; so is every text with any other kind of tokenizer.
+    in one piece; so is every text with any other kind of tokenizer. New words of many texts
+    are encoded as one line of words: each word's ids start at the one token with a space.
     """
 
     def __init__(self, definition: str):
@@ -64,32 +69,30 @@ class TextEncoder:
         self.by_word = (kind.get("normalizer") is None and before.get("type") == "ByteLevel"
                         and before.get("use_regex", True) and not before.get("add_prefix_space"))
         self.known: dict[str, bytes] = {}
+        self.has_space = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.has_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_SPACE_MARK)]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
     def _learn(self, words: list[str]) -> None:
+        lines = [" " + " ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(line.ids, dtype=self.dtype) for line in found])
+        cuts = (np.r_[np.flatnonzero(self.has_space[ids]), len(ids)] * ids.itemsize).tolist()
+        packed = ids.tobytes()
+        self.known.update(zip(words, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, packed."""
+        split = [text.split(" ") if self.by_word else [text] for text in texts]
+        split = [[text] if any(not w or w[0].isspace() for w in words[1:]) else words for text, words in zip(texts, split)]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = self.tokenizer.encode([" " + w for w in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(new.ids, dtype=self.dtype).tobytes()
-        cuts = np.searchsorted(np.array(new.word_ids, dtype=np.int64), np.arange(len(words) + 1))
-        cuts = (cuts * np.dtype(self.dtype).itemsize).tolist()
-        self.known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, packed."""
-        first, *words = text.split(" ")
-        if not self.by_word or not words:
-            return self.whole(text)
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if any(not w or w[0].isspace() for w in new):
-            return self.whole(text)
+        new = [w for w in dict.fromkeys(w for words in split for w in words[1:]) if w not in self.known]
         if new:
             self._learn(new)
-            if not all(w in self.known for w in words):  # the memory was just cleared
-                self._learn(list(dict.fromkeys(words)))
-        return self.whole(first) + b"".join(map(self.known.__getitem__, words))
+        return [self.whole(first) + b"".join(map(self.known.__getitem__, words)) for first, *words in split]
 
 
 @lru_cache(maxsize=1)
@@ -98,23 +101,34 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID, order: str = "doc_id") -> DataFrame:
-    """(doc_id, place, ids): packed and compressed ids of each whole text, with ``end_id`` at the end.
+    """(doc_id, place, ids, counts): packed and compressed ids of each whole text, with ``end_id`` at the end.
 
-    ``place`` is the value of the column ``order``, and left out where that is doc_id.
+    ``place`` is the value of the column ``order``, and left out where that is doc_id. Each
+    batch of texts adds a row of its own, with nothing but how often it has each id: ``counts``.
     """
     place = [] if order == "doc_id" else ["place"]
+    names = ["doc_id", *place, "ids", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
         encoder, pack = _encoder(definition), zstandard.ZstdCompressor(level=1)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
+        size = max(len(encoder.has_space), end_id + 1)
         for batch in batches:
-            ids = pa.array([pack.compress(encoder.encode(t.as_py()) + end) for t in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], ids], ["doc_id", *place, "ids"])
+            counts = np.zeros(size, dtype=np.int64)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = [own + end for own in encoder.encode(part.column(1).to_pylist())]
+                counts += np.bincount(np.frombuffer(b"".join(ids), encoder.dtype), minlength=size)
+                packed = pa.array(map(pack.compress, ids), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *part.columns[2:], packed, pa.nulls(len(ids), pa.binary())], names)
+            empty = [pa.nulls(1, pa.int64())] * (1 + len(place))
+            yield pa.RecordBatch.from_arrays([*empty, pa.nulls(1, pa.binary()), pa.array([pack.compress(counts.tobytes())])], names)
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                        *(F.col(order).cast("long").alias(p) for p in place)).mapInArrow(
-        run, "doc_id long, " + "place long, " * len(place) + "ids binary")
+        run, "doc_id long, " + "place long, " * len(place) + "ids binary, counts binary")
 
 
 def _unpacked(batch: pa.RecordBatch, dtype) -> list[np.ndarray]:
@@ -122,19 +136,19 @@ def _unpacked(batch: pa.RecordBatch, dtype) -> list[np.ndarray]:
     return [np.frombuffer(unpack.decompress(x.as_py()), dtype=dtype) for x in batch.column(batch.num_columns - 1)]
 
 
-def id_frequencies(encoded: DataFrame, dtype, size: int) -> np.ndarray:
-    """How often each id below ``size`` occurs in all documents."""
+def id_frequencies(encoded: DataFrame, size: int) -> np.ndarray:
+    """How often each id below ``size`` occurs in all documents, from the counts of their batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for ids in _unpacked(batch, dtype):
-                counts += np.bincount(ids, minlength=size)
+            for own in _unpacked(batch, np.int64):
+                counts += own
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
     counts = np.zeros(size, dtype=np.int64)
-    for row in encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in encoded.where("counts IS NOT NULL").select("counts").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n  # at most one row for each id of the vocabulary
     return counts
 
@@ -182,7 +196,8 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str | None = None, en
     encoder = TextEncoder(definition)
     dtype, size = encoder.dtype, max(encoder.tokenizer.get_vocab_size(), end_id + 1)
     encoded = materialize(encode_documents(docs, definition, end_id, order), "token-ids")
-    counts = id_frequencies(encoded, dtype, size)
+    counts = id_frequencies(encoded, size)
+    encoded = encoded.where("ids IS NOT NULL").drop("counts")
     table = rans.FrequencyTable(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,12 +29,16 @@ def test_coder_returns_the_symbols(symbols):
             rans.decode(len(symbols), state, words[:-1], table)
 
 
-def test_ids_by_word_are_those_of_the_whole_text():
+@pytest.mark.parametrize("remembered, at_once", [(700_000, 5000), (5, 3)])
+def test_ids_by_word_are_those_of_the_whole_text(monkeypatch, remembered, at_once):
+    monkeypatch.setattr(token_archive, "REMEMBERED_WORDS", remembered)
+    monkeypatch.setattr(token_archive, "WORDS_AT_ONCE", at_once)
     path = token_archive.default_tokenizer()
     encoder, plain = token_archive.TextEncoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
-    for text in [t or "" for t in TEXTS] * 2:
-        ids = np.frombuffer(encoder.encode(text), encoder.dtype).tolist()
-        assert ids == plain.encode(text, add_special_tokens=False).ids, text
+    texts = [t or "" for t in TEXTS]
+    for some in [texts, texts, *([t] for t in texts)]:
+        for text, ids in zip(some, encoder.encode(some), strict=True):
+            assert np.frombuffer(ids, encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_round_trip(spark, tmp_path):
