@@ -15,6 +15,7 @@ from cardsieve.plans import tables_jobs
 from cardsieve.plans.ingest import (
     CSV_OPTIONS, IngestBatch, IngestStore, ingest_versions, stored_transactions, write_csv,
 )
+from cardsieve.plans.stored_ledger import StoredLedger
 from cardsieve.schemas import LEDGER_EXPORT
 from cardsieve.session import materialize, new_run_folder, small_side
 from cardsieve.sources import SourceTables, read_submission_files
@@ -102,24 +103,18 @@ def quality_summary(spark: SparkSession, base: str) -> DataFrame:
 
 # --- ledger upkeep ------------------------------------------------------------------------
 
-def merge_status_changes(spark: SparkSession, stored: SnapshotTable, history_path: str,
-                         changes: DataFrame, batch_id: int) -> DataFrame:
+def merge_status_changes(stored: StoredLedger, history_path: str, changes: DataFrame, batch_id: int) -> DataFrame:
     """Apply pending changes to the stored ledger and keep them as history.
 
-    The applied changes are written under ``applied_batch=N``, so a retried merge replaces,
-    not repeats, its history. They are kept per job: an update for a file name holds for the
-    jobs that the ledger had when it was merged, not for one registered later under the same
-    name. Applying the same changes again yields the same ledger.
+    The applied changes are written under ``applied_batch=N``, one row for each job they apply
+    to, so a retried merge replaces, not repeats, its history.
     """
-    current = stored.read()
-    applying = ledger.applying_changes(current, changes).drop("stored_status")
-    applying.write.mode("overwrite").parquet(f"{history_path}/applied_batch={batch_id}")
-    all_changes = spark.read.parquet(history_path).drop("applied_batch")
-    return stored.replace(ledger.apply_status_changes(current, all_changes))
+    stored.merge(changes).write.mode("overwrite").parquet(f"{history_path}/applied_batch={batch_id}")
+    return stored.read()
 
 
-def _ledger_copy(spark: SparkSession, base: str, root: str) -> SnapshotTable:
-    stored = SnapshotTable(spark, f"{root}/job_info")
+def _ledger_copy(spark: SparkSession, base: str, root: str) -> StoredLedger:
+    stored = StoredLedger(spark, f"{root}/job_info")
     stored.replace(SourceTables(spark, base).job_info)
     return stored
 
@@ -127,7 +122,7 @@ def _ledger_copy(spark: SparkSession, base: str, root: str) -> SnapshotTable:
 def apply_status_changes(spark: SparkSession, base: str) -> DataFrame:
     """Merge the pending status updates into a copy of the ledger."""
     root = new_run_folder(spark, "ledger")
-    return merge_status_changes(spark, _ledger_copy(spark, base, root), f"{root}/applied_changes",
+    return merge_status_changes(_ledger_copy(spark, base, root), f"{root}/applied_changes",
                                 SourceTables(spark, base).status_changes, batch_id=1)
 
 
@@ -142,7 +137,7 @@ def ledger_export(spark: SparkSession, base: str) -> DataFrame:
                          new_run_folder(spark, "ledger_export"))
 
 
-def register_into_ledger(landed_files: DataFrame, stored: SnapshotTable, run_date=None) -> DataFrame:
+def register_into_ledger(landed_files: DataFrame, stored: StoredLedger, run_date=None) -> DataFrame:
     """Add a ledger row for every unregistered landing and return the added rows.
 
     Running again over the same listing adds nothing, since every landing then has its job.
@@ -174,7 +169,7 @@ def lifecycle_changes(decisions: DataFrame, at, first_change_id: int = 1) -> Dat
         .alias("changed_at"))
 
 
-def close_out_received_jobs(spark: SparkSession, tables: SourceTables, stored: SnapshotTable,
+def close_out_received_jobs(spark: SparkSession, tables: SourceTables, stored: StoredLedger,
                             history_path: str, batch_id: int, at=None) -> DataFrame:
     """Decide every RECEIVED job, record its passage as status changes and merge them.
 
@@ -184,7 +179,7 @@ def close_out_received_jobs(spark: SparkSession, tables: SourceTables, stored: S
     status = tables_jobs.version_status(spark, tables.base)
     decisions = materialize(reports.close_out_ledger(stored.read(), status), "close_out")
     when = at or dt.datetime.now().replace(microsecond=0)
-    merge_status_changes(spark, stored, history_path,
+    merge_status_changes(stored, history_path,
                          lifecycle_changes(decisions, when, batch_id * 10**12), batch_id)
     return decisions
 

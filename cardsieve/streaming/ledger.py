@@ -3,53 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardsieve.operators import ledger
+from cardsieve.plans.stored_ledger import StoredLedger
 from cardsieve.session import new_run_folder
 from cardsieve.sources import SourceTables
-from cardsieve.sources.snapshots import SnapshotTable
-from cardsieve.streaming.changelog import Changelog, run_until_caught_up
+from cardsieve.streaming.changelog import run_until_caught_up
 from cardsieve.streaming.sources import stream_table
 
 
-def _apply_targets(job_info: DataFrame, targets: DataFrame) -> DataFrame:
-    """Ledger with the latest change per target (job id or file name) applied."""
-    as_changes = targets.select(
-        F.col("latest.change_id").alias("change_id"), "job_id", "file_id",
-        F.col("latest.status").alias("status"), F.col("latest.changed_at").alias("changed_at"))
-    return ledger.apply_status_changes(job_info, as_changes)
-
-
 def ledger_stream(spark: SparkSession, base: str, root: str,
                   max_files_per_trigger=None) -> DataFrame:
     """Apply status updates as they arrive; later-happening updates win over later-arriving ones.
 
-    The state store keeps, per target, the change with the largest
-    (changed_at, change_id); a late message with an earlier time cannot win
-    and a repeated one changes nothing. Each trigger logs its updated targets
-    and rebuilds the ledger table from the starting ledger and the latest
-    change of every target (a job-level and a file-level change must be
-    compared with each other, whichever trigger brought them).
+    Each trigger merges its own updates into the stored ledger, which knows the time of every
+    job's latest change: a late message with an earlier time cannot win, and a repeated
+    message or trigger changes nothing. Buckets of other jobs stay as they are.
     """
-    start = SnapshotTable(spark, f"{root}/job_info_start")
-    stored = SnapshotTable(spark, f"{root}/job_info")
-    if not start.exists():  # a restart goes on with what is stored
-        start.replace(SourceTables(spark, base).job_info)
-    if not stored.exists():
-        stored.replace(start.read())
+    stored = StoredLedger(spark, f"{root}/job_info")
+    if not stored.exists():  # a restart goes on with what is stored
+        stored.replace(SourceTables(spark, base).job_info)
     changes = stream_table(spark, base, "status_changes", max_files_per_trigger)
-    target_file = F.when(F.col("job_id").isNull(), F.col("file_id"))
-    latest = (changes.where(F.col("job_id").isNotNull() | F.col("file_id").isNotNull())
-              .groupBy("job_id", target_file.alias("file_id"))
-              .agg(F.max(F.struct("changed_at", "change_id", "status")).alias("latest")))
-    log = Changelog(f"{root}/targets", ["job_id", "file_id"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch, batch_id)
-        stored.replace(_apply_targets(start.read(), log.latest(spark)))
-
-    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(upsert),
+    run_until_caught_up(changes.writeStream.foreachBatch(lambda batch, batch_id: stored.merge(batch)),
                         f"{root}/checkpoint")
     return stored.read()
 

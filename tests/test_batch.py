@@ -13,7 +13,7 @@ from cardsieve.plans.ingest import (
 )
 from cardsieve.operators import validation
 from cardsieve.sources import SourceTables, read_submission_files
-from cardsieve.sources.snapshots import SnapshotTable
+from cardsieve.plans.stored_ledger import StoredLedger
 from rows import STANDARD_HEADER, T0, line
 from tablesets import write_table
 
@@ -109,7 +109,7 @@ def test_close_out_records_lifecycle_and_final_status(spark, data_dir, scratch):
     from cardsieve.plans import tables_jobs
     base = f"{data_dir}/sf0.1"
     t = SourceTables(spark, base)
-    ledger = SnapshotTable(spark, f"{scratch}/job_info")
+    ledger = StoredLedger(spark, f"{scratch}/job_info")
     ledger.replace(t.job_info)
     decisions = {r.job_id: r.status for r in
                  close_out_received_jobs(spark, t, ledger, f"{scratch}/changes", 1).collect()}
@@ -152,7 +152,7 @@ def test_latest_outputs_hide_older_versions(spark, scratch):
 def test_registration_appends_once(spark, data_dir, scratch):
     from cardsieve.plans.batch import register_into_ledger
     t = SourceTables(spark, f"{data_dir}/sf0.1")
-    ledger = SnapshotTable(spark, f"{scratch}/job_info")
+    ledger = StoredLedger(spark, f"{scratch}/job_info")
     ledger.replace(t.job_info)
     before = t.job_info.count()
     new = register_into_ledger(t.landed_files, ledger, "2024-07-02").collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve import functions, schemas
 from cardsieve.operators import ledger
 from cardsieve.plans.batch import VersionedTransactions, archive_plan, merge_status_changes
+from cardsieve.plans.stored_ledger import StoredLedger
 from cardsieve.sources.snapshots import SnapshotTable
 from cardsieve.streaming.ledger import ledger_stream
 from rows import STANDARD_HEADER, T0, line
@@ -26,13 +27,13 @@ def test_ledger_stream_restarted_without_input_keeps_its_updates(spark, scratch)
 
 
 def test_old_updates_of_a_name_leave_later_jobs_alone(spark, scratch):
-    stored = SnapshotTable(spark, f"{scratch}/job_info")
+    stored = StoredLedger(spark, f"{scratch}/job_info")
     stored.replace(spark.createDataFrame([("RECEIVED", DAY, 1, "a_1.csv")], schemas.JOB_INFO))
     failed = spark.createDataFrame([(1, None, "a_1.csv", "FAILED DUE TO ERROR", T0)], CHANGES)
-    merge_status_changes(spark, stored, f"{scratch}/history", failed, 1)
+    merge_status_changes(stored, f"{scratch}/history", failed, 1)
     later = spark.createDataFrame([("RECEIVED", DAY, 2, "a_1.csv")], schemas.JOB_INFO)
     stored.replace(stored.read().unionByName(later))
-    merged = merge_status_changes(spark, stored, f"{scratch}/history", failed.limit(0), 2)
+    merged = merge_status_changes(stored, f"{scratch}/history", failed.limit(0), 2)
     assert {r.job_id: r.status for r in merged.collect()} == {1: "FAILED DUE TO ERROR", 2: "RECEIVED"}
 
 
@@ -86,3 +87,23 @@ def test_snapshot_that_was_not_completed_stays_hidden(spark, scratch):
     spark.range(9).write.parquet(f"{scratch}/table/snapshots/2")  # a writer that stopped before its marker
     assert table.read().count() == 3
     assert table.replace(table.read().where("id > 0")).count() == 2
+
+
+def test_merge_rewrites_only_buckets_with_changes(spark, scratch):
+    stored = StoredLedger(spark, f"{scratch}/ledger", buckets=8)
+    stored.replace(spark.createDataFrame([("RECEIVED", DAY, i, f"a_{i % 5}.csv") for i in range(100)], schemas.JOB_INFO))
+
+    def merge(*changes):
+        before = stored._versions()
+        stored.merge(spark.createDataFrame(changes, CHANGES))
+        return {b for b, version in stored._versions().items() if version != before[b]}
+
+    later = T0 + dt.timedelta(hours=1)
+    assert len(stored._versions()) == 8
+    assert len(merge((5, 7, None, "PROCESSING", later))) == 1
+    files = {p for p in stored.read().inputFiles()}
+    assert merge((5, 7, None, "PROCESSING", later), (9, 7, None, "RECEIVED", T0), (3, 999, None, "PENDING", later)) == set()
+    assert set(stored.read().inputFiles()) == files
+    merge((6, None, "a_2.csv", "PENDING", T0), (7, 7, None, "PROCESSED", later))
+    status = {r.job_id: r.status for r in stored.read().collect()}
+    assert status == {i: "PROCESSED" if i == 7 else "PENDING" if i % 5 == 2 else "RECEIVED" for i in range(100)}
