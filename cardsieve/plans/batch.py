@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.constants import ACCEPTED
 from cardsieve.functions import STRICT_RULES, file_id_from_path, ntz_literal
-from cardsieve.operators import ledger, loading, reports, validation
+from cardsieve.operators import card_activity, ledger, loading, reports, resends, validation
 from cardsieve.operators.feedback import merchant_reject_feedback as feedback_rows
 from cardsieve.operators.scorecards import monthly_spend
 from cardsieve.plans import tables_jobs
@@ -207,6 +208,7 @@ class VersionedTransactions:
         self.spark = spark
         self.rows_path = f"{root.rstrip('/')}/rows"
         self.current = SnapshotTable(spark, f"{root.rstrip('/')}/current")
+        self.recovered = SnapshotTable(spark, f"{root.rstrip('/')}/recovered")
 
     def upsert(self, validated: DataFrame, standard: DataFrame, batch_id: int) -> None:
         gated = loading.gated_versions(validated)
@@ -220,19 +222,47 @@ class VersionedTransactions:
             pointer = newest.select("file_id", "at.*")
         self.current.replace(pointer)
 
+    def recover(self, lines: DataFrame) -> DataFrame:
+        """Repair the rejected lines of all current versions, load those that pass, and return them.
+
+        ``lines`` are submission lines with their original text. Recovered rows and those that
+        stay rejected, with their reason, are stored as a whole: running again adds nothing.
+        """
+        current = lines.join(small_side(self.current.read()), VERSION, "left_semi")
+        return self.recovered.replace(resends.repair_rejected_rows(current)).where(F.col("reject_reason") == ACCEPTED)
+
     def read(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.rows_path)
-        return (rows.join(small_side(self.current.read()), [*VERSION, "batch_id"], "left_semi")
-                .drop("batch_id"))
+        current = small_side(self.current.read())
+        rows = self.spark.read.parquet(self.rows_path).join(current, [*VERSION, "batch_id"], "left_semi").drop("batch_id")
+        if not self.recovered.exists():
+            return rows
+        repaired = self.recovered.read().where(F.col("reject_reason") == ACCEPTED).drop("first_reason")
+        return rows.unionByName(repaired.join(current, VERSION, "left_semi"))
 
 
-def upsert_transactions_by_file(spark: SparkSession, base: str) -> DataFrame:
+def _current_transactions(spark: SparkSession, base: str) -> VersionedTransactions:
+    """A transactions table with the latest loadable version of every file."""
     t = SourceTables(spark, base)
     lines = read_submission_files(t.submission_rows)
     validated = validation.validate_submissions(lines, t.landed_files)
     table = VersionedTransactions(spark, new_run_folder(spark, "transactions"))
     table.upsert(validated, validation.standard_versions(t.landed_files), batch_id=1)
-    return table.read().select(*loading.TRANSACTION_COLUMNS)
+    return table
+
+
+def upsert_transactions_by_file(spark: SparkSession, base: str) -> DataFrame:
+    return _current_transactions(spark, base).read().select(*loading.TRANSACTION_COLUMNS)
+
+
+def recover_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Load the rejected lines whose amount or date was only written differently, and return them."""
+    lines = read_submission_files(SourceTables(spark, base).submission_rows)
+    return _current_transactions(spark, base).recover(lines).drop("reject_reason")
+
+
+def card_activity_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every current transaction with its card's earlier activity."""
+    return card_activity.card_activity_features(upsert_transactions_by_file(spark, base))
 
 
 def monthly_spend_by_category(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 
-from cardsieve.operators import files, ledger, loading, merchants, profiling, reports, scorecards
+from cardsieve.operators import files, ledger, loading, merchants, profiling, reports, resends, scorecards
 from cardsieve.operators import summary, validation
 from cardsieve.operators.validation import header_checks
 from cardsieve.sources import SourceTables, landed_versions, read_submission_files
@@ -267,6 +267,11 @@ def resent_file_changes(spark: SparkSession, base: str) -> DataFrame:
     return profiling.resent_file_changes(_lines(spark, base), versions)
 
 
+def resent_rejections_outcome(spark: SparkSession, base: str) -> DataFrame:
+    return resends.resent_rejections_outcome(
+        validate_submissions(spark, base), validation.standard_versions(SourceTables(spark, base).landed_files))
+
+
 def repeated_lines_in_files(spark: SparkSession, base: str) -> DataFrame:
     return profiling.repeated_lines_in_files(_lines(spark, base))
 
