@@ -5,13 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Largest number of rows a join side may have to be broadcast; above it the
 # join is left to a shuffle join (with AQE skew handling).
 BROADCAST_MAX_ROWS_KEY = "cardsieve.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+# Largest size of such a side, since few rows can hold much text.
+BROADCAST_MAX_BYTES_KEY = "cardsieve.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 100_000_000
 
 
 def build_session(master: str = "local[*]", app_name: str = "cardsieve",
@@ -75,19 +79,35 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/cardsieve/{purpose}/{uuid.uuid4().hex}"
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    value = spark.conf.get(BROADCAST_MAX_ROWS_KEY, None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+def _setting(spark: SparkSession, key: str, default: int) -> int:
+    return int(spark.conf.get(key, None) or default)
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: 8 for a number, and the length of texts and nested values."""
+    size = F.lit(0)
+    for place, field in enumerate(df.schema.fields):
+        column = df[place]
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(column), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+        else:
+            size = size + 8
+    return size
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, stopping early)."""
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has few enough rows and bytes; rows beyond the bound aren't looked at."""
+    spark = df.sparkSession
+    limit = _setting(spark, BROADCAST_MAX_ROWS_KEY, DEFAULT_BROADCAST_MAX_ROWS) if max_rows is None else max_rows
+    first = df.limit(limit + 1)
+    size = first.agg(F.count("*"), F.coalesce(F.sum(_row_bytes(first)), F.lit(0))).first()
+    return size[0] <= limit and size[1] <= _setting(spark, BROADCAST_MAX_BYTES_KEY, DEFAULT_BROADCAST_MAX_BYTES)
 
 
 def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+    """Mark ``df`` for broadcast only when it is proven small, in rows and in bytes.
 
     Beyond the bound the frame is returned unchanged, so the join falls back to
     a shuffle join, where adaptive execution splits skewed partitions.

@@ -30,6 +30,13 @@ def test_no_job_evaluates_python(spark, data_dir):
         assert "EvalPython" not in plan, name
 
 
+def test_few_but_large_rows_are_not_broadcast(spark):
+    from cardsieve.session import fits_broadcast
+    texts = spark.range(30).selectExpr("id", "repeat('x', 5000000) AS text")
+    assert not fits_broadcast(texts) and fits_broadcast(texts.limit(3)) and not fits_broadcast(texts.select("id"), max_rows=29)
+    assert not fits_broadcast(texts.selectExpr("array(struct(text)) AS nested")) and fits_broadcast(texts.limit(0))
+
+
 def test_small_sides_are_broadcast(spark, data_dir):
     plan = _plan(tables_jobs.validate_submissions(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
