@@ -28,11 +28,16 @@ SEED = 11
 #: Texts further away than this quantile of a language's own ones are rejected.
 REJECT_QUANTILE = 0.002
 
-_LETTER = re.compile(r"[^\W\d_]")
+_NO_DIGIT = re.compile(r"[^\W\d_]")
 _ONLY_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _PIECE = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions, circled and Roman numerals are none."""
+    return any(found[0].isalpha() for found in _NO_DIGIT.finditer(text))
+
+
 def gram_counts(text: str) -> np.ndarray:
     """Hashed counts of the trigrams in a text's lower-case words, word ends included."""
     counts = np.zeros(DIMENSIONS)
@@ -79,7 +84,7 @@ class Centroids:
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """(language, cosine, rejected)."""
-        if not text or not len(self.centres) or not _LETTER.search(text):
+        if not text or not len(self.centres) or not has_letter(text):
             return UNKNOWN, 0.0, True
         cosines = self.centres @ self.vector(text)
         best = int(cosines.argmax())
@@ -112,7 +117,7 @@ def learn_centroids(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "text"])
-        vectors = np.array([plain.vector(t) for t in group.text if _LETTER.search(t)], dtype=np.float32)
+        vectors = np.array([plain.vector(t) for t in group.text if has_letter(t)], dtype=np.float32)
         if not len(vectors):
             return pd.DataFrame({"lang": [], "centre": [], "least": []})
         centres = cluster(vectors, centroids)

@@ -18,12 +18,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
             for i, lang in enumerate(pick.choices(["aa", "bb", "cc"], weights=[8, 2, 1], k=600))]
     docs = spark.createDataFrame(rows[:400] + [(1, None, "aa", None), (2, "ka ri", None, None), (3, "12 !", "aa", None)], DOCS)
     model = language.learn_centroids(docs, sample_per_language=100)
-    odd = [(1000, None, None, None), (1001, "", None, None), (1002, "12 ?!", None, None), (None, "ka " * 500_000, None, None),
+    odd = [(1000, None, None, None), (1001, "", None, None), (1002, "12 ?!", None, None), (1004, "½ ² ① Ⅷ", None, None), (None, "ka " * 500_000, None, None),
            (1003, "ξψω ξψω ωωψ", None, None)]
     got = {r.doc_id: r for r in language.identify_languages(spark.createDataFrame(rows[400:] + odd, DOCS), model).collect()}
     assert sum(got[i].lang_pred == lang for i, _, lang, _ in rows[400:]) >= 198
     assert all(0 <= r.score <= 1 for r in got.values())
-    assert [(got[i].lang_pred, got[i].score) for i in (1000, 1001, 1002)] == [("und", 0.0)] * 3
+    assert [(got[i].lang_pred, got[i].score) for i in (1000, 1001, 1002, 1004)] == [("und", 0.0)] * 4
     assert got[None].lang_pred == "aa" and got[1003].rejected
 
 
