@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 from math import isqrt
 
 import pyarrow as pa
@@ -36,19 +37,22 @@ _FOUND = re.compile(r"""
         | (?i:password|passwd|token|secret|api[_-]?key) ["']? \s{0,3} [=:] \s{0,3} (?:
             "(?:[^"\\\n]|\\.){8,}+(?=") | '(?:[^'\\\n]|\\.){8,}+(?=') | ["']?(?:[^\s"']|["'](?=\w)){8,}+ ) )
   | (?P<account> (?<![A-Za-z0-9]) [A-Z]{2}\d{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})? (?![A-Za-z0-9]) )
+  | (?<![\w:.]) (?P<long_address> (?:[0-9A-Fa-f]{0,4}:){2,7} [0-9A-Fa-f]{0,4} ) (?![\w:])
   | (?<![\w.+-]) (?:
         (?: (?P<date> \d{4}-\d\d-\d\d | \d\d?[./]\d\d?[./]\d{4} )
-          | (?P<address> \d{1,3} (?:\.\d{1,3}){3} ) ) (?! [.-]?\d | [A-Za-z_] )
+          | (?P<identity> \d{3}-\d\d-\d{4} )
+          | (?P<address> \d{1,3} (?:\.\d{1,3}){3} ) ) (?! [.-]?\d | (?!T\d\d:) [A-Za-z_] )
       | (?P<card> \d{13,19} | \d{4} (?:[ -]?\d{4}){3} | \d{4} [ -]? \d{6} [ -]? \d{4,5} ) (?! \.?\d | [A-Za-z_] )
       | (?P<digits> \d (?:[ -]?\d){12,18} ) (?! [.-]?\d | [A-Za-z_] )
     )
-  | (?P<phone> (?<![\w+]) (?: \+\d{1,3} [ .-]? \(?\d{1,4}\)? (?:[ .-]?\d{2,4}){2,4} | \(\d{3}\)[ ]?\d{3}-\d{4} ) (?!\d) )
+  | (?P<phone> (?<![\w+]) (?: \+\d{1,3} [ .-]? \(?\d{1,4}\)? (?:[ .-]?\d{2,4}){2,4} | \(\d{3}\)[ ]?\d{3}-\d{4}
+        | (?<!\d[.-]) \d{3}(?:-\d{3}-|\.\d{3}\.)\d{4} (?![.-]?\d) ) (?!\d) )
 """, re.VERBOSE)
 #: A card number in groups of any size, perhaps with other numbers behind it.
 _DIGITS = re.compile(r"\d(?:[ -]?\d){12,18}(?![.-]?\d|[A-Za-z_])")
 #: No card number is written in more groups.
 CARD_GROUPS = 5
-_MAY_HOLD = re.compile(r"[\d@]|(?i:password|passwd|token|secret|key)[\"']?\s{0,3}[=:]")
+_MAY_HOLD = re.compile(r"[\d@]|::|(?i:password|passwd|token|secret|key)[\"']?\s{0,3}[=:]")
 
 
 @lru_cache(maxsize=10_000)
@@ -73,6 +77,12 @@ def _account_number(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4]))
 
 
+def _is_identity(text: str) -> bool:
+    """Whether such a nine-digit identity number can exist."""
+    area, group, serial = text.split("-")
+    return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
+
 def _day(text: str) -> tuple[int, str] | None:
     """The ordinal of a date, and its format; null if no such day exists in the range."""
     parts = re.split(r"[-./]", text)
@@ -158,6 +168,18 @@ class Pseudonymizer:
             if max(parts) > 255:
                 return None
             return ".".join(map(str, self.permute(int.from_bytes(parts), 1 << 32, kind).to_bytes(4)))
+        if kind == "long_address":
+            try:
+                return str(IPv6Address(self.permute(int(IPv6Address(text)), 1 << 128, kind)))
+            except AddressValueError:  # a time, for example
+                return None
+        if kind == "identity":
+            if not _is_identity(text):
+                return None
+            new = self.characters(text, kind)
+            while not _is_identity(new):  # the permutation is repeated until it gives a valid number
+                new = self.characters(new, kind)
+            return new
         if kind == "account":
             plain = text.replace(" ", "")
             if len(plain) < 12 or _account_number(plain) % 97 != 1:
@@ -240,11 +262,14 @@ class Pseudonymizer:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``n_replaced``: a map from kind to number of values.
 
-    Kinds are card (valid check digit), account (valid by 97), phone, date (a day from
-    1900 to 2099), address (IPv4), email and credential. Values that fail their check stay
-    as they are. A null text stays null with an empty map; repeated rows get the same
+    Kinds are card (valid check digit), account (valid by 97), phone, identity (numbers such
+    as 123-45-6789), date (a day from 1900 to 2099), address (IPv4), long_address (IPv6), email
+    and credential. Values that fail their check stay as they are. Without a key anyone could
+    undo the pseudonyms, so an empty one is refused. A null text stays null with an empty map; repeated rows get the same
     result. All other columns come back unchanged, but for one named n_replaced.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = Pseudonymizer(key.encode())

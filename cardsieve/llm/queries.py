@@ -6,6 +6,8 @@ with digests in place of the texts.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from cardsieve.llm import (decontamination, language, lines, mixing, passages, p
                            token_archive, warc)
 from cardsieve.session import new_run_folder
 
-#: The setting that holds the secret of the pseudonyms; without it they can be undone by anyone.
+#: The setting that holds the secret of the pseudonyms. Without it each run takes a secret of its
+#: own, so that its pseudonyms can't be linked to those of other runs.
 PSEUDONYM_KEY = "cardsieve.pseudonyms.key"
 
 
@@ -68,7 +71,7 @@ def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for the personal data in its text."""
     docs = documents(spark, folder).select("doc_id", "text")
-    return pseudonyms.pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY, ""))
+    return pseudonyms.pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY, "") or secrets.token_hex())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
