@@ -254,7 +254,8 @@ def _search(index: PassageIndex, ids: list, parts: list[np.ndarray]) -> Iterator
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all columns come back unchanged.
 
-    Rows without doc_id are judged together: if one holds a passage, all go.
+    Each row is judged by its own text, also where an id is missing or repeated.
     """
-    marked = materialize(find_passages(docs, benchmark, max_edits).select(F.col("doc_id").alias("_marked")).distinct(), "passages")
-    return docs.join(marked, docs["doc_id"].eqNullSafe(marked["_marked"]), "left_anti")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    marked = materialize(find_passages(rows, benchmark, max_edits).select(F.col("doc_id").alias("_marked")).distinct(), "passages")
+    return docs.join(marked, F.xxhash64(docs["doc_id"], docs["text"]) == marked["_marked"], "left_anti")

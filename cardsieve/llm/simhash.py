@@ -53,16 +53,19 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint as a signed 64-bit number) of every document."""
+    """(doc_id, row_key, fingerprint as a signed 64-bit number) of every document.
+
+    ``row_key`` is a hash of id and text, by which a row is known where its id is missing or repeated.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints.view(np.int64))],
+                                             ["doc_id", "row_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), utf8("text").alias("text")).mapInArrow(
+        run, "doc_id long, row_key long, fingerprint long")
 
 
 class BKForest:
@@ -173,6 +176,12 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return sharded.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "a long, b long").distinct()
 
 
+def _roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, root) of all fingerprints that are linked to another."""
+    return connected_components(near_links(distinct.select("fingerprint"), max_bits)).select(
+        F.col("node").alias("fingerprint"), "root")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every document: (doc_id, fingerprint, component_id).
@@ -186,9 +195,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits)).select(
-        F.col("node").alias("fingerprint"), "root")
-    linked = materialize(distinct.join(roots, "fingerprint"), "fingerprints")
+    linked = materialize(distinct.join(_roots(distinct, max_bits), "fingerprint"), "fingerprints")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("linked_id"))
     groups = distinct.join(linked.join(smallest, "root").select("fingerprint", "linked_id"), "fingerprint", "left")
     groups = groups.select("fingerprint", F.coalesce("linked_id", "first_id").alias("component_id"))
@@ -200,11 +207,15 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest doc_id.
 
-    Rows that repeat a doc_id stay once; a row without doc_id stays only if its whole
-    group has none. All columns are returned as they came.
+    A row without doc_id stays only if its whole group has none. Of rows that repeat both id
+    and text one stays; different texts under one id are documents of their own. All columns
+    are returned as they came.
     """
-    kept = near_duplicate_groups(docs, shingle_words, max_bits).filter(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    nameless = docs.filter("doc_id is null").join(kept, F.col("kept_id").isNull(), "left_semi")  # no or one row of kept
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")  # whose order the next step can use again
-    return named.dropDuplicates(["doc_id"]).union(nameless.dropDuplicates(["doc_id"]))
+    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")).alias("first")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first), "fingerprints")
+    grouped = distinct.join(_roots(distinct, max_bits), "fingerprint", "left")
+    kept = grouped.groupBy(F.coalesce("root", "fingerprint").alias("root")).agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.row_key").alias("_kept"))
+    found = docs.join(kept, F.xxhash64(docs["doc_id"], docs["text"]) == kept["_kept"])  # its order serves the next step too
+    return found.dropDuplicates(["_kept"]).drop("_kept")
