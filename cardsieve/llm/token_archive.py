@@ -72,9 +72,6 @@ class TextEncoder:
         self.has_space = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.has_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_SPACE_MARK)]] = True
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-
     def _learn(self, words: list[str]) -> None:
         lines = [" " + " ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
         found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
@@ -85,14 +82,17 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed."""
-        split = [text.split(" ") if self.by_word else [text] for text in texts]
-        split = [[text] if any(not w or w[0].isspace() for w in words[1:]) else words for text, words in zip(texts, split)]
+        split = [text.split(" ") if self.by_word and "  " not in text and text[-1:] != " " else [text] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in dict.fromkeys(w for words in split for w in words[1:]) if w not in self.known]
-        if new:
+        new = set().union(*(words[1:] for words in split)).difference(self.known)
+        if unfit := {w for w in new if w[0].isspace()}:
+            split = [words if unfit.isdisjoint(words[1:]) else [text] for text, words in zip(texts, split)]
+        if new := list(new - unfit):
             self._learn(new)
-        return [self.whole(first) + b"".join(map(self.known.__getitem__, words)) for first, *words in split]
+        begin = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
+        return [np.array(first.ids, dtype=self.dtype).tobytes() + b"".join(map(self.known.__getitem__, words[1:]))
+                for first, words in zip(begin, split)]
 
 
 @lru_cache(maxsize=1)
