@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.session import materialize, small_side
+
 SEED = 17
 #: Rates above this are drawn as a sum of Poisson variables of at most this mean each.
 LARGEST_STEP = 16.0
@@ -62,14 +64,17 @@ def replicate(docs: DataFrame, rates: DataFrame, by: str = "source", key: str =
     """``docs`` in random order, each row as often as drawn for it with its source's rate.
 
     ``rates`` holds (source, rate); a source that it lacks isn't drawn. A null source
-    counts as a source. Rows that repeat a key are drawn alike, and so are all rows
-    without one. The columns come back unchanged. ``order_column`` names one to add: a
-    number by which the rows can be put in the same random order again.
+    counts as a source. Rows that repeat both key and text are drawn alike. The columns come
+    back unchanged. ``order_column`` names one to add, in place of any of that name: a number
+    by which the rows can be put in the same random order again.
     """
     steps = F.greatest(F.ceil(F.col("rate") / LARGEST_STEP), F.lit(1)).cast("int")
     drawn = rates.filter("rate > 0").select(
         F.col("source").alias("_source"), steps.alias("_steps"), _distribution(F.col("rate") / steps).alias("_upto"))
-    rows = docs.select(F.struct("*").alias("_row"), F.col(by).alias("_by"), F.col(key).alias("_key"))
+    kept = [c for c in docs.columns if c != order_column]
+    row_key = F.xxhash64(F.col(key), F.col("text"))  # different texts under one id are drawn apart
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("_row"), F.col(by).alias("_by"), row_key.alias("_key"))
+    drawn = small_side(materialize(drawn, "repetition-rates"))  # a row for each source, so no source gathers in one task
     rows = rows.join(drawn, rows["_by"].eqNullSafe(drawn["_source"])).select("_row", "_key", "_steps", "_upto")
     draws = F.transform(F.sequence(F.lit(1), F.col("_steps")), lambda step: _uniform(F.lit(seed), F.col("_key"), step))
     copies = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("_upto", lambda p: p <= u)))

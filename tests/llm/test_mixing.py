@@ -39,6 +39,14 @@ def test_shares_follow_the_weights_and_order_is_random(spark):
     assert got == [(r.doc_id, r.source) for r in mixing.mix_sources(docs.repartition(7), weights).collect()]
 
 
+def test_no_shuffle_by_source(spark):
+    docs = spark.createDataFrame([(i, str(i), "en", "one", None) for i in range(50)], DOCS)
+    mixed = mixing.replicate(docs, spark.createDataFrame([("one", 2.0)], "source string, rate double"), order_column="rate")
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    assert mixed.columns == ["doc_id", "text", "lang", "source", "rate"]
+
+
 def test_null_and_empty_rows(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).collect() == []
     rows = [(i, "abc", None, None, None) for i in range(500)] + [(None, None, None, "no text", None)]
