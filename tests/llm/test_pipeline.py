@@ -1,4 +1,4 @@
-"""The whole corpus pipeline on odd documents, and learning that leaves held-out rows alone."""
+"""The whole corpus pipeline on odd documents, and learning that leaves held-out rows alone. All texts are made up for the test."""
 
 import random
 import zlib
