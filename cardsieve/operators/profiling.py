@@ -89,7 +89,9 @@ def resent_file_changes(lines: DataFrame, versions: DataFrame) -> DataFrame:
     resent = (chain.where(F.col("next_landed_at").isNotNull())
               .select("file_id", F.col("next_landed_at").alias("landed_at"),
                       F.col("landed_at").alias("prev_landed_at")))
-    counts = lines.groupBy(*VERSION, *RAW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    again = small_side(resent.select("file_id").distinct())  # lines of files sent once need no grouping
+    counts = (lines.join(again, "file_id", "left_semi").groupBy(*VERSION, *RAW_FIELDS)
+              .agg(F.count(F.lit(1)).alias("n")))
     chain_small = small_side(chain.where(F.col("next_landed_at").isNotNull()))
     as_old = (counts.join(chain_small, VERSION)
               .select("file_id", F.col("next_landed_at").alias("landed_at"), *RAW_FIELDS,

@@ -1,4 +1,4 @@
-"""Ingestion that stops at any step, takes files in landing order, and follows any rule list."""
+"""Ingestion that stops at any step, takes files in landing order, and follows any rule list. All rows are made up for the test."""
 
 import datetime as dt
 import logging
