@@ -182,6 +182,15 @@ def new_landings(landed_files: DataFrame, job_info: DataFrame) -> DataFrame:
             .select("file_id", "landed_at"))
 
 
+def with_landing(job_info: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Every job with the ``landed_at`` of its landing: the k-th job of a file id belongs to
+    the k-th landing of that file id. It is null for a job without landing."""
+    jobs = job_info.withColumn("k", F.row_number().over(Window.partitionBy("file_id").orderBy("job_id")))
+    landings = landed_versions(landed_files).select("file_id", "landed_at").withColumn(
+        "k", F.row_number().over(Window.partitionBy("file_id").orderBy("landed_at")))
+    return jobs.join(landings, ["file_id", "k"], "left").drop("k")
+
+
 def unregistered(landed_files: DataFrame, job_info: DataFrame, only_new: bool) -> DataFrame:
     """(file_id, landed_at) of the landings that need a job."""
     if only_new:

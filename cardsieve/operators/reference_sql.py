@@ -212,6 +212,15 @@ VALIDATE_SUBMISSIONS = "WITH " + TAGGED + "," + LANDED + r"""
 SELECT t.* FROM tagged t
 WHERE (t.file_id, t.landed_at) IN (SELECT (file_id, landed_at) FROM headers WHERE header_ok)"""
 
+CARD_TRAVEL_ALERTS = "WITH " + CONFORMED + "," + LANDED + r""",
+uses AS (
+  SELECT DISTINCT card_id, date_value AS at, merchant_state AS state FROM conformed
+  WHERE reject_reason = '-' AND date_value IS NOT NULL AND state IS NOT NULL AND lower(use_chip) <> 'online'
+    AND (file_id, landed_at) IN (SELECT (file_id, landed_at) FROM headers WHERE header_ok))
+SELECT a.card_id, a.at AS first_date, a.state AS first_state, b.at AS second_date, b.state AS second_state
+FROM uses a JOIN uses b ON a.card_id = b.card_id AND a.state <> b.state AND b.at <= a.at + INTERVAL 60 MINUTE
+  AND (b.at > a.at OR (b.at = a.at AND a.state < b.state))"""
+
 QUALITY_SUMMARY = "WITH " + CONFORMED + "," + LANDED + "," + COUNTERS + r""",
 versions AS (
   SELECT file_id, landed_at FROM landed WHERE header IS NOT NULL
@@ -651,6 +660,7 @@ BY_QUERY = {
     "merchant_info_quality": MERCHANT_INFO_QUALITY,
     "file_failure_reasons": FILE_FAILURE_REASONS,
     "generate_file_reports": GENERATE_FILE_REPORTS,
+    "stream_card_travel_alerts": CARD_TRAVEL_ALERTS,
     "ingest_batch_end_to_end": INGEST_BATCH_END_TO_END,
     "close_out_ledger": CLOSE_OUT_LEDGER,
     "apply_status_changes": APPLY_STATUS_CHANGES,

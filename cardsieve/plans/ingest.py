@@ -9,6 +9,7 @@ Storage layout under a job root (any Hadoop file-system URI)::
     lines/batch_id=N/verdict=accepted|rejected/landing_day=D/folder=H/   headered CSV, a folder per version
     summaries/batch_id=N/folder=H/     headered CSV, one folder per version
     loads/batch_id=N/              versions whose accepted rows belong to the transactions table (Parquet)
+    reruns/batch_id=N/             known jobs that batch N takes again, each with its landing (Parquet)
     reports/batch_id=N/            one report record per reported version (Parquet)
     outcomes/batch_id=N/           final status and counts per version (Parquet)
     steps/N/K                      marker: step K of batch N is done
@@ -207,16 +208,20 @@ class IngestBatch:
                        F.when(succeeded, F.lit(PROCESSED)).otherwise(F.lit(FAILED)))
         self._record(3, self.status, taken)
 
+    def without_entry(self, kind: str, versions: DataFrame) -> DataFrame:
+        """Those of ``versions`` that have no entry in ``kind`` yet: all, since their landings are new."""
+        return versions
+
     def load(self) -> None:
         """Publish the versions that can be loaded; each one's rows are loaded completely or not at all."""
-        self._store("loads", lambda: self.status.where("loaded").select(*VERSION))
+        self._store("loads", lambda: self.without_entry("loads", self.status.where("loaded").select(*VERSION)))
         self.settle(F.col("loaded"))
 
     def write_reports(self) -> None:
         """Store a report record for each loaded version with a known merchant."""
         going_on = F.col("loaded") & (name_length(F.col("file_id")) <= MAX_FILE_ID_LENGTH)
         self._record(4, self.status, F.when(going_on, F.lit(GENERATING_REPORT)))
-        self._store("reports", lambda: reports.generate_file_reports(self.status, self.rules))
+        self._store("reports", lambda: self.without_entry("reports", reports.generate_file_reports(self.status, self.rules)))
         self._record(5, self.status, F.when(going_on, F.when(F.col("reported"), F.lit(INGESTION_COMPLETE))
                                             .otherwise(F.lit(FAILED))))
 
@@ -225,6 +230,16 @@ class IngestBatch:
         self._store("outcomes", lambda: reports.ingest_outcome(self.status))
         mark_complete(self.spark, self.store.commits(), self.batch_id)
 
+    def run(self) -> None:
+        """Take the versions through every step."""
+        self.register()
+        self.validate()
+        self.write_lines()
+        self.write_summaries()
+        self.load()
+        self.write_reports()
+        self.finish()
+
 
 def ingest_versions(landed: DataFrame, submission_rows: DataFrame, merchant_info: DataFrame | None, store: IngestStore,
                     batch_id: int, **options) -> DataFrame:
@@ -235,14 +250,7 @@ def ingest_versions(landed: DataFrame, submission_rows: DataFrame, merchant_info
     """
     spark = landed.sparkSession
     if batch_id not in marked_complete(spark, store.commits()):
-        batch = IngestBatch(landed, submission_rows, store, batch_id, merchant_info, **options)
-        batch.register()
-        batch.validate()
-        batch.write_lines()
-        batch.write_summaries()
-        batch.load()
-        batch.write_reports()
-        batch.finish()
+        IngestBatch(landed, submission_rows, store, batch_id, merchant_info, **options).run()
     return spark.read.parquet(store.path("outcomes", batch_id))
 
 
@@ -263,8 +271,11 @@ def complete_batches(spark: SparkSession, store: IngestStore, kind: str) -> Data
 
 
 def stored_transactions(spark: SparkSession, store: IngestStore) -> DataFrame:
-    """The transactions table: the accepted rows of all published versions, with their batch."""
-    published = small_side(complete_batches(spark, store, "loads"))
+    """The transactions table: the accepted rows of all published versions, with their batch.
+
+    A version counts once, also where a stopped batch is completed after another one has loaded it.
+    """
+    published = small_side(complete_batches(spark, store, "loads").groupBy(*VERSION).agg(F.min("batch_id").alias("batch_id")))
     rows = complete_batches(spark, store, "rows").where(F.col("reject_reason") == ACCEPTED)
     return (rows.join(published, ["batch_id", *VERSION], "left_semi")
             .drop("id", "date").withColumnsRenamed({"loaded_id": "id", "loaded_date": "date"})
@@ -286,15 +297,17 @@ def latest_outputs(spark: SparkSession, root: str, kind: str = "summaries") -> D
 
     ``kind`` is ``summaries``, ``lines``, ``reports`` or ``outcomes``. Re-sent
     files keep every version's outputs in their batch folders; readers see only
-    the version with the largest landing time per file id. The newest-version
-    list has one row per file id and is broadcast when its size allows.
+    the version with the largest landing time per file id, as its latest batch wrote
+    it; a report is written once and stays. The newest-version list has one row per
+    file id and is broadcast when its size allows.
     """
     store = IngestStore(root)
     newest = complete_batches(spark, store, "outcomes").groupBy("file_id").agg(
-        F.max("landed_at").alias("landed_at"))
+        F.max(F.struct("landed_at", "batch_id")).alias("at")).select("file_id", "at.*")
     if kind in ("summaries", "lines"):
         data = (spark.read.options(**CSV_OPTIONS).csv(store.path(kind)).where(_is_complete(spark, store))
                 .withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")))
     else:
         data = complete_batches(spark, store, kind)
-    return data.join(small_side(newest), VERSION, "left_semi")
+    keys = VERSION if kind == "reports" else [*VERSION, "batch_id"]
+    return data.join(small_side(newest.select(*keys)), keys, "left_semi").select(data.columns)

@@ -7,6 +7,7 @@ which write each micro-batch to its own folder (overwritten on retry), so a
 re-executed micro-batch never counts twice.
 """
 
+from cardsieve.streaming.card_travel import stream_card_travel_alerts
 from cardsieve.streaming.ingest import (
     resume_ingest_after_stop, stream_ingest_landing_zone, stream_ingest_progress,
 )
@@ -17,7 +18,8 @@ from cardsieve.streaming.summaries import (
 )
 
 __all__ = [
-    "resume_ingest_after_stop", "stream_daily_volume_with_watermark", "stream_ingest_landing_zone", "stream_ingest_progress",
+    "resume_ingest_after_stop", "stream_card_travel_alerts", "stream_daily_volume_with_watermark",
+    "stream_ingest_landing_zone", "stream_ingest_progress",
     "stream_landing_hourly_volume", "stream_ledger_current", "stream_quality_summary",
     "stream_reject_rate_alerts",
 ]

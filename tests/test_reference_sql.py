@@ -67,6 +67,7 @@ JOBS = {
     "stream_ledger_current": streaming.stream_ledger_current,
     "stream_reject_rate_alerts": streaming.stream_reject_rate_alerts,
     "stream_landing_hourly_volume": streaming.stream_landing_hourly_volume,
+    "stream_card_travel_alerts": streaming.stream_card_travel_alerts,
 }
 
 # Jobs that run whole write paths; checked on the smallest folder only.
