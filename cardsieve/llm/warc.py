@@ -7,11 +7,14 @@ The reader takes whole folders of ``.warc.gz`` and ``.warc`` files. Where a memb
 record fails its checks, it searches for the next one that passes them, goes on from
 there, and reports the bytes between as a gap. Because any valid member can be found
 that way, a large compressed file is read by several tasks, each from its own place on.
+A large uncompressed file is first cut at record starts, found from header to header.
+A gzip member may hold any number of records; one that fails its own checksum is a gap.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -31,6 +34,8 @@ REVISIT_BYTES = 100
 RANGE_BYTES = 32 << 20
 FILE_BYTES = 1 << 30
 PIECE = 1 << 16
+#: A gzip member is kept in memory up to this unpacked size, and unpacked again for its records above it.
+MEMBER_BYTES = 8 << 20
 #: Longest header that a record is believed to have.
 HEADER_BYTES = 1 << 20
 DEFAULT_DATE = "1970-01-01T00:00:00Z"
@@ -118,19 +123,43 @@ def write_archives(pages: DataFrame, folder: str, date: str = DEFAULT_DATE, file
 
 
 class _Source:
-    """A file read piece by piece at any position, with the last piece kept."""
+    """A file read piece by piece, with the last piece kept. Reading on never goes back in the file."""
 
-    def __init__(self, file, size: int):
-        self.file, self.size, self.base, self.data = file, size, 0, b""
+    def __init__(self, file, size: int, ahead: int = 64 * PIECE):
+        self.file, self.size, self.ahead, self.base, self.data = file, size, ahead, 0, b""
 
     def at(self, position: int, number: int) -> bytes:
         end = min(position + number, self.size)
         if position < self.base or end > self.base + len(self.data):
-            self.file.seek(position)
-            self.base, self.data = position, self.file.read(max(number, 64 * PIECE))
+            kept = self.data[position - self.base:] if position >= self.base else b""
+            self.file.seek(position + len(kept))
+            self.base, self.data = position, kept + self.file.read(max(number, self.ahead) - len(kept))
         return self.data[position - self.base:end - self.base]
 
 
+class _Unpacking:
+    """The unpacked bytes of the gzip member at ``start``, as a file to be read forwards."""
+
+    def __init__(self, source: _Source, start: int):
+        self.source, self.at, self.unpack, self.position = source, start, zlib.decompressobj(31), 0
+
+    def seek(self, position: int) -> None:
+        while self.position < position:
+            self.read(min(PIECE, position - self.position))
+
+    def read(self, number: int) -> bytes:
+        parts, missing = [], number
+        while missing and not self.unpack.eof:
+            packed = self.unpack.unconsumed_tail
+            if not packed:
+                packed = self.source.at(self.at, PIECE)
+                self.at += len(packed)
+            parts.append(self.unpack.decompress(packed, missing))
+            missing -= len(parts[-1])
+        self.position += number - missing
+        return b"".join(parts)
+
+
 def _parse(data: bytes) -> dict:
     """The fields of one whole record; ValueError says which check it fails."""
     if not _VERSION.match(data):
@@ -159,25 +188,39 @@ def _parse(data: bytes) -> dict:
             "refers_to": page_id_of(fields.get("warc-refers-to")), "payload": payload}
 
 
-def _member(source: _Source, start: int) -> tuple[dict, int]:
-    """The record in the gzip member at ``start``, and where the member ends."""
-    unpack, parts, at = zlib.decompressobj(31), [], start
+def _member(source: _Source, start: int) -> tuple[Iterator[dict], int]:
+    """The records and gaps in the gzip member at ``start``, and where the member ends."""
+    unpack, parts, at, size = zlib.decompressobj(31), [], start, 0
     while not unpack.eof:
-        piece = source.at(at, PIECE)
-        if not piece:
-            raise ValueError("the file ends within a member")
+        packed = unpack.unconsumed_tail
+        if not packed:
+            packed = source.at(at, PIECE)
+            at += len(packed)
+            if not packed:
+                raise ValueError("the file ends within a member")
         try:
-            parts.append(unpack.decompress(piece))
+            part = unpack.decompress(packed, MEMBER_BYTES)
         except zlib.error as error:
             raise ValueError(str(error)) from None
-        if at == start and not parts[0].startswith(b"WARC/"[:len(parts[0])]):
+        if not size and not part.startswith(b"WARC/"[:len(part)]):
             raise ValueError("no version line")
-        at += len(piece)
-    return _parse(b"".join(parts)), at - len(unpack.unused_data)
-
-
-def _plain(source: _Source, start: int) -> tuple[dict, int]:
-    """The uncompressed record at ``start``, and where it ends."""
+        size += len(part)
+        if size <= MEMBER_BYTES:
+            parts.append(part)
+        else:
+            parts.clear()
+    end = at - len(unpack.unused_data)
+    if size <= MEMBER_BYTES:
+        unpacked = _Source(io.BytesIO(b"".join(parts)), size)
+    else:
+        unpacked = _Source(_Unpacking(_Source(source.file, source.size), start), size)
+    rows = _walk(unpacked, 0, size, size, b"WARC/", _plain)
+    return (row | {"at_byte": start, "n_bytes": end - start, "unpacked_at": row["at_byte"], "unpacked_bytes": row["n_bytes"]}
+            for row in rows), end
+
+
+def _record_end(source: _Source, start: int) -> int:
+    """Where the uncompressed record at ``start`` ends by its header."""
     head = source.at(start, PIECE)
     if b"\r\n\r\n" not in head:
         head = source.at(start, HEADER_BYTES)
@@ -188,7 +231,13 @@ def _plain(source: _Source, start: int) -> tuple[dict, int]:
     end = start + len(head) + int(length[1]) + 4
     if end > source.size:
         raise ValueError("the file ends within a record")
-    return _parse(source.at(start, end - start)), end
+    return end
+
+
+def _plain(source: _Source, start: int) -> tuple[list[dict], int]:
+    """The uncompressed record at ``start``, and where it ends."""
+    end = _record_end(source, start)
+    return [_parse(source.at(start, end - start)) | {"at_byte": start, "n_bytes": end - start}], end
 
 
 def _next_valid(source: _Source, start: int, stop: int, mark: bytes, read) -> int:
@@ -211,28 +260,59 @@ def _next_valid(source: _Source, start: int, stop: int, mark: bytes, read) -> in
     return stop
 
 
-def read_range(file, size: int, start: int, stop: int, compressed: bool = True) -> Iterator[dict]:
-    """The records that start in [start, stop) of a WARC file, and the gaps right behind one of them.
-
-    A range after the file's beginning starts at its first valid record, and so leaves a
-    gap to the range that holds the record before it.
-    """
-    source, (mark, read) = _Source(file, size), (_GZIP, _member) if compressed else (b"WARC/", _plain)
-    at = start if start == 0 else _next_valid(source, start, stop, mark, read)
-    any_read = start == 0 or at < stop
-    while any_read and at < size:
+def _walk(source: _Source, at: int, stop: int, search_to: int, mark: bytes, read) -> Iterator[dict]:
+    """What starts in [at, stop), with a gap, up to ``search_to`` at most, wherever reading fails."""
+    while at < source.size:
         try:
-            record, end = read(source, at)
+            rows, end = read(source, at)
             if at >= stop:
                 return
-            yield record | {"at_byte": at, "n_bytes": end - at}
+            yield from rows
         except ValueError as error:
-            end = _next_valid(source, at + 1, size, mark, read)
+            if at >= search_to:
+                return
+            end = _next_valid(source, at + 1, search_to, mark, read)
             yield {"at_byte": at, "n_bytes": end - at, "gap": str(error)}
         at = end
 
 
+def read_range(file, size: int, start: int, stop: int, compressed: bool = True) -> Iterator[dict]:
+    """The records that start in [start, stop) of a WARC file, and the gaps right behind one of them.
+
+    In a compressed file, a range after the beginning starts at its first valid member, and so
+    leaves a gap to the range that holds the member before it. In an uncompressed file a range
+    must start where a record does (see :func:`cut_plain`), since a payload may hold whole records.
+    """
+    source = _Source(file, size)
+    if not compressed:
+        yield from _walk(source, start, stop, stop, b"WARC/", _plain)
+        return
+    at = start if start == 0 else _next_valid(source, start, stop, _GZIP, _member)
+    if start == 0 or at < stop:
+        yield from _walk(source, at, stop, size, _GZIP, _member)
+
+
+def cut_plain(file, size: int, step: int) -> Iterator[tuple[int, int]]:
+    """Ranges of at least ``step`` bytes of an uncompressed file, each from a record's start to another's.
+
+    Only headers and the ends of records are looked at, unless one of them is damaged.
+    """
+    source, start, at = _Source(file, size, PIECE), 0, 0
+    while at < size:
+        try:
+            end = _record_end(source, at)
+            if source.at(end - 4, 4) != b"\r\n\r\n":
+                raise ValueError("the record doesn't end where its content length says")
+            at = end
+        except ValueError:
+            at = _next_valid(source, at + 1, size, b"WARC/", _plain)
+        if at - start >= step or at == size:
+            yield start, at
+            start = at
+
+
 _COLUMNS = {"path": pa.string(), "at_byte": pa.int64(), "n_bytes": pa.int64(), "gap": pa.string(),
+            "unpacked_at": pa.int64(), "unpacked_bytes": pa.int64(),
             "record_type": pa.string(), "record_id": pa.string(), "page_id": pa.int64(), "target_uri": pa.string(),
             "payload_bytes": pa.int64(), "payload_digest": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()}
 
@@ -242,7 +322,8 @@ def read_archives(spark: SparkSession, folder: str, listed: DataFrame | None = N
     """Every record and every gap of the WARC files below ``folder``.
 
     Records have a null ``gap``; a gap has the reason why reading failed there, its
-    place and its length, and no other values. ``listed`` limits the reading to the
+    place and its length, and no other values. In compressed files ``at_byte`` and ``n_bytes``
+    are those of the gzip member, and ``unpacked_at`` and ``unpacked_bytes`` the place in it. ``listed`` limits the reading to the
     files that :func:`write_archives` returned; without it, all ``.warc.gz`` and
     ``.warc`` files are read. ``page_id`` and ``refers_to`` are null for records of
     other writers.
@@ -256,7 +337,7 @@ def read_archives(spark: SparkSession, folder: str, listed: DataFrame | None = N
                     rows, waiting = [], 0
                     for row in read_range(file, size, start, stop, path.endswith(".gz")):
                         rows.append(row | {"path": path})
-                        waiting += row["n_bytes"]
+                        waiting += row.get("unpacked_bytes") or row["n_bytes"]
                         if waiting > RANGE_BYTES // 4:
                             yield _rows(rows)
                             rows, waiting = [], 0
@@ -268,10 +349,20 @@ def read_archives(spark: SparkSession, folder: str, listed: DataFrame | None = N
     if listed is None:
         found = files.listing(folder, (".warc.gz", ".warc"))
         listed = spark.createDataFrame(found, "path string, n_bytes long")
-    step = F.when(F.col("path").endswith(".gz"), F.lit(range_bytes)).otherwise(F.greatest("n_bytes", F.lit(1)))
-    ranges = listed.filter("n_bytes > 0").withColumn("step", step).select(
-        "path", "n_bytes", "step", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_bytes") - 1, F.col("step"))).alias("start"))
-    ranges = ranges.select("path", "n_bytes", "start", F.least(F.col("start") + F.col("step"), "n_bytes").alias("stop"))
-    spread = ranges.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), "path", "start")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, size in zip(*(c.to_pylist() for c in batch.columns)):
+                if path.endswith(".gz"):
+                    found = [(at, min(at + range_bytes, size)) for at in range(0, size, range_bytes)]
+                else:
+                    with files.open_for_reading(path) as file:
+                        found = list(cut_plain(file, size, range_bytes))
+                yield pa.RecordBatch.from_pylist([{"path": path, "n_bytes": size, "start": a, "stop": b} for a, b in found])
+
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    whole = listed.filter("n_bytes > 0").select("path", "n_bytes").repartition(parts, "path")
+    ranges = whole.mapInArrow(cut, "path string, n_bytes long, start long, stop long")
+    spread = ranges.repartition(parts, "path", "start")
     types = {pa.string(): "string", pa.int64(): "long", pa.binary(): "binary"}
     return spread.mapInArrow(run, ", ".join(f"{n} {types[_COLUMNS[n]]}" for n in names))

@@ -78,6 +78,43 @@ def test_cut_file_and_plain_file():
     assert got == [0, 2, 3, 4] and gaps == [(len(plain[0]), len(plain[1]))]
 
 
+def test_member_with_several_records(monkeypatch):
+    plain = members(6, compressed=False)
+    broken = bytearray(plain[1])
+    broken[-20] ^= 1  # the payload no longer matches its digest
+    one = gzip.compress(plain[0] + bytes(broken) + plain[2])
+    data = one + gzip.compress(plain[3]) + gzip.compress(plain[4] + plain[5])
+    for kept in (warc.MEMBER_BYTES, 100):  # in memory, and unpacked again piece by piece
+        monkeypatch.setattr(warc, "MEMBER_BYTES", kept)
+        assert read(data) == ([0, 2, 3, 4, 5], [(0, len(one))])
+        assert read(data, step=300) == ([0, 2, 3, 4, 5], [(0, len(one))])
+        rows = list(warc.read_range(io.BytesIO(data), len(data), 0, len(one)))
+        assert [(r["unpacked_at"], r["unpacked_bytes"]) for r in rows] == [
+            (0, len(plain[0])), (len(plain[0]), len(broken)), (len(plain[0] + broken), len(plain[2]))]
+
+
+def test_file_compressed_in_one_piece_is_read_in_pieces():
+    plain = members(3000, compressed=False) + [warc._record(-1, "u", b"x" * 9_000_000, hashlib.sha256(b"x" * 9_000_000).hexdigest(),
+                                                            None, warc.DEFAULT_DATE)]
+    got, gaps = read(gzip.compress(b"".join(plain)))
+    assert got == [*range(3000), -1] and not gaps
+
+
+@pytest.mark.parametrize("step", [1, 1500, 10**6])
+def test_plain_file_in_ranges(spark, tmp_path, step):
+    inner = b"".join(members(3, compressed=False))  # a payload that is an archive itself
+    outer = warc._record(100, "u", inner, hashlib.sha256(inner).hexdigest(), None, warc.DEFAULT_DATE)
+    plain = members(8, compressed=False)
+    broken = plain[5].replace(b"WARC/1.1\r\nWARC-Type", b"WARC/9.9\r\nWARC-Type")
+    data = b"".join([*plain[:4], outer, plain[4], broken, *plain[6:]])
+    (tmp_path / "a.warc").write_bytes(data)
+    ranges = list(warc.cut_plain(io.BytesIO(data), len(data), step))
+    assert ranges[0][0] == 0 and ranges[-1][1] == len(data) and all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    rows = warc.read_archives(spark, str(tmp_path), range_bytes=step).collect()
+    assert sorted(r.page_id for r in rows if r.gap is None) == [0, 1, 2, 3, 4, 6, 7, 100]
+    assert [(r.at_byte, r.n_bytes) for r in rows if r.gap] == [(data.index(b"WARC/9.9"), len(broken))]
+
+
 def test_empty_table(spark, tmp_path):
     folder = str(tmp_path / "archive")
     listed = warc.write_archives(spark.createDataFrame([], PAGES), folder)
