@@ -48,3 +48,16 @@ def test_threshold_does_not_depend_on_how_many_of_a_label_were_drawn():
     some = ranking.rank_by_labels(x[drawn], good[drawn], share={True: 0.2, False: 1.0})
     for found in (every, some):
         assert abs((found.chances(x) >= 0.5).mean() - 0.85) < 0.02
+
+
+def test_every_labelled_document_takes_part(spark):
+    """Many small groups learn the same as one, also where one label is rare; measurements are made up for the test."""
+    pick = np.random.default_rng(7)
+    good = np.arange(3000) >= 60
+    x = pick.normal(good[:, None] * [1.0, -0.5], 1.0, (3000, 2))
+    rows = spark.createDataFrame([(i, x[i].tolist(), bool(good[i])) for i in range(3000)], "doc_id long, x array<double>, good boolean")
+    one = ranking.rank_by_labels(x, good)
+    for size in (3000, 200):
+        found = ranking.learn_from_labels(rows, size)
+        assert np.abs(found.weights / found.spread - one.weights / one.spread).max() < 0.15
+        assert (found.chances(x) < 0.5).sum() == 60  # the threshold is exact over all documents
