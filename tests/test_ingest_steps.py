@@ -129,6 +129,20 @@ def test_triggers_take_files_in_landing_order(spark, scratch, files_of_listing):
     assert job.progress().count() == 4 and job.outcomes().count() == 13
 
 
+def test_triggers_do_not_search_all_lines(spark, scratch):
+    """The lines are arranged by file when it is found: no trigger reads the whole table again."""
+    base = f"{scratch}/tables"
+    paths = [f"landing/20519_{i}.csv" for i in range(3)]
+    write_table(spark, base, "landed_files", [[(p, 9, T0, STANDARD_HEADER) for p in paths]])
+    write_table(spark, base, "submission_rows", [[line(path=p, id=str(i)) for i, p in enumerate(paths[:2])]])
+    write_table(spark, base, "merchant_info", [[("20519", "Shop", "Fuel", "ND")]])
+    job = LandingZoneIngest(spark, base, f"{scratch}/run", max_files_per_trigger=2)
+    job.discover()
+    os.rename(f"{base}/submission_rows.parquet", f"{scratch}/gone")
+    job.run()
+    assert sorted(r.id for r in job.transactions().collect()) == [0, 1] and job.outcomes().count() == 3
+
+
 def test_stop_between_copy_and_removal_loses_no_file(spark, scratch, monkeypatch):
     landing = f"{scratch}/landing"
     os.makedirs(f"{landing}/north")
