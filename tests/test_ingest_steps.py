@@ -182,3 +182,17 @@ def test_each_trigger_logs_its_line_totals(spark, scratch, caplog):
         quality_summary_stream(spark, f"{scratch}/tables", f"{scratch}/run", max_files_per_trigger=1)
     logged = sorted(r.getMessage().split(": ", 1)[1] for r in caplog.records if r.name == "cardsieve.streams")
     assert logged == ["{'total': 1, 'accepted': 1, 'rejected': 0}", "{'total': 2, 'accepted': 1, 'rejected': 1}"]
+
+
+def test_whole_blocks_of_lines_are_read_without_a_filter(spark, scratch):
+    files = [(f"landing/20519_{i}.csv", T0 + dt.timedelta(minutes=i)) for i in range(120)]
+    base = f"{scratch}/tables"
+    write_table(spark, base, "landed_files", [[(path, 9, at, STANDARD_HEADER) for path, at in files]])
+    write_table(spark, base, "submission_rows", [[line(path=path, landed_at=at) for path, at in files]])
+    write_table(spark, base, "merchant_info", [[("20519", "Shop", "Fuel", "ND")]])
+    job = LandingZoneIngest(spark, base, f"{scratch}/run")
+    job.discover()
+    for after, upto, filtered in ((0, 50, False), (50, 100, False), (0, 100, False), (100, 120, True), (10, 60, True)):
+        lines = job.read_lines(job.log.between(after, upto))[1]
+        assert sorted(r.path for r in lines.collect()) == sorted(path for path, _ in files[after:upto])
+        assert ("Filter" in lines._jdf.queryExecution().optimizedPlan().toString()) == filtered
