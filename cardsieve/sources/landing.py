@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +26,17 @@ def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a landing folder: ``path`` (``landing/`` and its place there),
     ``size_bytes`` and ``landed_at``, its modification time in UTC.
 
-    The listing comes from the file system itself and so holds empty files too. Names that
+    The listing comes from the file system itself and so holds empty files too. It is fetched
+    as a whole, since asking for each file by itself takes some milliseconds for each. Names that
     start with ``_`` or ``.`` belong to files still being written, and are left out.
     """
     place, store = hadoop_path(spark, root)
-    base, found = store.makeQualified(place).toString().rstrip("/"), []
-    entries = store.listFiles(place, True)
-    while entries.hasNext():
-        entry = entries.next()
-        name = entry.getPath().toString()[len(base) + 1:]
-        if not any(part[0] in "_." for part in name.split("/")):
-            found.append((LANDING_PREFIX + name, entry.getLen(), entry.getModificationTime()))
+    files, base = fs.FileSystem.from_uri(store.makeQualified(place).toUri().toString())
+    found = []
+    for entry in files.get_file_info(fs.FileSelector(base, recursive=True)):
+        name = entry.path[len(base.rstrip("/")) + 1:]
+        if entry.type == fs.FileType.File and not any(part[0] in "_." for part in name.split("/")):
+            found.append((LANDING_PREFIX + name, entry.size, entry.mtime_ns // 1_000_000))
     listing = spark.createDataFrame(found, "path string, size_bytes long, millis long")
     since = F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, CAST(millis AS DECIMAL(18, 3)) / 1000)")
     return listing.select("path", "size_bytes", since.alias("landed_at"))

@@ -1,6 +1,7 @@
 """Reading a real landing folder of CSV objects (files written by the test, values made up)."""
 
 import os
+import time
 
 from cardsieve.operators import validation
 from cardsieve.plans.ingest import IngestStore, ingest_versions
@@ -90,3 +91,14 @@ def test_landing_folder_stream_ingests_and_archives(spark, scratch):
 
     assert contents(archive, 1) == contents(root, 0)  # a copy of each file, under its landing time
     assert {r.path for r in job.clearable().collect()} == {"landing/" + name for name in contents(root, 0)}
+
+
+def test_a_folder_of_many_files_is_listed_quickly(spark, scratch):
+    root = os.path.join(scratch, "many files")
+    for number in range(3000):
+        _write(root, f"{number % 7}/{number}_1.csv", "" if number % 2 else "x")
+    _write(root, "1/_unfinished.csv", "x")
+    began = time.monotonic()
+    listed = {r.path: r.size_bytes for r in list_landing_zone(spark, root).collect()}
+    assert time.monotonic() - began < 8  # one process for each file would take over 15 s
+    assert listed == {f"landing/{n % 7}/{n}_1.csv": 1 - n % 2 for n in range(3000)}
