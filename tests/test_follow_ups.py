@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def test_card_activity_matches_a_plain_search(spark):
     assert len(got) == len(rows)
 
 
+def test_activity_of_a_card_with_very_many_rows_a_day(spark):
+    n, step = 60_000, 2  # seconds apart, so 43,200 rows are at most a day older
+    rows = spark.range(n).select(
+        F.lit("f").alias("file_id"), "id", F.lit("a").alias("card_id"), (F.lit(T0).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") * step)).alias("date"),
+        F.lit(0.25).alias("amount"), F.lit("m").alias("merchant_id"))
+    began = time.monotonic()
+    got = card_activity.card_activity_features(rows).select("id", "n_prev_24h", "spent_prev_30d").toPandas()
+    assert time.monotonic() - began < 30  # looking at all earlier rows for each one takes minutes
+    assert len(got) == n and (got.n_prev_24h == got.id.clip(upper=86_400 // step)).all() and (got.spent_prev_30d == got.id * 0.25).all()
+
+
 def test_merchant_of_a_file(spark):
     info = spark.createDataFrame([
         ("7", "Zoo", "Fuel", "ND"), ("7", "Ape", None, "ND"), ("7", "Ape", "Food", None), ("7", None, "Bar", "AK"),
