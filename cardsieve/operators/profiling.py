@@ -9,9 +9,12 @@ from cardsieve.constants import EXEMPTING_ERROR, RAW_FIELDS, REASON_AMOUNT
 from cardsieve.functions import (
     clean_amount, clean_zip, date_shape, date_value, merchant_key, zip_is_valid,
 )
-from cardsieve.session import small_side
+from cardsieve.session import materialize, small_side
 from cardsieve.sources.submissions import VERSION
 
+# Lines that a task groups by their ids, which it holds in memory.
+LINES_PER_TASK = 500_000
+
 
 def clean_amount_profile(lines: DataFrame) -> DataFrame:
     """Every distinct raw amount text with its parsed value and frequency.
@@ -56,12 +59,15 @@ def errors_field_profile(tagged: DataFrame) -> DataFrame:
 def duplicate_transaction_ids(lines: DataFrame) -> DataFrame:
     """Ids found on two or more lines, across files and re-sent versions.
 
-    Counted per (id, version) first, so a hot id is combined map-side; the
-    distinct file count then runs over at most one row per version.
+    Counted per (id, version) first, so a hot id is spread over its versions; the
+    distinct file count then runs over at most one row per version. Nearly every line has an id
+    of its own, so grouping saves no memory, and the number of tasks follows that of the lines.
     """
-    per_version = (lines.where(F.col("id").isNotNull()).groupBy("id", *VERSION)
+    named = materialize(lines.where(F.col("id").isNotNull()).select("id", *VERSION), "line_ids")
+    tasks = named.count() // LINES_PER_TASK + 1
+    per_version = (named.repartition(tasks, "id", *VERSION).groupBy("id", *VERSION)
                    .agg(F.count(F.lit(1)).alias("n")))
-    return (per_version.groupBy("id").agg(
+    return (per_version.repartition(tasks, "id").groupBy("id").agg(
         F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_versions"),
         F.count_distinct("file_id").alias("n_files"))
         .where(F.col("n_lines") >= 2))

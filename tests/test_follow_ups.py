@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.operators import card_activity, files, ledger, merchants, resends, validation
+from cardsieve.operators import card_activity, files, ledger, merchants, profiling, resends, validation
 from cardsieve.plans.batch import VersionedTransactions
 from cardsieve.sources import read_submission_files
 from rows import STANDARD_HEADER, T0, landed_frame, line, submission_frame
@@ -87,6 +87,16 @@ def test_activity_of_a_card_with_very_many_rows_a_day(spark):
     assert len(got) == n and (got.n_prev_24h == got.id.clip(upper=86_400 // step)).all() and (got.spent_prev_30d == got.id * 0.25).all()
 
 
+def test_more_lines_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "LINES_PER_TASK", 20, raising=False)
+    versions = [("a", T0), ("a", T0 + HOUR), ("b", T0)]
+    lines = [(str(i), *version) for i in range(100) for version in versions[:i % 4]] + [("0", "a", T0)] * 3 + [(None, "a", T0)] * 2
+    frame = spark.createDataFrame(lines, "id string, file_id string, landed_at timestamp_ntz")
+    got = profiling.duplicate_transaction_ids(frame).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.id: tuple(r)[1:4] for r in got} == {"0": (3, 1, 1), **{str(i): (i % 4, i % 4, i % 4 - 1) for i in range(100) if i % 4 > 1}}
+    assert len({r.task for r in got}) > 3
+
+
 def test_merchant_of_a_file(spark):
     info = spark.createDataFrame([
         ("7", "Zoo", "Fuel", "ND"), ("7", "Ape", None, "ND"), ("7", "Ape", "Food", None), ("7", None, "Bar", "AK"),
