@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardsieve.constants import RAW_FIELDS
 from cardsieve.functions import bare_header_names, file_id_from_path
-from cardsieve.session import materialize, small_side
+from cardsieve.schemas import SUBMISSION_ROWS
+from cardsieve.session import in_memory, materialize, small_side
 from cardsieve.sources import list_landing_zone
 from cardsieve.sources.archive import copy_to_archive
 from cardsieve.sources.landing import scan_files
 from cardsieve.plans.ingest import complete_batches
 from cardsieve.streaming.ingest import MAX_FILES, OUTCOME_COLUMNS, OrderedIngest
 
+_HEADERS = StructType([StructField("place", LongType()), StructField("header", StringType())])
+
 
 class LandingFolderIngest(OrderedIngest):
     """Copy landed files to an archive, then ingest the copies in landing order.
@@ -33,22 +36,30 @@ class LandingFolderIngest(OrderedIngest):
     def discover(self) -> None:
         new = materialize(self.log.unknown(list_landing_zone(self.spark, self.landing_root)), "landed")
         self.log.add(copy_to_archive(new, self.landing_root, self.archive_root))
+        self.arrange()
+
+    def contents(self, files: DataFrame) -> dict[str, DataFrame]:
+        """The header and the lines of archived copies, all read in one scan: Spark takes some milliseconds to find each file."""
+        folder = F.substring_index("archived", "/", 1)
+        folders = [row[0] for row in files.where("size_bytes > 0").select(folder).distinct().collect()]  # no more than were listed
+        headers, lines = scan_files(self.spark, self.archive_root, folders)
+        known = small_side(files.select("archived", "path", "landed_at", "place"))
+
+        def of_files(rows: DataFrame) -> DataFrame:
+            return rows.withColumnRenamed("place", "archived").join(known, "archived")
+
+        return {"first_lines": of_files(headers).select(*_HEADERS.names),
+                "lines": of_files(lines).select(*SUBMISSION_ROWS.names, "place")}
 
     def read_lines(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        files = materialize(files, "landed")
-        stored = [row.archived for row in files.where("size_bytes > 0").select("archived").collect()]  # max_files at most
-        headers, lines = scan_files(self.spark, self.archive_root, stored)
-        headers = materialize(headers.withColumnRenamed("place", "archived"), "headers")
-        headers.write.mode("append").parquet(f"{self.root}/headers")
-        landed = files.join(headers, "archived", "left").withColumn("header", bare_header_names(F.col("header")))
-        versions = small_side(files.select(F.col("archived").alias("place"), "path", "landed_at"))
-        return landed.select("path", "size_bytes", "landed_at", "header"), lines.join(versions, "place").select(
-            "path", "landed_at", *RAW_FIELDS)
+        headers = self.arranged_rows("first_lines", files, _HEADERS)
+        landed = files.join(headers, "place", "left").select("path", "size_bytes", "landed_at", bare_header_names(F.col("header")).alias("header"))
+        return in_memory(landed), super().read_lines(files)[1]  # max_files at most
 
     def files(self) -> DataFrame:
         """Every ingested file version: its size, first line, archived copy and outcome."""
-        headers = self.spark.read.parquet(f"{self.root}/headers").distinct()
-        files = self.log.read().withColumn("file_id", file_id_from_path(F.col("path"))).join(headers, "archived", "left")
+        headers = self.spark.read.schema(_HEADERS).parquet(f"{self.root}/first_lines").select(*_HEADERS.names)
+        files = self.log.read().withColumn("file_id", file_id_from_path(F.col("path"))).join(headers, "place", "left")
         outcomes = complete_batches(self.spark, self.store, "outcomes").select(*OUTCOME_COLUMNS)
         return files.drop("place").join(outcomes, ["file_id", "landed_at"])
 

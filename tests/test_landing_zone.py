@@ -93,6 +93,25 @@ def test_landing_folder_stream_ingests_and_archives(spark, scratch):
     assert {r.path for r in job.clearable().collect()} == {"landing/" + name for name in contents(root, 0)}
 
 
+def test_landed_files_are_scanned_once_for_all_triggers(spark, scratch, monkeypatch):
+    from cardsieve.streaming import landing_folder
+    scans, scan = [], landing_folder.scan_files
+    monkeypatch.setattr(landing_folder, "scan_files", lambda *given: scans.append(given) or scan(*given))
+    root, merchants = _landing(scratch), spark.createDataFrame([("20519", "Shop", "Fuel", "ND")], MERCHANT_INFO)
+    job = landing_folder.LandingFolderIngest(spark, root, merchants, f"{scratch}/out", max_files=2)
+    job.discover()
+    headers, ids = {}, []
+    for after, upto in ((0, 2), (2, 4)):
+        landed, lines = job.read_lines(job.log.between(after, upto))
+        headers |= {r.path: r.header for r in landed.collect()}
+        ids += [(r.path, r.id) for r in lines.collect() if r.id != "id"]
+    assert len(scans) == 1
+    assert headers == {
+        "landing/20519_1.csv": STANDARD_HEADER, "landing/20519_2.csv": STANDARD_HEADER, "landing/crlf file_1.csv": STANDARD_HEADER,
+        "landing/sub/777_1.csv": STANDARD_HEADER.replace("client_id,card_id", "card_id,client_id")}
+    assert sorted(ids) == [("landing/20519_1.csv", "1"), ("landing/20519_1.csv", "2"), ("landing/crlf file_1.csv", "4"), ("landing/sub/777_1.csv", "3")]
+
+
 def test_a_folder_of_many_files_is_listed_quickly(spark, scratch):
     root = os.path.join(scratch, "many files")
     for number in range(3000):
