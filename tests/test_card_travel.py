@@ -66,3 +66,12 @@ def test_stopped_trigger_loses_and_repeats_nothing(spark, scratch, monkeypatch,
     job = CardTravelAlerts(spark, base, f"{scratch}/run")
     job.run()
     assert _rows(job.alerts()) == WANTED
+
+
+def test_the_number_of_tasks_follows_the_uses(spark, monkeypatch):
+    from cardsieve.operators import card_travel
+    monkeypatch.setattr(card_travel, "USES_PER_TASK", 10)
+    lines = [(f"{n % 4}", f"2024-01-05 09:{n % 60:02d}:00", "ND" if n % 2 else "SD", "Chip", "-") for n in range(120)]
+    tagged = spark.createDataFrame(lines, "card_id string, date string, merchant_state string, use_chip string, reject_reason string")
+    uses = card_travel.in_person_uses(tagged)
+    assert uses.rdd.getNumPartitions() == 13 and uses.count() == len({line[:3] for line in lines})
